@@ -1,0 +1,19 @@
+"""Stored counts that each micro-batch corrects, upwards or downwards."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelens.sources.batch_table import BatchTable
+
+
+def add_to_counts(table: BatchTable, changes: DataFrame, by: Sequence[str], number: int) -> None:
+    """Store the counts from before batch ``number`` plus ``changes``, without rows of all zeros.
+
+    Starting from the state before the batch is what makes a repeated batch count only once.
+    """
+    previous = table.read(before=number)
+    counts = previous.drop(*by).columns
+    totals = previous.unionByName(changes).groupBy(*by).agg(*(F.sum(c).alias(c) for c in counts))
+    table.replace(totals.where(" OR ".join(f"{name} != 0" for name in counts)), number)
