@@ -10,8 +10,8 @@ SEED = 42
 
 def key_digest(key: Sequence[str], seed: int = SEED) -> Column:
     """The hex MD5 of ``<seed>:<part>|<part>...``, with null parts left empty."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in key]
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.concat_ws("|", *parts)))
+    parts = ", '|', ".join(f"nvl(string(`{name}`), '')" for name in key)
+    return F.expr(f"md5(concat('{seed:d}:', {parts}))")
 
 
 def leading_digits(digest: Column, digits: int) -> Column:

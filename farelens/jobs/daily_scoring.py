@@ -120,7 +120,8 @@ class DailyScores:
             nothing.write.mode("overwrite").parquet(f"{path}/{partition}")
 
     def _record(self, finished: set[date]) -> None:
-        days = small_table(self.spark, ({"arrival_date": d} for d in finished), self._journal.schema)
+        records = ({"arrival_date": day} for day in finished)
+        days = small_table(self.spark, records, self._journal.schema)
         self._journal.replace(days.coalesce(1), self._journal.next_number())
 
     def _read(self, table: str) -> DataFrame:

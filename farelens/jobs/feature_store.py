@@ -22,14 +22,14 @@ class FeatureStore:
 
     def create(self, trips: DataFrame) -> None:
         """Write the first table from loaded trips. Does nothing if the table exists."""
-        if not self._versions.log.batches():
+        if self._versions.log.is_empty():
             unversioned = [F.expr("int(NULL) AS revision"), F.expr("bigint(NULL) AS message_id")]
             self._versions.log.replace(examples(trips, ["trip_id", *unversioned]), 0)
 
     def merge(self, messages: DataFrame, tag: str = "batch") -> None:
         """Insert, update and delete trips as one batch of messages demands."""
         versions = examples_or_nulls(messages, ["trip_id", *VERSION])
-        self._versions.merge(versions, self._versions.log.next_number(), tag)
+        self._versions.add(versions, self._versions.log.next_number(), tag)
 
     def catch_up(self, feed: DataFrame, days_per_batch: int = 7) -> list[date]:
         """Merge a feed in batches by arrival and return the first day of each batch it merged.

@@ -63,7 +63,8 @@ def report_on_predictions(scored: DataFrame, results_folder: str) -> DataFrame:
         "min(struct(-auc, model)).model AS best_auc",
         "min(struct(-accuracy, model)).model AS best_accuracy",
     )
-    flags = {title: F.col("model").eqNullSafe(name) for title, name in winners.first().asDict().items()}
-    results = metrics.withColumns(flags)
+    results = metrics.withColumns(
+        {title: F.col("model").eqNullSafe(name) for title, name in winners.first().asDict().items()}
+    )
     write_report(results, scored.where(is_usable()), results_folder)
     return results

@@ -15,7 +15,7 @@ from farelens.runtime import small_table
 # The inclusive longitudes and latitudes of the service area; other positions are faulty.
 SERVICE_AREA = ((-75.0, -73.0), (40.0, 42.0))
 
-GRID_SIDE = 128
+GRID_LINES = 64
 RESTARTS = 12
 MAX_PASSES = 200
 
@@ -23,7 +23,10 @@ MAX_PASSES = 200
 MAX_SHIFT = 0.0005
 MAX_SAVING = 0.002
 
-_SCHEMA = "cluster_no int, longitude double, latitude double, n bigint, positives bigint, cost double"
+_SCHEMA = """cluster_no int, longitude double, latitude double, n bigint, positives bigint,
+             cost double"""
+
+Point = tuple[float, float]
 
 
 def pickup_clusters(examples: DataFrame, clusters: int = 10, seed: int = SEED) -> DataFrame:
@@ -46,25 +49,33 @@ def pickup_clusters(examples: DataFrame, clusters: int = 10, seed: int = SEED) -
 
 
 def _grid_cells(positions: DataFrame) -> list[Row]:
-    """The mean position and count of each cell of a grid over the positions' bounding box."""
-    box = positions.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").first()
-    if box[0] is None:
+    """The mean position and count of each cell of a grid.
+
+    One set of lines spans all positions and another their bulk, so that a few far-off pickups
+    cannot squeeze the rest into a single cell.
+    """
+    spans = positions.selectExpr(
+        "array(array(min(x), max(x)), percentile_approx(x, array(0.05D, 0.95D), 100)) AS x",
+        "array(array(min(y), max(y)), percentile_approx(y, array(0.05D, 0.95D), 100)) AS y",
+    ).first()
+    if None in spans.x:
         return []
     cell = [
-        F.width_bucket(axis, F.lit(low), F.lit(high), GRID_SIDE)
-        for axis, low, high in (("x", *box[:2]), ("y", *box[2:]))
+        F.width_bucket(axis, F.lit(low), F.lit(high), GRID_LINES)
+        for axis in "xy"
+        for low, high in spans[axis]
     ]
     means = positions.groupBy(*cell).agg(F.expr("struct(avg(x), avg(y), count(*)) AS cell"))
     return means.select("cell.*").collect()
 
 
-def _best_start(cells: list[Row], clusters: int, seed: int) -> list[tuple[float, float]]:
+def _best_start(cells: list[Row], clusters: int, seed: int) -> list[Point]:
     """The cheapest of several weighted k-means++ runs over the grid."""
     table = np.array(sorted(cells), dtype=float)
     points, weights = table[:, 0] + 1j * table[:, 1], table[:, 2]
     rng = np.random.default_rng(seed)
 
-    def run() -> tuple[float, list[tuple[float, float]]]:
+    def run() -> tuple[float, list[Point]]:
         centres, chances = np.empty(0, complex), weights
         while len(centres) < clusters and chances.any():
             centres = np.append(centres, rng.choice(points, p=chances / chances.sum()))
@@ -81,7 +92,7 @@ def _best_start(cells: list[Row], clusters: int, seed: int) -> list[tuple[float,
     return min(run() for _ in range(RESTARTS))[1]
 
 
-def _refine(positions: DataFrame, centres: list[tuple[float, float]], clusters: int) -> list[dict]:
+def _refine(positions: DataFrame, centres: list[Point], clusters: int) -> list[dict]:
     """Lloyd's iteration on all positions. A missing centre goes to the position served worst."""
     for _ in range(MAX_PASSES):
         measured = sorted(set(centres))
@@ -93,9 +104,8 @@ def _refine(positions: DataFrame, centres: list[tuple[float, float]], clusters:
         settled = shifts.max() < 1e-9 or (
             shifts.max() <= MAX_SHIFT and saving <= MAX_SAVING * sum(area.cost for area in areas)
         )
-        strays = [area.furthest for area in areas if area.is_spread]
-        if len(areas) < clusters and strays:
-            centres.append(max(strays)[1:])
+        if len(areas) < clusters and any(area.is_spread for area in areas):
+            centres.append(_furthest(positions, measured, areas))
         elif settled and len(areas) == len(measured):
             break
     return [
@@ -104,23 +114,32 @@ def _refine(positions: DataFrame, centres: list[tuple[float, float]], clusters:
     ]
 
 
-def _assign(positions: DataFrame, centres: list[tuple[float, float]]) -> list[Row]:
-    """One summary row per centre that is nearest to some position; the lower number wins a tie."""
-    distances = ", ".join(
-        f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in centres
-    )
-    nearest = positions.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        "*",
-        "array_min(distances) AS distance",
-        "int(array_position(distances, array_min(distances)) - 1) AS cluster_no",
-    )
-    areas = nearest.groupBy("cluster_no").agg(
+def _assign(positions: DataFrame, centres: list[Point]) -> list[Row]:
+    """One summary row per centre that is nearest to some position."""
+    areas = _with_nearest(positions, centres).groupBy("cluster_no")
+    summary = areas.agg(
         F.expr("count(*) AS n"),
         F.expr("sum(label) AS positives"),
         F.expr("sum(distance) AS cost"),
         F.expr("avg(x) AS x"),
         F.expr("avg(y) AS y"),
         F.expr("min(x) < max(x) OR min(y) < max(y) AS is_spread"),
-        F.expr("max(struct(distance, x, y)) AS furthest"),
     )
-    return sorted(areas.collect())
+    return sorted(summary.collect())
+
+
+def _furthest(positions: DataFrame, centres: list[Point], areas: list[Row]) -> Point:
+    """The position furthest from its centre, among areas that hold more than one."""
+    divisible = F.col("cluster_no").isin([area.cluster_no for area in areas if area.is_spread])
+    candidates = _with_nearest(positions, centres).where(divisible)
+    return tuple(candidates.orderBy(F.desc("distance"), "x", "y").select("x", "y").first())
+
+
+def _with_nearest(positions: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the nearest centre's ``cluster_no``, the lower on a tie, and its squared ``distance``."""
+    distances = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
+    return positions.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        "*",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, array_min(distances)) - 1) AS cluster_no",
+    )

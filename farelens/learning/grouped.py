@@ -11,7 +11,7 @@ from itertools import batched, combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,7 +86,8 @@ def margin_calibration(scored: DataFrame) -> DataFrame:
 def weekly_retraining(examples: DataFrame, window_weeks: int = 4) -> DataFrame:
     """Per week of ``pickup_date``: a model fitted to the weeks before, and its accuracy there."""
     week = F.col("week_start")
-    table = condense(examples.withColumn("week_start", start_of_week(F.col("pickup_date"))), "week_start")
+    weekly = examples.withColumn("week_start", start_of_week(F.col("pickup_date")))
+    table = condense(weekly, "week_start")
     later_weeks = F.array(*(F.date_add(week, 7 * ahead) for ahead in range(1, window_weeks + 1)))
     history = table.withColumn("week_start", F.explode(later_weeks))
     models = broadcast_if_small(fit_logistic_by(history, ["week_start"]))
@@ -136,7 +137,7 @@ def _fit_across_tasks(
 
     rows = cells.join(F.broadcast(keys), "key").drop("key").persist()
     try:
-        quantiles = F.array(*(F.percentile_approx(name, newton.QUANTILES, 100) for name in features))
+        quantiles = F.array([F.percentile_approx(name, newton.QUANTILES, 100) for name in features])
         scaling = newton.scaling_of(_per_group(rows, quantiles))
         measure = _distributed_measure(rows, features, scaling, sizes)
         terms, losses = newton.minimise(measure, scaling, np.log(positives / (sizes - positives)))
@@ -152,7 +153,7 @@ def _distributed_measure(
 ) -> newton.Measure:
     width = len(features) + 1
     upper = list(combinations_with_replacement(range(width), 2))
-    scaled = [f"({name} - centre[{i}]) / spread[{i}] AS x{i + 1}" for i, name in enumerate(features)]
+    scaled = [f"({x} - centre[{i}]) / spread[{i}] AS x{i + 1}" for i, x in enumerate(features)]
     product = " + ".join(f"x{i} * terms[{i}]" for i in range(width))
 
     margin, high, normal = F.col("fitted"), F.col("positives"), F.col("negatives")
@@ -186,5 +187,5 @@ def _distributed_measure(
     return measure
 
 
-def _per_group(rows: DataFrame, aggregate: F.Column) -> np.ndarray:
+def _per_group(rows: DataFrame, aggregate: Column) -> np.ndarray:
     return np.array([value for _, value in sorted(rows.groupBy("index").agg(aggregate).collect())])

@@ -37,9 +37,8 @@ def fit_linear_terms(
 def coefficients(estimator: Estimator, training: TrainingSet) -> DataFrame:
     """A linear classifier's ``coefficient`` per ``term``; no rows unless both labels occur."""
     values = fit_linear_terms(estimator, training).values() if training.has_both_labels else []
-    records = (
-        {"term": term, "coefficient": value} for term, value in zip(("intercept", *FEATURES), values)
-    )
+    terms = ("intercept", *FEATURES)
+    records = ({"term": term, "coefficient": value} for term, value in zip(terms, values))
     return small_table(training.rows.sparkSession, records, "term string, coefficient double")
 
 

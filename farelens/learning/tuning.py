@@ -166,15 +166,23 @@ def most_promising_point(
     points: np.ndarray, scores: np.ndarray, rng: np.random.Generator
 ) -> np.ndarray:
     """The point of the unit cube with the highest expected improvement on the scores so far."""
+    standard = (scores - scores.mean()) / (scores.std() or 1.0)
+
+    def similarity(others: np.ndarray, reach: float) -> np.ndarray:
+        return np.exp(-((others[:, None] - points) ** 2).sum(axis=2) / (2 * reach**2))
 
-    def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        distances = ((left[:, None] - right[None]) ** 2).sum(axis=2)
-        return np.exp(-distances / (2 * 0.3**2))
+    def covariance(reach: float) -> np.ndarray:
+        return similarity(points, reach) + 1e-6 * np.eye(len(points))
 
+    def misfit(reach: float) -> float:
+        known = covariance(reach)
+        return standard @ np.linalg.solve(known, standard) + np.linalg.slogdet(known)[1]
+
+    # How far a result says something about its surroundings is itself learnt from the results.
+    reach = min((0.15, 0.3, 0.5, 0.8), key=misfit)
     candidates = rng.random((1024, points.shape[1]))
-    standard = (scores - scores.mean()) / (scores.std() or 1.0)
-    to_known = similarity(candidates, points)
-    influence = np.linalg.solve(similarity(points, points) + 1e-6 * np.eye(len(points)), to_known.T)
+    to_known = similarity(candidates, reach)
+    influence = np.linalg.solve(covariance(reach), to_known.T)
 
     gain = standard @ influence - standard.max()
     doubt = np.sqrt(np.maximum(1 - (to_known.T * influence).sum(axis=0), 1e-12))

@@ -19,10 +19,11 @@ Aggregate = Callable[[str], Column]
 
 
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort by the group columns followed by the running order, and number rows and chunks.
+    """Sort by the group columns and the running order, and number the rows and chunks.
 
-    ``order`` must tell all rows apart. That lets the sort split any hot value over tasks, and
-    makes a task that is run again give the same numbers.
+    With many groups, put their columns first, so that a chunk holds few of them. With few, a
+    number in front sorts faster. Together the columns must tell all rows apart: then the sort
+    can split any hot value over tasks, and a task that is run again gives the same numbers.
     """
     numbered = rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id())
     return numbered.withColumn(CHUNK, F.expr(f"{POSITION} div {CHUNK_ROWS}"))

@@ -30,7 +30,7 @@ METRICS = (
 
 def metric_values(results: DataFrame) -> DataFrame:
     """Turn the metric columns that are present into rows of ``metric`` and ``value``."""
-    present = {metric.column: metric.title for metric in METRICS if metric.column in results.columns}
+    present = {column: title for column, title, _ in METRICS if column in results.columns}
     others = [name for name in results.columns if name not in present]
     titled = [F.col(column).alias(title) for column, title in present.items()]
     return results.unpivot(others, titled, "metric", "value")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.hashing import SEED
+from farelens.functions.numeric import is_binary
 from farelens.operators.confusion import BY_MODEL
 from farelens.operators.curves import curve_stretch, threshold_sweep
 from farelens.operators.features import merge_repeats
 from farelens.operators.predictions import is_classified, is_ranked
 from farelens.operators.running import in_order, with_running
-from farelens.runtime import checkpoint
+from farelens.runtime import checkpoint, union_all
 
 PAIR = ("model_a", "model_b")
 
@@ -147,36 +148,38 @@ def _side_by_side(scored: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _with_wins(shared: DataFrame) -> DataFrame:
-    """Add ``wins_a`` and ``wins_b``: against how many trips of the other label a trip is rightly
-    ordered by each model, ties counting half.
+    """Add ``wins_a`` and ``wins_b``, for the two models of a pair.
+
+    They are the trips of the other label that a trip is rightly ordered against, ties half.
     """
     ranking = [*PAIR, "side"]
     trips = shared.selectExpr(
         *PAIR,
         "label",
-        "label * weight AS positives",
-        "(1 - label) * weight AS negatives",
+        "double(label * weight) AS positives",
+        "double((1 - label) * weight) AS negatives",
         "stack(2, 0, margin_a, margin_b, 1, margin_b, margin_a) AS (side, margin, other_margin)",
     )
-    # A tie can hold most of a model's trips. Its size reaches them on a row that is sorted just
-    # ahead of them, where a join would send them all to one task.
-    ties = (
-        trips.groupBy(*ranking, "margin")
-        .agg(F.expr("struct(margin, sum(positives) AS high, sum(negatives) AS normal) AS tie"))
-        .where("tie.high > 0 AND tie.normal > 0")
+    # A tie can hold most of a model's trips, so joining its size to them would flood one task.
+    # Instead its negatives are sorted ahead of its positives, between two extra rows. The first
+    # shifts the running totals so that each label sees half of the other; the second shifts back.
+    ties = trips.groupBy(*ranking, "margin").agg(
+        F.expr("sum(positives) / 2 AS high"), F.expr("sum(negatives) / 2 AS normal")
+    )
+    brackets = ties.where("high > 0 AND normal > 0").selectExpr(
+        *ranking,
+        "margin",
+        "stack(2, -1, high, -normal, 2, -high, normal) AS (label, positives, negatives)",
     )
-    both = trips.unionByName(ties, allowMissingColumns=True)
-    ordered = in_order(both, *ranking, "margin", "label", "other_margin")
-    running = with_running(ordered, ranking, {"positives": F.sum, "negatives": F.sum, "tie": F.max})
-    placed = running.where("label IS NOT NULL").selectExpr(
+    ordered = in_order(union_all([trips, brackets]), "margin", *ranking, "label", "other_margin")
+    running = with_running(ordered, ranking, {"positives": F.sum, "negatives": F.sum})
+    placed = running.where(is_binary("label")).selectExpr(
         *ranking,
         "label",
-        "positives + negatives AS weight",
+        "bigint(positives + negatives) AS weight",
         "if(side = 0, margin, other_margin) AS margin_a",
         "if(side = 1, margin, other_margin) AS margin_b",
-        """if(label = 1, negatives_before, positives_total - positives_before)
-           - if(tie_before.margin = margin, if(label = 1, tie_before.normal, tie_before.high), 0)
-           / 2 AS wins""",
+        "if(label = 1, negatives_before, positives_total - positives_before) AS wins",
     )
     return placed.groupBy(*PAIR, "label", "margin_a", "margin_b", "weight").agg(
         F.expr("sum(if(side = 0, wins, 0)) AS wins_a"),

@@ -95,11 +95,13 @@ def _walk_as_expression(nodes: list[Row]) -> Column:
     for model, trees in models.items():
         numbers = sorted(trees)
         values = ", ".join(_subtree_sql(trees[number], 1, 0.0) for number in numbers)
+        # ``transform`` changes nothing, but keeps the trees out of the generated code. Together
+        # they would make a method too long for the JVM to compile, which is four times slower.
         outputs.append(
             F.struct(
                 F.lit(model).alias("model"),
                 F.expr(f"array({', '.join(map(str, numbers))}) AS tree_numbers"),
-                F.expr(f"array({values}) AS tree_values"),
+                F.expr(f"transform(array({values}), value -> value) AS tree_values"),
             )
         )
     return F.inline(F.array(*outputs))
@@ -120,7 +122,7 @@ def _walk_by_joins(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     levels = (nodes.agg(F.max("node_no")).first()[0] or 1).bit_length()
     place = ["model", "tree_no", "node_no"]
     lookup = broadcast_if_small(nodes.withColumn("node_no", F.col("node_no").cast("bigint")))
-    feature_value = f"CASE feature {' '.join(f'WHEN {name!r} THEN {name}' for name in FEATURES)} END"
+    cases = " ".join(f"WHEN '{name}' THEN {name}" for name in FEATURES)
 
     # The checkpoint fixes the numbers that keep equal rows apart.
     numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
@@ -129,7 +131,7 @@ def _walk_by_joins(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     for _ in range(levels):
         walks = walks.join(lookup, place, "left").selectExpr(
             *(f"`{name}`" for name in walkers.columns),
-            f"2 * node_no + int({feature_value} > threshold) AS node_no",
+            f"2 * node_no + int(CASE feature {cases} END > threshold) AS node_no",
             "nvl(node_value, reached) AS reached",
         )
     ends = walks.groupBy(*numbered.columns, "model").agg(

@@ -17,7 +17,7 @@ def _thresholds(score: str, condition: str = "true") -> str:
     FROM (
         SELECT model, {score} AS threshold, sum(label) AS high, sum(1 - label) AS normal
         FROM {SCORES} WHERE label IN (0, 1) AND isfinite({score}) AND {condition} GROUP BY ALL)
-    WINDOW whole AS (PARTITION BY model), falling AS (PARTITION BY model ORDER BY threshold DESC))"""
+    WINDOW whole AS (PARTITION BY model), falling AS (whole ORDER BY threshold DESC))"""
 
 
 POSITIVE_CLASS_SCORE = f"SELECT model, trip_id, label, source, score FROM {SCORES}"

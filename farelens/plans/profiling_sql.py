@@ -86,5 +86,6 @@ WITH best AS (
     FROM {VALID_TRIPS} WHERE split = 'train' ORDER BY train_accuracy DESC, cutoff LIMIT 1
 )
 SELECT cutoff, train_accuracy, {CONFUSION_CELLS}, avg((prediction = label)::INT) AS test_accuracy
-FROM (SELECT *, (trip_distance > cutoff)::INT AS prediction FROM best LEFT JOIN {TEST_TRIPS} ON true)
+FROM (
+    SELECT *, (trip_distance > cutoff)::INT AS prediction FROM best LEFT JOIN {TEST_TRIPS} ON true)
 GROUP BY ALL"""

@@ -38,6 +38,10 @@ class BatchTable:
             found.setdefault((number, kind), Batch(int(number), kind, tag, f"{self.folder}/{name}"))
         return sorted(found.values())
 
+    def is_empty(self, before: int | None = None) -> bool:
+        """Whether no batch is finished, or none before the given number."""
+        return not any(self._live(before))
+
     def next_number(self) -> int:
         """The lowest number above those of all finished batches."""
         return max((batch.number for batch in self.batches()), default=-1) + 1

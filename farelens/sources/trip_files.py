@@ -1,6 +1,6 @@
 """Headerless CSV files of the 17 trip fields.
 
-A malformed line never stops a job. Fields fill by position, extra ones are ignored, and one that
+A malformed line stays a row. Fields fill by position, extra ones are ignored, and one that
 is empty, missing or not a number becomes null without spoiling the rest of its line.
 """
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from farelens.sources.tables import TRIP_FIELDS, batch_limit
 
-_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "escape": '"'}
+# Even in permissive mode the parser fails on a line with more fields than ``maxColumns``.
+_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
 
 # Spark's own conversion follows Java and would take "5d" or "0x1p3" for numbers. So the fields
 # are split as text, and get their declared type only if they are written like this.

@@ -18,48 +18,51 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 class TripVersions:
-    """Versions are appended and resolved on reading, so a merge never rewrites stored trips.
+    """Versions are appended and resolved on reading, so a batch never rewrites stored trips.
 
     A row is ``trip_id``, ``revision``, ``message_id`` and the given ``fields``. To delete a trip,
-    merge a version with null fields: it stays stored and keeps older versions from returning.
+    add a version with null fields: it stays stored and keeps older versions from returning.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fields: str):
-        version = f"revision int, message_id bigint, {fields}"
-        self.log = BatchTable(spark, folder, f"trip_id bigint, {version}, replaced struct<{version}>")
+        schema = f"trip_id bigint, revision int, message_id bigint, {fields}"
+        self.log = BatchTable(spark, folder, schema)
 
-    def merge(self, versions: DataFrame, number: int, tag: str = "batch") -> DataFrame:
-        """Store as batch ``number`` the versions that are newer than any stored for their trip.
+    def add(self, versions: DataFrame, number: int, tag: str = "batch") -> None:
+        """Store the newest of ``versions`` for each trip as batch ``number``."""
+        self.log.append(latest_versions(versions), number, tag)
 
-        Returns them, each with the fields of the message it ``replaced``, if there was one.
+    def changes(self, number: int) -> DataFrame:
+        """What a stored batch did: its trips' newest messages before it and after it.
+
+        The former have a ``sign`` of -1 and the latter of 1, so an unchanged trip cancels out.
         """
-        incoming = checkpoint(latest_versions(versions))
-        lowest, highest = incoming.agg(F.min("trip_id"), F.max("trip_id")).first()
-
-        # Both filters let Parquet skip files by their statistics, the first all of a first load.
-        history = self.log.read(before=number).drop("replaced")
-        nearby = history.where(F.isnotnull("message_id") & F.col("trip_id").between(lowest, highest))
-        touched = nearby.join(broadcast_if_small(incoming.select("trip_id")), "trip_id", "left_semi")
-        stored = latest_versions(touched).select(
-            "trip_id", F.struct(*history.drop("trip_id").columns).alias("replaced")
-        )
-        newer = incoming.join(stored, "trip_id", "left").where(
-            """replaced IS NULL
-               OR (revision, message_id) > (replaced.revision, replaced.message_id)"""
-        )
-        self.log.append(newer, number, tag)
-        return self.log.read_added(number)
+        added = self.log.read_added(number)
+        if self.log.is_empty(before=number):
+            return added.withColumn("sign", F.lit(1))
+        lowest, highest = added.agg(F.min("trip_id"), F.max("trip_id")).first()
+        # The range lets Parquet skip the files of other times, where ids grow with time.
+        nearby = self.log.read(before=number).where(F.col("trip_id").between(lowest, highest))
+        known = nearby.join(broadcast_if_small(added.select("trip_id")), "trip_id", "left_semi")
+        before = checkpoint(latest_versions(known))
+        after = latest_versions(before.unionByName(added))
+        return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
     def current(self) -> DataFrame:
-        """The newest version of every trip, deleted ones included."""
-        base, changes = (part.drop("replaced") for part in self.log.read_parts())
-        changed = broadcast_if_small(changes.select("trip_id").distinct())
-        return base.join(changed, "trip_id", "left_anti").unionByName(latest_versions(changes))
+        """The newest version of every trip, deleted ones included.
+
+        As long as the changed ids are few enough to broadcast, no other trip is shuffled.
+        """
+        base, added = self.log.read_parts()
+        changed = broadcast_if_small(added.select("trip_id").distinct())
+        rivals = base.where("message_id IS NOT NULL").join(changed, "trip_id", "left_semi")
+        untouched = base.join(changed, "trip_id", "left_anti")
+        return untouched.unionByName(latest_versions(added.unionByName(rivals)))
 
     def compact(self) -> None:
         """Store the current versions as one batch, so that readers can ignore all earlier ones.
 
-        Run it now and then, while nothing merges into the table.
+        Run it now and then, while nothing adds to the table.
         """
         if batches := self.log.batches():
             self.log.replace(self.current(), batches[-1].number)

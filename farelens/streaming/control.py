@@ -1,9 +1,14 @@
 """Starting streams so that they can be stopped and resumed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farelens.runtime import checkpoint
+from farelens.sources.batch_table import BatchTable
+
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress and state inside ``folder``.
@@ -15,6 +20,23 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
+def start_snapshots(
+    aggregate: DataFrame,
+    table: BatchTable,
+    folder: str,
+    every: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda state: state,
+) -> StreamingQuery:
+    """``start`` a small streaming aggregate whose result replaces ``table`` after each batch."""
+
+    def store(state: DataFrame, number: int) -> None:
+        # Spark saves its state only by computing the batch. A replayed batch needs that too,
+        # although the table may already hold its result and write nothing.
+        table.replace(finish(checkpoint(state)), number)
+
+    return start(aggregate.writeStream.outputMode("complete").foreachBatch(store), folder, every)
+
+
 def first_deliveries(messages: DataFrame, forget_after: str | None) -> DataFrame:
     """Let each ``message_id`` through once.
 

@@ -46,8 +46,10 @@ def start_fare_outcomes(
     def store(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         events = BatchTable(spark, f"{folder}/events", _EVENT_SCHEMA)
-        arrived = checkpoint(batch.distinct())
-        known = _within_reach(events.read(before=number), arrived)
+        arrived, known = batch.distinct(), events.read(before=number)
+        if not events.is_empty(before=number):
+            arrived = checkpoint(arrived)
+            known = _within_reach(known, arrived)
         events.append(_as_events(arrived.join(known, "message_id", "left_anti"), models), number)
 
         changes = _changes(known, events.read_added(number))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelens.functions.trips import is_paid, is_scorable, start_of_hour, trusted_pickup_time
 from farelens.sources.batch_table import BatchTable
-from farelens.streaming.control import first_deliveries, start
+from farelens.streaming.control import first_deliveries, start_snapshots
 
 LATE_AFTER_HOURS = 24
 
@@ -39,8 +39,7 @@ def start_feed_audit(
         )
         .selectExpr("*", "loaded - kept - awaiting_fare AS removed")
     )
-    table = _table(feed.sparkSession, folder)
-    return start(hourly.writeStream.outputMode("complete").foreachBatch(table.replace), folder, every)
+    return start_snapshots(hourly, _table(feed.sparkSession, folder), folder, every)
 
 
 def read_feed_audit(spark: SparkSession, folder: str) -> DataFrame:

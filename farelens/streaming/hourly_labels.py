@@ -23,13 +23,11 @@ def start_hourly_labels(feed: DataFrame, folder: str, every: str | None = None)
 
     def store(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        moves = trip_versions(spark, folder).merge(batch, number)
-        changes = moves.selectExpr(
-            """stack(2, window_start, 1, label, replaced.window_start, -1, -replaced.label)
-               AS (window_start, n, positives)"""
-        )
-        counted = changes.where("window_start IS NOT NULL")
-        add_to_counts(_counts(spark, folder), counted, ["window_start"], number)
+        stored = trip_versions(spark, folder)
+        stored.add(batch, number)
+        moves = stored.changes(number).where("window_start IS NOT NULL")
+        changes = moves.selectExpr("window_start", "sign AS n", "sign * label AS positives")
+        add_to_counts(_counts(spark, folder), changes, ["window_start"], number)
 
     return start(versions.writeStream.foreachBatch(store), folder, every)
 

@@ -7,7 +7,7 @@ from farelens.operators.auc import auc_of_sketches, margin_sketches
 from farelens.operators.confusion import BY_MODEL, CELLS, accuracy_of_cells, cell_counts
 from farelens.operators.predictions import is_usable
 from farelens.sources.batch_table import BatchTable
-from farelens.streaming.control import start
+from farelens.streaming.control import start_snapshots
 
 _SCHEMA = "model string, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, auc double"
 
@@ -19,12 +19,11 @@ def start_model_metrics(scored: DataFrame, folder: str, every: str | None = None
     """
     sketches = margin_sketches(scored.where(is_usable()), BY_MODEL, tallies=cell_counts())
 
-    def store(state: DataFrame, number: int) -> None:
+    def metrics(state: DataFrame) -> DataFrame:
         accuracy = accuracy_of_cells().alias("accuracy")
-        metrics = auc_of_sketches(state, BY_MODEL).select("model", *CELLS, accuracy, "auc")
-        _table(state.sparkSession, folder).replace(metrics, number)
+        return auc_of_sketches(state, BY_MODEL).select("model", *CELLS, accuracy, "auc")
 
-    return start(sketches.writeStream.outputMode("complete").foreachBatch(store), folder, every)
+    return start_snapshots(sketches, _table(scored.sparkSession, folder), folder, every, metrics)
 
 
 def read_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
