@@ -13,12 +13,21 @@ from farelens.functions.trips import DEFAULT_RULES, TripRules
 from farelens.jobs.preparation import LoadReport
 from farelens.jobs.report import write_report
 from farelens.learning.classifiers import standard_classifiers
-from farelens.learning.experiments import Run, compare, condense, tabulate
+from farelens.learning.experiments import (
+    Run,
+    condense,
+    fit_trials,
+    measured,
+    predictions_of,
+    tabulate,
+    trials_on_split,
+)
 from farelens.operators.confusion import CELLS
+from farelens.operators.curves import numbered_roc_points
 from farelens.operators.features import examples_or_nulls
 from farelens.operators.runs import best_models
 from farelens.operators.splits import FILE_KEY, TRAIN_SHARE, TRIP_KEY, train_test_split
-from farelens.runtime import CONCURRENT_ACTIONS, small_table, union_all
+from farelens.runtime import CONCURRENT_ACTIONS, run_together, small_table
 from farelens.sources.trip_files import read_trips
 
 log = logging.getLogger(__name__)
@@ -65,9 +74,17 @@ def compare_on_trips(
     spark, experiment = trips.sparkSession, experiment or Experiment()
     split = train_test_split(key, experiment.train_share, experiment.seed)
     rows = condense(examples_or_nulls(trips, [split], experiment.rules), "split")
-    load = LoadReport.of(rows)
+    valid = rows.where("label IS NOT NULL")
+    load, trials = run_together(
+        spark, [lambda: LoadReport.of(rows), lambda: trials_on_split(experiment.classifiers, valid)]
+    )
 
-    runs = compare(experiment.classifiers, rows.where("label IS NOT NULL"), experiment.fits_at_once)
+    fitted = fit_trials(trials, experiment.fits_at_once)
+    runs, roc_points = run_together(
+        spark, [lambda: measured(fitted), lambda: numbered_roc_points(predictions_of(fitted))]
+    )
+    for name, run in runs.items():
+        log.info("Fitted %s to %d trips in %.2f s.", name, run.train_rows, run.training_time)
     # One row per classifier, kept together so that each table derived from it is a single file.
     table = tabulate(runs).coalesce(1)
 
@@ -78,7 +95,7 @@ def compare_on_trips(
 
     write_report(
         table.select("model", "auc", "accuracy", "training_time"),
-        union_all(run.predictions.withColumn("model", F.lit(name)) for name, run in runs.items()),
+        roc_points,
         results_folder,
         {
             "confusion_matrices": table.select("model", *CELLS),

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.operators.auc import evaluate
-from farelens.operators.curves import roc_chart
+from farelens.operators.curves import numbered_roc_points, roc_chart
 from farelens.operators.predictions import is_usable
 from farelens.operators.runs import METRICS, metric_values
 from farelens.runtime import checkpoint, run_together
-from farelens.sources.results import read_results, write_results
+from farelens.sources.results import write_results
 
 log = logging.getLogger(__name__)
 
 
 def write_report(
     results: DataFrame,
-    scored: DataFrame,
+    roc_points: DataFrame,
     results_folder: str,
     further_tables: Mapping[str, DataFrame] | None = None,
 ) -> None:
@@ -33,23 +33,21 @@ def write_report(
     spark = results.sparkSession
     metrics = [metric.column for metric in METRICS if metric.column in results.columns]
 
-    def write_curves() -> None:
-        chart = roc_chart(scored, results)
-        write_results(chart, results_folder, "roc_curves")
-        written = read_results(spark, results_folder, "roc_curves", chart.schema)
-        origins = written.where("point_no = 0 AND NOT chance")
-        missing = checkpoint(results.select("model").join(origins, "model", "left_anti"))
-        write_results(missing, results_folder, "models_without_curve")
-        if count := missing.count():
+    def name_undrawn_models() -> None:
+        origins = roc_points.where("point_no = 0")
+        undrawn = checkpoint(results.select("model").join(origins, "model", "left_anti"))
+        write_results(undrawn, results_folder, "models_without_curve")
+        if count := undrawn.count():
             log.warning("Models without an ROC curve: %d. See models_without_curve.", count)
 
     tables = {
+        "roc_curves": roc_chart(roc_points, results),
         "results": results,
         "metric_values": metric_values(results.select("model", *metrics)),
         **(further_tables or {}),
     }
     writes = [partial(write_results, rows, results_folder, name) for name, rows in tables.items()]
-    run_together(spark, [write_curves, *writes])
+    run_together(spark, [name_undrawn_models, *writes])
 
 
 def report_on_predictions(scored: DataFrame, results_folder: str) -> DataFrame:
@@ -58,7 +56,11 @@ def report_on_predictions(scored: DataFrame, results_folder: str) -> DataFrame:
     ``best_auc`` and ``best_accuracy`` mark the winners among the models that have an AUC. A tie
     goes to the first name.
     """
-    metrics = checkpoint(evaluate(scored).select("model", "n", "skipped", "auc", "accuracy"))
+    steps = [
+        lambda: checkpoint(evaluate(scored).select("model", "n", "skipped", "auc", "accuracy")),
+        lambda: numbered_roc_points(scored.where(is_usable())),
+    ]
+    metrics, roc_points = run_together(scored.sparkSession, steps)
     winners = metrics.where("auc IS NOT NULL").selectExpr(
         "min(struct(-auc, model)).model AS best_auc",
         "min(struct(-accuracy, model)).model AS best_accuracy",
@@ -66,5 +68,5 @@ def report_on_predictions(scored: DataFrame, results_folder: str) -> DataFrame:
     results = metrics.withColumns(
         {title: F.col("model").eqNullSafe(name) for title, name in winners.first().asDict().items()}
     )
-    write_report(results, scored.where(is_usable()), results_folder)
+    write_report(results, roc_points, results_folder)
     return results

@@ -59,39 +59,49 @@ def condense(examples: DataFrame, *keep: str) -> DataFrame:
     return checkpoint(merge_repeats(examples.select(*keep, *FEATURES, "label", weight)))
 
 
-def run_trials[K: Hashable](
+def fit_trials[K: Hashable](
     trials: Mapping[K, Trial], at_once: int = CONCURRENT_ACTIONS
 ) -> dict[K, Run]:
-    """Fit the trials side by side, then measure them all in one query.
+    """Fit the trials side by side. Their runs have no metrics until they are ``measured``.
 
     A fit to condensed examples leaves most of a cluster idle, so fits hardly slow each other.
     Pass ``at_once=1`` where training times must be free of any such effect.
     """
 
-    def start(trial: Trial) -> Run:
+    def run(trial: Trial) -> Run:
         model, seconds = fit(trial.estimator, trial.training)
         return Run(model, predict(model, trial.held_out), seconds, trial.training.size)
 
     spark = next(iter(trials.values())).held_out.sparkSession
-    runs = run_together(spark, [partial(start, trial) for trial in trials.values()], at_once)
-    scored = union_all(
-        run.predictions.withColumn("index", F.lit(index)) for index, run in enumerate(runs)
-    )
-    metrics = evaluate(scored, ["index"]).drop("skipped").withColumnRenamed("n", "test_rows")
-    for row in metrics.collect():
-        measured = row.asDict()
-        index = measured.pop("index")
-        runs[index] = replace(runs[index], **measured)
+    runs = run_together(spark, [partial(run, trial) for trial in trials.values()], at_once)
     return dict(zip(trials, runs))
 
 
-def compare(
-    classifiers: Mapping[str, Estimator], condensed: DataFrame, at_once: int = CONCURRENT_ACTIONS
-) -> dict[str, Run]:
-    """Train and test each classifier on the same rows from ``condense(examples, "split")``."""
+def measured[K: Hashable](runs: Mapping[K, Run]) -> dict[K, Run]:
+    """The runs with the metrics of their predictions, all computed in one query."""
+    keys, result = list(runs), dict(runs)
+    scored = predictions_of(dict(enumerate(runs.values())))
+    for row in evaluate(scored).drop("skipped").withColumnRenamed("n", "test_rows").collect():
+        metrics = row.asDict()
+        key = keys[metrics.pop("model")]
+        result[key] = replace(runs[key], **metrics)
+    return result
+
+
+def run_trials[K: Hashable](trials: Mapping[K, Trial]) -> dict[K, Run]:
+    """Fit the trials and measure them."""
+    return measured(fit_trials(trials))
+
+
+def predictions_of(runs: Mapping[str | int, Run]) -> DataFrame:
+    """The predictions of all runs, with each run's key in the column ``model``."""
+    return union_all(run.predictions.withColumn("model", F.lit(key)) for key, run in runs.items())
+
+
+def trials_on_split(classifiers: Mapping[str, Estimator], condensed: DataFrame) -> dict[str, Trial]:
+    """A trial per classifier, all on the same rows from ``condense(examples, "split")``."""
     training, test = TrainingSet.of(side(condensed, TRAIN)), side(condensed, TEST)
-    trials = {name: Trial(estimator, training, test) for name, estimator in classifiers.items()}
-    return run_trials(trials, at_once)
+    return {name: Trial(estimator, training, test) for name, estimator in classifiers.items()}
 
 
 def train_and_evaluate(estimator: Estimator, examples: DataFrame) -> Run:
@@ -99,7 +109,7 @@ def train_and_evaluate(estimator: Estimator, examples: DataFrame) -> Run:
 
     The run's predictions have a row for each test example, with all its columns.
     """
-    (run,) = compare({"only": estimator}, condense(examples, "split")).values()
+    (run,) = run_trials(trials_on_split({"only": estimator}, condense(examples, "split"))).values()
     return replace(run, predictions=predict(run.fitted, side(examples, TEST)))
 
 

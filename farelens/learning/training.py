@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,10 @@ log = logging.getLogger(__name__)
 # Below this, starting a task costs more than the work it would take over.
 ROWS_PER_TASK = 100_000
 
+# For other models, such as forests and networks, class 1's raw output does not rank rows on its
+# own. Their margin is how far their probability, if they have one, lies above a half.
+_RAW_OUTPUT_IS_MARGIN = (LogisticRegressionModel, GBTClassificationModel, SQLTransformer)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -95,8 +99,7 @@ def fit(estimator: Estimator, training: TrainingSet, features: Sequence[str] = F
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``margin``, ``probability``, ``score`` and ``prediction`` to rows with the features."""
     scored = flatten_scores(model.transform(rows), raw="rawPrediction")
-    if not isinstance(model.stages[-1], (LogisticRegressionModel, GBTClassificationModel)):
-        # The raw output of a forest or a network, say, does not rank rows on its own.
+    if not isinstance(model.stages[-1], _RAW_OUTPUT_IS_MARGIN):
         scored = scored.withColumn("margin", F.expr("nvl(probability - 0.5D, margin)"))
     prediction = F.expr("int(prediction) AS prediction")
     return scored.select(*rows.columns, "margin", "probability", "score", prediction)
@@ -133,8 +136,9 @@ def _fit_on_binned_distance(
     bins = trees.getMaxBins()
     shares = [edge_no / bins for edge_no in range(1, bins)]
     edges = training.rows.agg(F.percentile(F.round("trip_distance", 2), shares, F.col(WEIGHT)))
-    splits = [-math.inf, *sorted(set(edges.first()[0])), math.inf]
-    binner = Bucketizer(splits=splits, inputCol="trip_distance", outputCol="distance_bin")
+    passed = " + ".join(f"int(trip_distance > {edge!r}D)" for edge in sorted(set(edges.first()[0])))
+    # A Bucketizer would mark the bins as categories, and the trees would ignore their order.
+    binner = SQLTransformer(statement=f"SELECT *, {passed} AS distance_bin FROM __THIS__")
 
     binned = checkpoint(merge_repeats(binner.transform(training.rows).drop("trip_distance")))
     inputs = ["distance_bin" if name == "trip_distance" else name for name in features]
@@ -157,9 +161,10 @@ def _assembler(inputs: Sequence[str]) -> VectorAssembler:
 
 
 def _constant_classifier(high_fare: bool) -> SQLTransformer:
-    answer = f"{int(high_fare)}D"
+    margin = 20 if high_fare else -20
     return SQLTransformer(
-        statement=f"SELECT *, array({answer}) AS probability, {answer} AS prediction FROM __THIS__"
+        statement=f"""SELECT *, array({margin}D) AS rawPrediction, {high_fare:d}D AS prediction,
+                          array({high_fare:d}D) AS probability FROM __THIS__"""
     )
 
 

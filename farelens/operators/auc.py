@@ -30,7 +30,7 @@ def auc_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``positives``, ``negatives`` and any further count columns come back summed.
     """
-    ordered = in_order(_with_tied_pairs(counts), *by, "score").drop("score")
+    ordered = in_order(_with_tied_pairs(counts), by, "score").drop("score")
     chunks = _merge_neighbours(ordered, [CHUNK, *by], POSITION)
     return _with_auc(_merge_neighbours(chunks, by, CHUNK))
 

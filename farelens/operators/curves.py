@@ -29,7 +29,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str], score: str) -> DataFra
     Besides ``threshold``, ``tp``, ``fp``, ``tpr`` and ``fpr``, a row has the ``positives`` and
     ``negatives`` at its score, their totals, and in ``step_before`` those at the next lower score.
     """
-    counts = in_order(score_counts(scored, by, score), *by, "score")
+    counts = in_order(score_counts(scored, by, score), by, "score")
     steps = counts.withColumn("step", F.struct("score", "positives", "negatives"))
     running = with_running(steps, by, {"positives": F.sum, "negatives": F.sum, "step": F.max})
     return running.selectExpr(
@@ -56,26 +56,25 @@ def roc_curve(
     return points.select(*by, _with_origin(origin, _IS_HIGHEST))
 
 
-def roc_chart(scored: DataFrame, aucs: DataFrame) -> DataFrame:
-    """The lines of an ROC chart: each model's numbered points with its AUC, and the chance line.
-
-    ``aucs`` has the columns ``model`` and ``auc``. A model that lacks a label has no line.
-    """
+def numbered_roc_points(scored: DataFrame) -> DataFrame:
+    """Each model's ROC curve with a ``point_no`` from 0; a model that lacks a label has none."""
     corners = (
         threshold_sweep(scored, BY_MODEL, "score")
         .where(f"{_HAS_BOTH_LABELS} AND ({_IS_CORNER})")
         .selectExpr("model", "fpr", "tpr", "1L AS points", POSITION, CHUNK)
     )
     numbered = with_running(corners, BY_MODEL, {"points": F.sum}).selectExpr(
-        "model", "points_total - points_before AS point_no", "fpr", "tpr"
-    )
-    curves = numbered.join(broadcast_if_small(aucs.select("model", "auc")), "model").select(
-        "model",
-        F.lit(False).alias("chance"),
-        _with_origin({"point_no": "0L", "fpr": "0D", "tpr": "0D"}, "point_no = 1"),
-        "auc",
+        "*", "points_total - points_before AS point_no"
     )
-    diagonal = scored.sparkSession.range(2, numPartitions=1).selectExpr(
+    origin = {"point_no": "0L", "fpr": "0D", "tpr": "0D"}
+    return numbered.select("model", _with_origin(origin, "point_no = 1"))
+
+
+def roc_chart(points: DataFrame, aucs: DataFrame) -> DataFrame:
+    """The lines of an ROC chart: ``numbered_roc_points`` with each model's ``auc``, and chance."""
+    labelled = points.join(broadcast_if_small(aucs.select("model", "auc")), "model")
+    curves = labelled.selectExpr("model", "false AS chance", "point_no", "fpr", "tpr", "auc")
+    diagonal = points.sparkSession.range(2, numPartitions=1).selectExpr(
         f"'{CHANCE_LINE}' AS model",
         "true AS chance",
         "id AS point_no",
@@ -168,7 +167,7 @@ def best_cutoff_rule(examples: DataFrame, feature: str = "trip_distance") -> Dat
     counts = examples.groupBy(F.col(feature).alias("cutoff")).agg(
         *(total_where(condition, weight).alias(name) for name, condition in counted.items())
     )
-    running = with_running(in_order(counts, "cutoff"), (), dict.fromkeys(counted, F.sum))
+    running = with_running(in_order(counts, (), "cutoff"), (), dict.fromkeys(counted, F.sum))
     rules = running.where("train_normal + train_high > 0").selectExpr(
         "cutoff",
         """(train_normal_before + train_normal + train_high_total - train_high_before - train_high)

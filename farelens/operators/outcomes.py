@@ -19,7 +19,7 @@ def with_fare_outcomes(
     earliest; a join would pair every open message of a busy trip with all its fares.
     """
     order = [F.desc("received_at"), F.isnull("label"), *events.drop(*by, "received_at").columns]
-    ordered = in_order(events, *by, *order).selectExpr(
+    ordered = in_order(events, by, *order).selectExpr(
         "*", "if(label IS NULL, NULL, struct(received_at, message_id, label)) AS fare"
     )
     in_time = f"fare_before.received_at <= received_at + INTERVAL {wait_hours} HOURS"

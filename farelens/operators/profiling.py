@@ -82,7 +82,7 @@ def high_fare_rate_by_zone(
     counts = examples.groupBy(*zone, "trip_distance").agg(
         F.expr("count(*) AS n"), F.expr("sum(label) AS positives")
     )
-    running = with_running(in_order(counts, *zone, "trip_distance"), zone, {"n": F.sum})
+    running = with_running(in_order(counts, zone, "trip_distance"), zone, {"n": F.sum})
     # The middle falls inside one distance, or on the border of two.
     touches_middle = "n_total BETWEEN 2 * n_before AND 2 * (n_before + n)"
     return running.groupBy(*zone).agg(
@@ -100,7 +100,7 @@ def feature_correlations(examples: DataFrame) -> DataFrame:
 
     # Values and ranks are centred first, which keeps the sums of their products accurate.
     counts = merge_repeats(cells.unpivot("weight", columns, "name", "value"))
-    ordered = in_order(counts.selectExpr("*", "value * weight AS amount"), "name", "value")
+    ordered = in_order(counts.selectExpr("*", "value * weight AS amount"), ["name"], "value")
     centred = checkpoint(
         with_running(ordered, ["name"], {"weight": F.sum, "amount": F.sum}).selectExpr(
             "name",
@@ -143,7 +143,7 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str] = FEAT
         ({"feature": name, "old": 0, "new": 0} for name in features),
         "feature string, value double, old bigint, new bigint",
     )
-    ordered = in_order(counts.unionByName(every_feature), "feature", "value")
+    ordered = in_order(counts.unionByName(every_feature), ["feature"], "value")
     return (
         with_running(ordered, ["feature"], {"old": F.sum, "new": F.sum})
         .groupBy("feature")
@@ -159,17 +159,20 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str] = FEAT
 
 
 def feature_bin_edges(
-    examples: DataFrame,
-    features: Sequence[str] = FEATURES,
-    bins: int = 32,
-    rank_error: float = 0.0005,
+    examples: DataFrame, features: Sequence[str] = FEATURES, bins: int = 32
 ) -> DataFrame:
-    """The inner edges of equally filled bins per feature, from quantile sketches in one scan."""
-    shares = [edge_no / bins for edge_no in range(1, bins)]
-    quantiles = examples.approxQuantile(list(features), shares, rank_error)
-    records = (
-        {"feature": name, "edge_no": edge_no, "edge": edge}
-        for name, edges in zip(features, quantiles)
-        for edge_no, edge in enumerate(edges, start=1)
-    )
-    return small_table(examples.sparkSession, records, "feature string, edge_no int, edge double")
+    """The inner edges of equally filled bins per feature.
+
+    Edge k is the lowest value with at least k bins' worth of rows at or below it. Features take
+    few distinct values, so counting them costs less than a sketch would, and is exact.
+    """
+    counts = merge_repeats(examples.unpivot([], list(features), "feature", "edge"))
+    running = with_running(in_order(counts, ["feature"], "edge"), ["feature"], {"weight": F.sum})
+    spans = running.selectExpr(
+        "*",
+        f"int({bins} * weight_before div weight_total + 1) AS first_no",
+        f"int(least({bins} * (weight_before + weight) div weight_total, {bins - 1})) AS last_no",
+    )
+    return spans.where("first_no <= last_no").selectExpr(
+        "feature", "explode(sequence(first_no, last_no)) AS edge_no", "double(edge) AS edge"
+    )

@@ -18,14 +18,16 @@ POSITION, CHUNK = "_position", "_chunk"
 Aggregate = Callable[[str], Column]
 
 
-def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort by the group columns and the running order, and number the rows and chunks.
+def in_order(rows: DataFrame, by: Sequence[str], *order: Column | str) -> DataFrame:
+    """Sort each group's rows by ``order``, and number the rows and their chunks.
 
-    With many groups, put their columns first, so that a chunk holds few of them. With few, a
-    number in front sorts faster. Together the columns must tell all rows apart: then the sort
-    can split any hot value over tasks, and a task that is run again gives the same numbers.
+    ``order`` must tell a group's rows apart. Then the sort can split any hot value over tasks,
+    and a task that is run again gives the same numbers.
     """
-    numbered = rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id())
+    # A hash keeps a group together as well as its columns do, and is cheaper to compare.
+    hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *by))
+    ordered = hashed.orderBy("_group", *order, *by).drop("_group")
+    numbered = ordered.withColumn(POSITION, F.monotonically_increasing_id())
     return numbered.withColumn(CHUNK, F.expr(f"{POSITION} div {CHUNK_ROWS}"))
 
 

@@ -83,7 +83,7 @@ def speed_quality_tradeoff(runs: DataFrame) -> DataFrame:
     """
     timed = runs.where(is_finite("auc") & is_finite("training_time")).where("training_time > 0")
     entries = timed.select("run_id", "model_order", "model", "auc", "training_time").distinct()
-    ordered = in_order(entries, "run_id", "training_time", F.desc("auc"), "model_order")
+    ordered = in_order(entries, ["run_id"], "training_time", F.desc("auc"), "model_order")
     rated = ordered.selectExpr("*", "struct(auc, -training_time AS speed) AS merit")
     return with_running(rated, ["run_id"], {"merit": F.max, "training_time": F.min}).selectExpr(
         "run_id",

@@ -171,7 +171,7 @@ def _with_wins(shared: DataFrame) -> DataFrame:
         "margin",
         "stack(2, -1, high, -normal, 2, -high, normal) AS (label, positives, negatives)",
     )
-    ordered = in_order(union_all([trips, brackets]), "margin", *ranking, "label", "other_margin")
+    ordered = in_order(union_all([trips, brackets]), ranking, "margin", "label", "other_margin")
     running = with_running(ordered, ranking, {"positives": F.sum, "negatives": F.sum})
     placed = running.where(is_binary("label")).selectExpr(
         *ranking,

@@ -21,7 +21,7 @@ MAX_INLINE_NODES = 5_000
 
 
 def with_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """One copy of every row per model, with the model's columns. ``rows`` may be a stream."""
+    """One copy of every row per model, with the model's columns."""
     listed = models.take(MAX_INLINE_MODELS + 1)
     if len(listed) <= MAX_INLINE_MODELS:
         text = json.dumps([model.asDict() for model in listed])

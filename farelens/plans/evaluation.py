@@ -7,7 +7,7 @@ from farelens.jobs.report import report_on_predictions
 from farelens.learning import grouped
 from farelens.operators import auc, confusion, curves, predictions, significance, slices
 from farelens.plans.inputs import logged_scores
-from farelens.runtime import scratch_path
+from farelens.runtime import checkpoint, run_together, scratch_path
 from farelens.sources.tables import read_table
 
 
@@ -70,7 +70,8 @@ def roc_curve_thinned(spark: SparkSession, sf_dir: str) -> DataFrame:
 def roc_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data of the ROC chart: each model's curve with its AUC, and the chance line."""
     scored = logged_scores(spark, sf_dir).where(is_finite("margin") & is_finite("score"))
-    return curves.roc_chart(scored, auc.roc_auc(scored))
+    steps = [lambda: curves.numbered_roc_points(scored), lambda: checkpoint(auc.roc_auc(scored))]
+    return curves.roc_chart(*run_together(spark, steps))
 
 
 def precision_recall_curve(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feature_bin_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The approximate edges of 32 equally filled bins per feature."""
+    """The edges of 32 equally filled bins per feature: the split points open to the trees."""
     return profiling.feature_bin_edges(trip_examples(spark, sf_dir))
 
 

@@ -62,6 +62,13 @@ _CORRELATED_PAIRS = " UNION ALL ".join(
 FEATURE_CORRELATIONS = f"""
 WITH ranked AS MATERIALIZED (SELECT *, {_MEAN_RANKS} FROM {VALID_TRIPS}) {_CORRELATED_PAIRS}"""
 
+FEATURE_BIN_EDGES = f"""
+SELECT feature, generate_subscripts(edges, 1)::INT AS edge_no, unnest(edges) AS edge
+FROM (
+    SELECT feature, quantile_disc(amount, {[edge_no / 32 for edge_no in range(1, 32)]}) AS edges
+    FROM (UNPIVOT {VALID_TRIPS} ON {FEATURE_LIST} INTO NAME feature VALUE amount)
+    GROUP BY feature)"""
+
 FEATURE_DRIFT = f"""
 WITH sides AS (
     SELECT 1 AS is_old, {FEATURE_LIST} FROM {TRIPS} WHERE scorable

@@ -1,8 +1,11 @@
 """A Parquet table that grows by numbered batches, each visible completely or not at all."""
 
+from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelens.runtime import small_table
 from farelens.sources.folders import attempt_id, marking_writer, subfolders
@@ -11,7 +14,7 @@ _ADDED, _WHOLE = "added", "whole"
 
 
 class Batch(NamedTuple):
-    """A finished write. A whole batch sorts after an added batch of the same number."""
+    """A finished write, whose folder is named ``<number>.<kind>.<attempt>.<tag>``."""
 
     number: int
     kind: str
@@ -28,31 +31,31 @@ class BatchTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark, self.folder, self.schema = spark, folder, schema
+        self.spark, self.folder, self.schema = spark, folder, StructType.fromDDL(schema)
 
-    def batches(self) -> list[Batch]:
-        """The finished batches, oldest first."""
-        found = {}
-        for name in subfolders(self.spark, self.folder, holding="_SUCCESS"):
+    def batches(self, prefix: str = "") -> Iterator[Batch]:
+        """The finished batches, newest first; a whole batch is newer than the one it ends with."""
+        names = subfolders(self.spark, self.folder, f"{prefix}*", holding="_SUCCESS")
+        for _, attempts in groupby(names, key=lambda name: name.split(".")[:2]):
+            name = next(attempts)
             number, kind, _, tag = name.split(".", 3)
-            found.setdefault((number, kind), Batch(int(number), kind, tag, f"{self.folder}/{name}"))
-        return sorted(found.values())
+            yield Batch(int(number), kind, tag, f"{self.folder}/{name}")
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch is finished, or none before the given number."""
-        return not any(self._live(before))
+        return not any(before is None or batch.number < before for batch in self.batches())
 
     def next_number(self) -> int:
         """The lowest number above those of all finished batches."""
-        return max((batch.number for batch in self.batches()), default=-1) + 1
+        return next((batch.number + 1 for batch in self.batches()), 0)
 
     def append(self, rows: DataFrame, number: int, tag: str = "batch") -> None:
         """Add ``rows`` as batch ``number``; ``tag`` lets a job recognise the batch later."""
-        self._write(rows, number, _ADDED, tag)
+        self._write(rows, _prefix(number, _ADDED), tag)
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table as of batch ``number``."""
-        self._write(rows, number, _WHOLE, "table")
+        self._write(rows, _prefix(number, _WHOLE), "table")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the batch with the given number."""
@@ -66,25 +69,28 @@ class BatchTable:
 
     def read_added(self, number: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._scan([batch for batch in self.batches() if batch[:2] == (number, _ADDED)])
+        return self._scan(list(self.batches(_prefix(number, _ADDED))))
 
     def _live(self, before: int | None) -> tuple[list[Batch], list[Batch]]:
-        whole, added = [], []
+        added = []
         for batch in self.batches():
             if before is not None and batch.number >= before:
-                break
+                continue
             if batch.kind == _WHOLE:
-                whole, added = [batch], []
-            else:
-                added.append(batch)
-        return whole, added
+                return [batch], added
+            added.append(batch)
+        return [], added
 
     def _scan(self, batches: list[Batch]) -> DataFrame:
         if not batches:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))
 
-    def _write(self, rows: DataFrame, number: int, kind: str, tag: str) -> None:
-        if all(batch[:2] != (number, kind) for batch in self.batches()):
-            name = f"{number:010d}.{kind}.{attempt_id()}.{tag}"
-            marking_writer(rows).parquet(f"{self.folder}/{name}")
+    def _write(self, rows: DataFrame, prefix: str, tag: str) -> None:
+        if not any(self.batches(prefix)):
+            path = f"{self.folder}/{prefix}{attempt_id()}.{tag}"
+            marking_writer(rows.select(*self.schema.names)).parquet(path)
+
+
+def _prefix(number: int, kind: str) -> str:
+    return f"{number:010d}.{kind}."

@@ -1,19 +1,26 @@
 """Looking at folders on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from farelens.sources.tables import escape_glob
 
 
-def subfolders(spark: SparkSession, folder: str, holding: str = "") -> list[str]:
-    """The sorted names inside ``folder``; with ``holding``, only those that contain that path."""
+def subfolders(
+    spark: SparkSession, folder: str, pattern: str = "*", holding: str | None = None
+) -> Iterator[str]:
+    """The names in ``folder`` that match a glob pattern, in falling order; none if it is missing.
+
+    With ``holding``, only those that contain that path, which is checked as they are consumed.
+    """
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    pattern = hadoop_path(f"{escape_glob(folder)}/*/{holding}")
-    file_system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
-    return sorted(path.removesuffix(holding).rstrip("/").rpartition("/")[2] for path in paths)
+    glob = hadoop_path(f"{escape_glob(folder)}/{pattern}")
+    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    for status in reversed(file_system.globStatus(glob) or []):
+        if holding is None or file_system.exists(hadoop_path(status.getPath(), holding)):
+            yield status.getPath().getName()
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:

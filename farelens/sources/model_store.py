@@ -52,7 +52,7 @@ def load_models(spark: SparkSession, folder: str) -> dict[str, SavedModel]:
 
 
 def _manifests(spark: SparkSession, folder: str) -> dict[str, Row]:
-    complete = subfolders(spark, folder, holding="manifest/_SUCCESS")
+    complete = list(subfolders(spark, folder, holding="manifest/_SUCCESS"))
     if not complete:
         return {}
     paths = [f"{folder}/{subfolder}/manifest" for subfolder in complete]

@@ -64,5 +64,5 @@ class TripVersions:
 
         Run it now and then, while nothing adds to the table.
         """
-        if batches := self.log.batches():
-            self.log.replace(self.current(), batches[-1].number)
+        if not self.log.is_empty():
+            self.log.replace(self.current(), self.log.next_number() - 1)

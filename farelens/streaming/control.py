@@ -1,51 +1,38 @@
-"""Starting streams so that they can be stopped and resumed."""
+"""Running a job's step for each micro-batch, so that the job can be stopped and resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from farelens.runtime import checkpoint
 from farelens.sources.batch_table import BatchTable
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress and state inside ``folder``.
-
-    With an interval such as '1 minute' for ``every``, it runs until it is stopped. Without one,
-    it works off what has arrived and ends.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
-
-
-def start_snapshots(
-    aggregate: DataFrame,
-    table: BatchTable,
+def start(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
     folder: str,
     every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda state: state,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """``start`` a small streaming aggregate whose result replaces ``table`` after each batch."""
-
-    def store(state: DataFrame, number: int) -> None:
-        # Spark saves its state only by computing the batch. A replayed batch needs that too,
-        # although the table may already hold its result and write nothing.
-        table.replace(finish(checkpoint(state)), number)
+    """Call ``store`` with each micro-batch and its number, keeping the progress in ``folder``.
 
-    return start(aggregate.writeStream.outputMode("complete").foreachBatch(store), folder, every)
+    After a stop, Spark repeats the batch it was working on, so ``store`` must be repeatable.
+    With an interval such as '1 minute' for ``every``, the stream runs until it is stopped.
+    Without one, it works off what has arrived and ends.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
-def first_deliveries(messages: DataFrame, forget_after: str | None) -> DataFrame:
-    """Let each ``message_id`` through once.
+def add_to_counts(table: BatchTable, changes: DataFrame, by: Sequence[str], number: int) -> None:
+    """Store the counts from before batch ``number`` plus ``changes``, without rows of all zeros.
 
-    By default every id is remembered, since a copy may come at any time. A feed that promises
-    a longest delay can name it, such as '30 days', to bound the state; a message whose
-    ``received_at`` lies further behind the newest one is then dropped.
+    Starting from the state before the batch is what makes a repeated batch count only once.
     """
-    if forget_after is None:
-        return messages.dropDuplicates(["message_id"])
-    timed = messages.withColumn("event_time", F.col("received_at").cast("timestamp"))
-    watermarked = timed.withWatermark("event_time", forget_after)
-    return watermarked.dropDuplicates(["message_id", "event_time"]).drop("event_time")
+    previous = table.read(before=number)
+    counts = previous.drop(*by).columns
+    totals = previous.unionByName(changes).groupBy(*by).agg(*(F.sum(c).alias(c) for c in counts))
+    table.replace(totals.where(" OR ".join(f"{name} != 0" for name in counts)), number)

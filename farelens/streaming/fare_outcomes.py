@@ -17,16 +17,16 @@ from farelens.operators.confusion import cell_counts
 from farelens.operators.features import features_or_nulls
 from farelens.operators.outcomes import with_fare_outcomes
 from farelens.operators.stored_models import predict_linear
-from farelens.runtime import broadcast_if_small, checkpoint, union_all
+from farelens.runtime import checkpoint, run_together, union_all
 from farelens.sources.batch_table import BatchTable
-from farelens.streaming.control import start
-from farelens.streaming.tally import add_to_counts
+from farelens.streaming.control import add_to_counts, start
+from farelens.streaming.ledger import Ledger
 
 WAIT_HOURS = 24
 
 _MESSAGE = ("message_id", "trip_id", "received_at", "arrival_date")
-_EVENT_SCHEMA = """message_id bigint, trip_id bigint, received_at timestamp_ntz, arrival_date date,
-                   model string, prediction int, label int"""
+_EVENT_SCHEMA = """message_id bigint, trip_id bigint, received_at timestamp_ntz, model string,
+                   prediction int, label int"""
 _COUNT_SCHEMA = """model string, arrival_date date, tn bigint, fp bigint, fn bigint, tp bigint,
                    unresolved bigint"""
 
@@ -45,17 +45,18 @@ def start_fare_outcomes(
 
     def store(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        events = BatchTable(spark, f"{folder}/events", _EVENT_SCHEMA)
-        arrived, known = batch.distinct(), events.read(before=number)
-        if not events.is_empty(before=number):
-            arrived = checkpoint(arrived)
-            known = _within_reach(known, arrived)
-        events.append(_as_events(arrived.join(known, "message_id", "left_anti"), models), number)
+        events = Ledger(spark, f"{folder}/events", _EVENT_SCHEMA)
+        arrived = checkpoint(batch.distinct())
+        known = events.recall(arrived, "trip_id", number, days_around=math.ceil(WAIT_HOURS / 24))
+        fresh = _as_events(arrived.join(known, "message_id", "left_anti"), models)
 
-        changes = _changes(known, events.read_added(number))
-        add_to_counts(_counts(spark, folder), changes, ["model", "arrival_date"], number)
+        def count() -> None:
+            changes = _changes(known, fresh)
+            add_to_counts(_counts(spark, folder), changes, ["model", "arrival_date"], number)
 
-    return start(messages.writeStream.foreachBatch(store), folder, every)
+        run_together(spark, [lambda: events.record(fresh, number), count])
+
+    return start(messages, store, folder, every)
 
 
 def read_fare_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,17 +72,6 @@ def _as_events(messages: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored events that the arrived messages can repeat, resolve or be resolved by."""
-    days = math.ceil(WAIT_HOURS / 24)
-    first, last = arrived.agg(F.min("arrival_date"), F.max("arrival_date")).first()
-    is_near = F.col("arrival_date").between(
-        F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days)
-    )
-    trips = broadcast_if_small(arrived.select("trip_id").distinct())
-    return checkpoint(history.where(is_near).join(trips, "trip_id", "left_semi"))
-
-
 def _changes(known: DataFrame, fresh: DataFrame) -> DataFrame:
     """The counts with the fresh events minus the counts without them."""
     events = known.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(

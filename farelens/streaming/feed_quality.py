@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.functions.trips import is_paid, is_scorable, start_of_hour, trusted_pickup_time
+from farelens.functions.trips import (
+    arrival_date,
+    is_paid,
+    is_scorable,
+    start_of_hour,
+    trusted_pickup_time,
+)
 from farelens.sources.batch_table import BatchTable
-from farelens.streaming.control import first_deliveries, start_snapshots
+from farelens.streaming.control import add_to_counts, start
+from farelens.streaming.ledger import first_deliveries
 
 LATE_AFTER_HOURS = 24
 
@@ -14,32 +21,32 @@ _SCHEMA = """window_start timestamp_ntz, loaded bigint, kept bigint, awaiting_fa
              removed bigint, late bigint"""
 
 
-def start_feed_audit(
-    feed: DataFrame, folder: str, every: str | None = None, forget_after: str | None = None
-) -> StreamingQuery:
+def start_feed_audit(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count distinct messages per hour of arrival as kept, awaiting a fare, removed and late.
 
     No hour is ever closed, so a delayed message still counts; a year has only 8,760 of them.
     """
-    messages = feed.select(
+    scorable_pickup = F.when(is_scorable(), trusted_pickup_time())
+    verdicts = feed.withColumns({"pickup": scorable_pickup, "paid": is_paid()}).select(
         "message_id",
-        "received_at",
-        F.when(is_scorable(), trusted_pickup_time()).alias("pickup"),
-        is_paid().alias("paid"),
-        F.isnull("fare_amount").alias("unpaid"),
+        arrival_date(),
+        start_of_hour(F.col("received_at")).alias("window_start"),
+        F.expr("pickup IS NOT NULL AND paid AS kept"),
+        F.expr("pickup IS NOT NULL AND fare_amount IS NULL AS awaiting_fare"),
+        F.expr(f"received_at > pickup + INTERVAL {LATE_AFTER_HOURS} HOURS AS late"),
     )
-    hourly = (
-        first_deliveries(messages, forget_after)
-        .groupBy(start_of_hour(F.col("received_at")).alias("window_start"))
-        .agg(
-            F.expr("count(*) AS loaded"),
-            F.expr("count_if(pickup IS NOT NULL AND paid) AS kept"),
-            F.expr("count_if(pickup IS NOT NULL AND unpaid) AS awaiting_fare"),
-            F.expr(f"count_if(received_at > pickup + INTERVAL {LATE_AFTER_HOURS} HOURS) AS late"),
+
+    def store(batch: DataFrame, number: int) -> None:
+        counts = [F.count_if(name).alias(name) for name in ("kept", "awaiting_fare", "late")]
+        changes = (
+            first_deliveries(batch, folder, number)
+            .groupBy("window_start")
+            .agg(F.count("*").alias("loaded"), *counts)
+            .selectExpr("*", "loaded - kept - awaiting_fare AS removed")
         )
-        .selectExpr("*", "loaded - kept - awaiting_fare AS removed")
-    )
-    return start_snapshots(hourly, _table(feed.sparkSession, folder), folder, every)
+        add_to_counts(_table(batch.sparkSession, folder), changes, ["window_start"], number)
+
+    return start(verdicts, store, folder, every)
 
 
 def read_feed_audit(spark: SparkSession, folder: str) -> DataFrame:

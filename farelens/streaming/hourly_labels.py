@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from farelens.functions.trips import high_fare_label, is_valid, start_of_hour, trusted_pickup_time
 from farelens.sources.batch_table import BatchTable
 from farelens.sources.trip_versions import VERSION, TripVersions
-from farelens.streaming.control import start
-from farelens.streaming.tally import add_to_counts
+from farelens.streaming.control import add_to_counts, start
+
+# Bounds the number of files that a micro-batch has to open.
+BATCHES_PER_COMPACTION = 200
 
 
 def start_hourly_labels(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -23,13 +25,15 @@ def start_hourly_labels(feed: DataFrame, folder: str, every: str | None = None)
 
     def store(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        stored = trip_versions(spark, folder)
+        stored = _versions(spark, folder)
         stored.add(batch, number)
         moves = stored.changes(number).where("window_start IS NOT NULL")
         changes = moves.selectExpr("window_start", "sign AS n", "sign * label AS positives")
         add_to_counts(_counts(spark, folder), changes, ["window_start"], number)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            stored.compact()
 
-    return start(versions.writeStream.foreachBatch(store), folder, every)
+    return start(versions, store, folder, every)
 
 
 def read_hourly_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +41,7 @@ def read_hourly_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, folder).read().selectExpr("*", "100 * positives / n AS pct")
 
 
-def trip_versions(spark: SparkSession, folder: str) -> TripVersions:
-    """The job's memory of trips, which can be compacted while the stream is stopped."""
+def _versions(spark: SparkSession, folder: str) -> TripVersions:
     return TripVersions(spark, f"{folder}/trip_versions", "window_start timestamp_ntz, label int")
 
 

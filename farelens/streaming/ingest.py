@@ -30,7 +30,7 @@ def start_ingest(trips: DataFrame, folder: str, every: str | None = None) -> Str
         ]
         run_together(spark, writes)
 
-    return start(trips.writeStream.foreachBatch(store), folder, every)
+    return start(trips, store, folder, every)
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farelens.operators.auc import auc_of_sketches, margin_sketches
-from farelens.operators.confusion import BY_MODEL, CELLS, accuracy_of_cells, cell_counts
+from farelens.operators.confusion import BY_MODEL, accuracy_of_cells, cell_counts
 from farelens.operators.predictions import is_usable
+from farelens.runtime import checkpoint
 from farelens.sources.batch_table import BatchTable
-from farelens.streaming.control import start_snapshots
+from farelens.streaming.control import start
 
 _SCHEMA = "model string, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, auc double"
 
@@ -19,11 +20,14 @@ def start_model_metrics(scored: DataFrame, folder: str, every: str | None = None
     """
     sketches = margin_sketches(scored.where(is_usable()), BY_MODEL, tallies=cell_counts())
 
-    def metrics(state: DataFrame) -> DataFrame:
-        accuracy = accuracy_of_cells().alias("accuracy")
-        return auc_of_sketches(state, BY_MODEL).select("model", *CELLS, accuracy, "auc")
+    def store(state: DataFrame, number: int) -> None:
+        # Spark saves its state only by computing the batch. A replayed batch needs that too,
+        # although the table may already hold its result and write nothing.
+        metrics = auc_of_sketches(checkpoint(state), BY_MODEL)
+        table = _table(state.sparkSession, folder)
+        table.replace(metrics.withColumn("accuracy", accuracy_of_cells()), number)
 
-    return start_snapshots(sketches, _table(scored.sparkSession, folder), folder, every, metrics)
+    return start(sketches, store, folder, every, output_mode="complete")
 
 
 def read_model_metrics(spark: SparkSession, folder: str) -> DataFrame:

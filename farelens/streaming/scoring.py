@@ -2,33 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from farelens.functions.trips import arrival_date
 from farelens.operators.features import features_or_nulls
 from farelens.operators.stored_models import predict_linear
-from farelens.streaming.control import first_deliveries, start
+from farelens.sources.batch_table import BatchTable
+from farelens.streaming.control import start
+from farelens.streaming.ledger import first_deliveries
 
 _SCHEMA = """model string, message_id bigint, trip_id bigint, margin double, probability double,
              prediction int"""
 
 
 def start_scoring(
-    feed: DataFrame,
-    models: DataFrame,
-    folder: str,
-    every: str | None = None,
-    forget_after: str | None = None,
+    feed: DataFrame, models: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one prediction per stored linear model and distinct message, exactly once.
 
     An unscorable message keeps its rows, with null results.
     """
-    messages = features_or_nulls(feed, ["message_id", "trip_id", "received_at"])
-    predictions = predict_linear(first_deliveries(messages, forget_after), models)
-    writer = predictions.select(*StructType.fromDDL(_SCHEMA).names).writeStream
-    return start(writer.format("parquet").option("path", f"{folder}/predictions"), folder, every)
+
+    def store(batch: DataFrame, number: int) -> None:
+        predictions = predict_linear(first_deliveries(batch, folder, number), models)
+        _table(batch.sparkSession, folder).append(predictions, number)
+
+    messages = features_or_nulls(feed, ["message_id", "trip_id", arrival_date()])
+    return start(messages, store, folder, every)
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """All predictions committed so far."""
-    return spark.read.schema(_SCHEMA).parquet(f"{folder}/predictions")
+    """All predictions stored so far."""
+    return _table(spark, folder).read()
+
+
+def _table(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/predictions", _SCHEMA)

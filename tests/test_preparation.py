@@ -143,7 +143,8 @@ def test_impossible_training_shares_are_refused(spark, share):
 
 def test_bin_edges_divide_each_feature_evenly(spark, odd_warehouse, empty_warehouse, valid_trips):
     rows = profiling.feature_bin_edges(spark, odd_warehouse).collect()
-    assert [row[:2] for row in rows] == [(f, n) for f in brute_force.FEATURES for n in range(1, 32)]
+    keys = [(feature, edge_no) for feature in brute_force.FEATURES for edge_no in range(1, 32)]
+    assert_same_rows([row[:2] for row in rows], keys)
     for feature, edge_no, edge in rows:
         values = valid_trips[feature]
         assert (values == edge).any()

@@ -40,7 +40,7 @@ def test_a_hot_group_with_a_hot_value_is_spread_over_tasks(spark, many_chunks, m
     monkeypatch.setattr(running, "CHUNK_ROWS", 100)
     rows = spark.range(8000).selectExpr("if(id < 7000, NULL, id) AS key", "1 AS value", "id")
     task = F.spark_partition_id()
-    ordered = running.in_order(rows, "key", "value", "id").withColumn("task", task)
+    ordered = running.in_order(rows, ["key"], "value", "id").withColumn("task", task)
     result = running.with_running(ordered, ["key"], {"value": F.sum}).toPandas()
     assert result.groupby(running.CHUNK).size().max() <= 100
     assert result.groupby("task").size().max() < 2000

@@ -50,7 +50,7 @@ def test_batch_table_shows_finished_batches_once(spark, tmp_path):
     table.append(spark.range(50), 0)
     table.append(spark.range(60), 1)
     # Without its marker, this looks like a write that was cut short.
-    Path(table.batches()[1].path, "_SUCCESS").unlink()
+    Path(next(table.batches()).path, "_SUCCESS").unlink()
     assert ids(table.read()) == [0, 1] and table.next_number() == 1
 
     table.append(spark.range(2, 3), 1)

@@ -12,9 +12,10 @@ from farelens.plans import evaluation_sql, live, live_sql
 from farelens.sources.batch_table import BatchTable
 from farelens.sources.tables import read_table, stream_table
 from farelens.sources.trip_files import stream_trips
+from farelens.streaming import hourly_labels
 from farelens.streaming.fare_outcomes import read_fare_outcomes, start_fare_outcomes
 from farelens.streaming.feed_quality import read_feed_audit, start_feed_audit
-from farelens.streaming.hourly_labels import read_hourly_labels, start_hourly_labels, trip_versions
+from farelens.streaming.hourly_labels import read_hourly_labels, start_hourly_labels
 from farelens.streaming.ingest import read_ingest_summary, read_quarantine, start_ingest
 from farelens.streaming.model_metrics import read_model_metrics, start_model_metrics
 from farelens.streaming.scoring import read_predictions, start_scoring
@@ -49,13 +50,18 @@ class Deliveries:
         for path in [*commits.glob(str(last)), *commits.glob(f".{last}.crc")]:
             path.unlink()
 
-    def follow(self, rows, start, before_second=lambda: None):
-        """Deliver the rows shuffled in three files, with a restart and a replay in between."""
+    def follow(self, rows, start, crash, tables_written=1):
+        """Deliver the rows shuffled, in three files, and start the job anew for each.
+
+        On the second, it is first killed ahead of its last write, and later loses its commit.
+        """
         shuffled = random.Random(2).sample(rows, len(rows))
         for part in range(3):
             self.land(shuffled[part::3])
             if part == 1:
-                before_second()
+                crash(BatchTable, "_write", on_call=tables_written)
+                with pytest.raises(StreamingQueryException, match="killed"):
+                    start(self.stream(), self.folder).awaitTermination()
             start(self.stream(), self.folder).awaitTermination()
             if part == 1:
                 self.forget_last_commit()
@@ -71,65 +77,50 @@ def models(spark, odd_warehouse):
     return read_table(spark, odd_warehouse, "linear_models")
 
 
-@pytest.fixture
-def kill_between_writes(crash):
-    """Runs a job so that it dies after the first of a batch's two writes."""
-
-    def run(deliveries, start):
-        crash(BatchTable, "_write", on_call=2)
-        with pytest.raises(StreamingQueryException, match="killed"):
-            start(deliveries.stream(), deliveries.folder).awaitTermination()
-
-    return run
-
-
-def test_ingest(spark, tmp_path, odd_tables, odd_warehouse, kill_between_writes):
+def test_ingest(spark, tmp_path, odd_tables, odd_warehouse, crash):
     files = Deliveries(spark, tmp_path, "trip_lines")
-    lines = odd_tables["trip_lines"]
-    files.follow(lines, start_ingest, lambda: kill_between_writes(files, start_ingest))
+    files.follow(odd_tables["trip_lines"], start_ingest, crash, tables_written=2)
     summary = read_ingest_summary(spark, files.folder)
     assert_matches_sql(summary, live_sql.STREAM_CSV_FEATURES, odd_warehouse)
     header = read_quarantine(spark, files.folder).where("medallion = 'medallion'").collect()
     assert [row[-3:] for row in header] == [("missing", "missing", "unreadable")]
 
 
-def test_scoring(spark, feed, models, odd_tables, odd_warehouse):
-    feed.follow(odd_tables["trip_feed"], lambda rows, folder: start_scoring(rows, models, folder))
+def test_scoring(spark, feed, models, odd_tables, odd_warehouse, crash):
+    messages = odd_tables["trip_feed"]
+    feed.follow(messages, lambda rows, folder: start_scoring(rows, models, folder), crash)
     predictions = read_predictions(spark, feed.folder)
     assert_matches_sql(predictions, live_sql.STREAM_TRIP_SCORING, odd_warehouse)
 
 
-def test_a_promised_delay_bounds_the_remembered_messages(spark, feed, models):
+def test_a_batch_reads_only_the_days_it_touches(spark, feed, models):
     early, late = made_up.message(1, 1, "2013-04-01"), made_up.message(2, 2, "2013-04-20")
-    for delivery in ([early, early], [early, late]):
-        feed.land(delivery)
-        query = start_scoring(feed.stream(), models, feed.folder, forget_after="7 days")
-        query.awaitTermination()
-    assert read_predictions(spark, feed.folder).count() == 2 * models.count()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    feed.land([early, late])
+    start_scoring(feed.stream(), models, feed.folder).awaitTermination()
+
+    (untouched,) = feed.root.glob("job/seen_messages/arrival_date=2013-04-01/*.parquet")
+    untouched.write_text("made-up damage that any read of this day would trip over")
+    feed.land([late, made_up.message(3, 3, "2013-04-20")])
+    start_scoring(feed.stream(), models, feed.folder).awaitTermination()
+    assert read_predictions(spark, feed.folder).count() == 3 * models.count()
 
 
-def test_feed_audit(spark, feed, odd_tables, odd_warehouse):
-    feed.follow(odd_tables["trip_feed"], start_feed_audit)
+def test_feed_audit(spark, feed, odd_tables, odd_warehouse, crash):
+    feed.follow(odd_tables["trip_feed"], start_feed_audit, crash)
     audit = read_feed_audit(spark, feed.folder)
     assert_matches_sql(audit, live_sql.STREAM_CLEANING_AUDIT, odd_warehouse)
 
 
-def test_hourly_labels(spark, feed, odd_tables, odd_warehouse, kill_between_writes):
-    def interrupt():
-        kill_between_writes(feed, start_hourly_labels)
-        trip_versions(spark, feed.folder).compact()
-
-    feed.follow(odd_tables["trip_feed"], start_hourly_labels, interrupt)
+def test_hourly_labels(spark, feed, odd_tables, odd_warehouse, crash, monkeypatch):
+    monkeypatch.setattr(hourly_labels, "BATCHES_PER_COMPACTION", 2)
+    feed.follow(odd_tables["trip_feed"], start_hourly_labels, crash, tables_written=2)
     hours = read_hourly_labels(spark, feed.folder)
     assert_matches_sql(hours, live_sql.STREAM_HOURLY_LABELS, odd_warehouse)
 
 
-def test_fare_outcomes(spark, feed, models, odd_tables, odd_warehouse, kill_between_writes):
-    def start(rows, folder):
-        return start_fare_outcomes(rows, models, folder)
-
-    feed.follow(odd_tables["trip_feed"], start, lambda: kill_between_writes(feed, start))
+def test_fare_outcomes(spark, feed, models, odd_tables, odd_warehouse, crash):
+    messages = odd_tables["trip_feed"]
+    feed.follow(messages, lambda rows, folder: start_fare_outcomes(rows, models, folder), crash)
     outcomes = read_fare_outcomes(spark, feed.folder)
     assert_matches_sql(outcomes, live_sql.STREAM_LATE_FARE_OUTCOMES, odd_warehouse)
 
@@ -148,14 +139,14 @@ def test_an_open_message_waits_for_its_fare_and_takes_the_earliest(spark, feed,
         assert outcomes == [("logistic", date(2013, 4, 1), *cells)]
 
 
-def test_model_metrics_hold_for_margins_in_a_narrow_band(spark, tmp_path):
+def test_model_metrics_hold_for_margins_in_a_narrow_band(spark, tmp_path, crash):
     rng = np.random.default_rng(4)
     labels = (rng.random(12_000) < 0.4).astype(int)
     margins = 5 + 1e-9 * rng.normal(labels, 1)
     rows = [made_up.prediction("m", *row) for row in zip(range(12_000), labels, margins)]
 
     log = Deliveries(spark, tmp_path, "prediction_log")
-    log.follow(rows, lambda stream, folder: start_model_metrics(flatten_scores(stream), folder))
+    log.follow(rows, lambda logged, out: start_model_metrics(flatten_scores(logged), out), crash)
     auc = pytest.approx(brute_force.auc(labels, margins), abs=0.002)
     cells = (0, (1 - labels).sum(), 0, labels.sum())
     assert read_model_metrics(spark, log.folder).collect() == [("m", *cells, labels.mean(), auc)]

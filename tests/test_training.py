@@ -82,6 +82,12 @@ def test_every_test_trip_is_scored_well(spark, odd_warehouse, held_out, name, sc
     brute_force.assert_good_predictions(scored, score)
 
 
+def test_trees_split_the_binned_distance_by_thresholds(spark, odd_warehouse):
+    rows = training.TrainingSet.of(split_examples(spark, odd_warehouse))
+    rules = training.fit(classifiers.boosted_trees(maxIter=2), rows).classifier.toDebugString
+    assert "feature 0 <=" in rules and " in {" not in rules
+
+
 def test_distance_matters_most_to_the_trees(spark, odd_warehouse):
     shares = dict(queries.tree_feature_importance(spark, odd_warehouse).collect())
     assert list(shares) == FEATURES and min(shares.values()) >= 0
