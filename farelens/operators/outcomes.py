@@ -18,8 +18,9 @@ def with_fare_outcomes(
     within ``wait_hours``, inclusive. This is one sorted sweep from the latest event to the
     earliest; a join would pair every open message of a busy trip with all its fares.
     """
-    order = [F.desc("received_at"), F.isnull("label"), *events.drop(*by, "received_at").columns]
-    ordered = in_order(events, by, *order).selectExpr(
+    age = F.expr("timestampdiff(MICROSECOND, received_at, TIMESTAMP_NTZ '1970-01-01')")
+    fares_first = [F.isnull("label"), *events.drop(*by, "received_at").columns]
+    ordered = in_order(events.withColumn("age", age), by, "age", *fares_first).selectExpr(
         "*", "if(label IS NULL, NULL, struct(received_at, message_id, label)) AS fare"
     )
     in_time = f"fare_before.received_at <= received_at + INTERVAL {wait_hours} HOURS"

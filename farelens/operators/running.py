@@ -18,15 +18,17 @@ POSITION, CHUNK = "_position", "_chunk"
 Aggregate = Callable[[str], Column]
 
 
-def in_order(rows: DataFrame, by: Sequence[str], *order: Column | str) -> DataFrame:
-    """Sort each group's rows by ``order``, and number the rows and their chunks.
+def in_order(rows: DataFrame, by: Sequence[str], value: str, *then: Column | str) -> DataFrame:
+    """Sort each group's rows by a numeric ``value``, and number the rows and their chunks.
 
-    ``order`` must tell a group's rows apart. Then the sort can split any hot value over tasks,
-    and a task that is run again gives the same numbers.
+    With the tie-breakers in ``then``, the order must tell a group's rows apart. That lets the
+    sort split a hot value over tasks, and makes a task that is run again give the same numbers.
     """
-    # A hash keeps a group together as well as its columns do, and is cheaper to compare.
-    hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *by))
-    ordered = hashed.orderBy("_group", *order, *by).drop("_group")
+    # Spark sorts about twice as fast when one leading number nearly settles the order. This one
+    # gives each group a band of its own, within which it never falls as the value rises.
+    band = F.hash(F.lit(0), *by).bitwiseAND(0xFFFF) * 4
+    leading = rows.withColumn("_lead", band + F.atan(value))
+    ordered = leading.orderBy("_lead", *by, value, *then).drop("_lead")
     numbered = ordered.withColumn(POSITION, F.monotonically_increasing_id())
     return numbered.withColumn(CHUNK, F.expr(f"{POSITION} div {CHUNK_ROWS}"))
 

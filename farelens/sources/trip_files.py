@@ -12,12 +12,14 @@ from farelens.sources.tables import TRIP_FIELDS, batch_limit
 # Even in permissive mode the parser fails on a line with more fields than ``maxColumns``.
 _CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
 
-# Spark's own conversion follows Java and would take "5d" or "0x1p3" for numbers. So the fields
-# are split as text, and get their declared type only if they are written like this.
+# Spark's own conversion follows Java and takes "5d", "0x1p3" and "Infinity" for numbers. So the
+# fields are split as text first. All such forms end in a letter or hold an x, which is much
+# cheaper to test than a pattern.
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in TRIP_FIELDS)
-_NUMBER_LAYOUTS = {
-    "int": r"\A *[+-]?\d+ *\z",
-    "double": r"\A *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN) *\z",
+_CONVERSIONS = {
+    "int": "try_cast({0} AS int)",
+    "double": """CASE WHEN substr(rtrim({0}), -1) <= '9' AND NOT contains({0}, 'x')
+                     AND NOT contains({0}, 'X') OR {0} = 'NaN' THEN try_cast({0} AS double) END""",
 }
 
 
@@ -49,11 +51,7 @@ def restore_uploads(lines: DataFrame, folder: str) -> None:
 
 
 def _with_declared_types(rows: DataFrame) -> DataFrame:
-    def typed(name: str) -> str:
-        kind = TRIP_FIELDS.get(name)
-        if kind not in _NUMBER_LAYOUTS:
-            return f"`{name}`"
-        is_number = f"{name} RLIKE r'{_NUMBER_LAYOUTS[kind]}'"
-        return f"CASE WHEN {is_number} THEN try_cast({name} AS {kind}) END AS {name}"
-
-    return rows.selectExpr(*map(typed, rows.columns))
+    numbers = {name: kind for name, kind in TRIP_FIELDS.items() if kind in _CONVERSIONS}
+    return rows.withColumns(
+        {name: F.expr(_CONVERSIONS[kind].format(name)) for name, kind in numbers.items()}
+    )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.functions.trips import pickup_date
+from farelens.functions.trips import feature_columns, high_fare_label, is_valid, pickup_date
 from farelens.operators.cleaning import FAULTS, rejected_trips
-from farelens.operators.features import EXAMPLE_SCHEMA, examples
-from farelens.runtime import run_together
+from farelens.operators.features import EXAMPLE_SCHEMA
+from farelens.runtime import checkpoint, run_together
 from farelens.sources.batch_table import BatchTable
 from farelens.sources.tables import TRIP_SCHEMA
 from farelens.streaming.control import start
@@ -20,17 +20,23 @@ _SCHEMAS = {
 
 def start_ingest(trips: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the examples of valid trips to one table, and all other rows to a second."""
+    # Both tables are written from one parse of the files, which is most of the work.
+    example = F.struct(pickup_date(), *feature_columns(), high_fare_label())
+    sorted_out = trips.withColumn("example", F.when(is_valid(), example)).select(
+        "example", F.when(F.isnull("example"), F.struct(*trips.columns)).alias("rejected")
+    )
 
     def store(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        features, quarantine = (_table(spark, folder, name) for name in _SCHEMAS)
+        spark, rows = batch.sparkSession, checkpoint(batch)
+        valid = rows.where("example IS NOT NULL").select("example.*")
+        invalid = rejected_trips(rows.where("example IS NULL").select("rejected.*"))
         writes = [
-            lambda: features.append(examples(batch, [pickup_date()]), number),
-            lambda: quarantine.append(rejected_trips(batch), number),
+            lambda: _table(spark, folder, "features").append(valid, number),
+            lambda: _table(spark, folder, "quarantine").append(invalid, number),
         ]
         run_together(spark, writes)
 
-    return start(trips, store, folder, every)
+    return start(sorted_out, store, folder, every)
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
