@@ -18,7 +18,6 @@ from farelens.learning.experiments import (
     condense,
     fit_trials,
     measured,
-    predictions_of,
     tabulate,
     trials_on_split,
 )
@@ -27,7 +26,7 @@ from farelens.operators.curves import numbered_roc_points
 from farelens.operators.features import examples_or_nulls
 from farelens.operators.runs import best_models
 from farelens.operators.splits import FILE_KEY, TRAIN_SHARE, TRIP_KEY, train_test_split
-from farelens.runtime import CONCURRENT_ACTIONS, run_together, small_table
+from farelens.runtime import CONCURRENT_ACTIONS, run_together, union_all
 from farelens.sources.trip_files import read_trips
 
 log = logging.getLogger(__name__)
@@ -49,7 +48,7 @@ class Comparison:
     """What a comparison found. ``table`` has a row per run, ``winners`` a model per metric."""
 
     load: LoadReport
-    runs: dict[str, Run]
+    runs: list[Run]
     table: DataFrame
     winners: dict[str, str]
 
@@ -69,7 +68,8 @@ def compare_on_trips(
 ) -> Comparison:
     """Run the comparison on loaded trips, which are scanned exactly once.
 
-    Besides the tables of ``write_report``, it writes ``confusion_matrices`` and ``winners``.
+    Besides the tables of ``write_report``, it writes ``confusion_matrices``, ``winners`` and
+    ``trip_counts``.
     """
     spark, experiment = trips.sparkSession, experiment or Experiment()
     split = train_test_split(key, experiment.train_share, experiment.seed)
@@ -80,26 +80,24 @@ def compare_on_trips(
     )
 
     fitted = fit_trials(trials, experiment.fits_at_once)
+    for run in fitted:
+        log.info("Fitted %s to %d trips in %.2f s.", run.name, run.train_rows, run.training_time)
+    scored = union_all(run.predictions.withColumn("model", F.lit(run.name)) for run in fitted)
     runs, roc_points = run_together(
-        spark, [lambda: measured(fitted), lambda: numbered_roc_points(predictions_of(fitted))]
+        spark, [lambda: measured(fitted), lambda: numbered_roc_points(scored)]
     )
-    for name, run in runs.items():
-        log.info("Fitted %s to %d trips in %.2f s.", name, run.train_rows, run.training_time)
+
     # One row per classifier, kept together so that each table derived from it is a single file.
     table = tabulate(runs).coalesce(1)
-
     best = best_models(table.withColumn("run_id", F.lit(0))).select("metric", "model", "value")
-    winners = [row.asDict() for row in best.collect()]
-    for winner in winners:
-        log.info("Best by %(metric)s: %(model)s (%(value).4f)", winner)
-
-    write_report(
-        table.select("model", "auc", "accuracy", "training_time"),
-        roc_points,
-        results_folder,
-        {
-            "confusion_matrices": table.select("model", *CELLS),
-            "winners": small_table(spark, winners, best.schema).coalesce(1),
-        },
-    )
-    return Comparison(load, runs, table, {winner["metric"]: winner["model"] for winner in winners})
+    further_tables = {
+        "confusion_matrices": table.select("model", *CELLS),
+        "winners": best,
+        "trip_counts": load.as_table(spark),
+    }
+    results = table.select("model", "auc", "accuracy", "training_time")
+    write_report(results, roc_points, results_folder, further_tables)
+
+    winners = {row.metric: row.model for row in best.collect()}
+    log.info("Best models: %s", winners)
+    return Comparison(load, runs, table, winners)

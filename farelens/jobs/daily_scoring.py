@@ -1,6 +1,5 @@
 """Scoring each day's newly arrived messages with the stored linear models."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +36,8 @@ class DailyScores:
         last = last or first
         if last < first:
             raise ValueError(f"The last day, {last}, lies before the first, {first}.")
-        finished = self.finished_days()
-        self._score(feed.where(received_between(first, last)), models, finished, first, last)
+        redone = {day for day in self.finished_days() if first <= day <= last}
+        self._score(feed.where(received_between(first, last)), models, redone)
 
     def catch_up(
         self, feed: DataFrame, models: DataFrame, first: date = date.min, last: date = date.max
@@ -47,9 +46,8 @@ class DailyScores:
 
         A day is not looked at again once it is finished, so ``last`` should be a day that is over.
         """
-        finished = self.finished_days()
-        is_due = received_between(first, last) & ~arrival_date().isin(list(finished))
-        self._score(feed.where(is_due), models, finished)
+        is_due = received_between(first, last) & ~arrival_date().isin(self.finished_days())
+        self._score(feed.where(is_due), models, redone=set())
 
     def finished_days(self) -> set[date]:
         """The days whose rows are completely written."""
@@ -79,37 +77,35 @@ class DailyScores:
             )
         )
 
-    def _score(
-        self,
-        feed: DataFrame,
-        models: DataFrame,
-        finished: set[date],
-        redo_from: date = date.max,
-        redo_to: date = date.min,
-    ) -> None:
-        raw = F.struct("trip_distance", "pickup_datetime").alias("raw")
-        rows = features_or_nulls(feed, [arrival_date(), "message_id", "trip_id", raw])
-        distinct = rows.withColumn("raw", F.expr("if(trip_distance IS NULL, raw, NULL)")).distinct()
+    def _score(self, feed: DataFrame, models: DataFrame, redone: set[date]) -> None:
+        """Write the days that ``feed`` holds, and empty those of ``redone`` that it does not."""
+        inputs = F.struct("trip_distance", "pickup_datetime").alias("fault")
+        messages = features_or_nulls(feed, [arrival_date(), "message_id", "trip_id", inputs])
+        # Only a message without features keeps the fields that are to blame.
+        blamed = messages.withColumn("fault", F.expr("if(trip_distance IS NULL, fault, NULL)"))
         # Rebalancing gives each day few files, and splits a day that is too large for one task.
-        messages = checkpoint(distinct.hint("rebalance", "arrival_date"))
-        kinds = messages.selectExpr("arrival_date", "raw IS NULL AS scorable").distinct().collect()
+        rows = checkpoint(blamed.distinct().hint("rebalance", "arrival_date"))
+        scorable, faulty = rows.where("fault IS NULL"), rows.where("fault IS NOT NULL")
 
-        days = {day for day, _ in kinds} | {day for day in finished if redo_from <= day <= redo_to}
+        present = rows.select("arrival_date", F.isnull("fault")).distinct().collect()
+        scorable_days = {day for day, is_sound in present if is_sound}
+        faulty_days = {day for day, is_sound in present if not is_sound}
+        days, finished = scorable_days | faulty_days | redone, self.finished_days()
         if not days:
             return
-        if finished & days:
-            self._record(finished - days)
+        if redone:
+            self._record(finished - redone)
 
-        scored = predict_linear(messages.where("raw IS NULL"), models)
-        faulty = messages.where("raw IS NOT NULL").drop("trip_distance").select("*", "raw.*")
+        predictions = predict_linear(scorable, models)
+        unscorable = faulty.select("arrival_date", "message_id", "trip_id", "fault.*")
         writes = [
-            lambda: self._replace("predictions", scored, days - {d for d, ok in kinds if ok}),
-            lambda: self._replace("unscorable", faulty, days - {d for d, ok in kinds if not ok}),
+            lambda: self._replace("predictions", predictions, days - scorable_days),
+            lambda: self._replace("unscorable", unscorable, days - faulty_days),
         ]
         run_together(self.spark, writes)
         self._record(finished | days)
 
-    def _replace(self, table: str, rows: DataFrame, empty_days: Collection[date]) -> None:
+    def _replace(self, table: str, rows: DataFrame, empty_days: set[date]) -> None:
         path, nothing = f"{self.folder}/{table}", small_table(self.spark, [], _SCHEMAS[table])
         writer = rows.select(*nothing.columns, "arrival_date").write.partitionBy("arrival_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

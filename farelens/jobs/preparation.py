@@ -14,7 +14,7 @@ from farelens.functions.trips import DEFAULT_RULES, TripRules
 from farelens.operators.cleaning import clean_trips, rejected_trips
 from farelens.operators.features import Kept, assemble, examples_or_nulls, label_counts, row_weight
 from farelens.operators.splits import FILE_KEY, TEST, TRAIN, TRAIN_SHARE, side, train_test_split
-from farelens.runtime import checkpoint, run_together
+from farelens.runtime import checkpoint, run_together, small_table
 from farelens.sources.trip_files import read_trips
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,16 @@ class LoadReport:
         """All trips read."""
         return self.kept + self.removed
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row of all the counts, and the percentage of each label among the kept trips."""
+        counts = {"loaded": self.loaded, "kept": self.kept, **vars(self)}
+        table = small_table(spark, [counts], ", ".join(f"{name} bigint" for name in counts))
+        return table.selectExpr(
+            "*",
+            "try_divide(100 * high_fares, kept) AS high_fare_pct",
+            "try_divide(100 * normal_fares, kept) AS normal_fare_pct",
+        )
+
     def __str__(self) -> str:
         def share(count: int) -> str:
             return f"{count:,} ({count / max(self.kept, 1):.2%})"

@@ -1,12 +1,13 @@
 """Training classifiers and measuring them on trips they have not seen."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelens.functions.trips import FEATURES
@@ -25,10 +26,15 @@ from farelens.operators.splits import (
 )
 from farelens.runtime import CONCURRENT_ACTIONS, checkpoint, run_together, small_table, union_all
 
+_RUN_SCHEMA = """model string, model_order int, train_rows bigint, test_rows bigint,
+                 positives bigint, negatives bigint, tn bigint, fp bigint, fn bigint, tp bigint,
+                 auc double, accuracy double, training_time double"""
+
 
 class Trial(NamedTuple):
-    """An estimator, what it learns from, and the examples held out to measure it."""
+    """A named estimator, what it learns from, and the examples held out to measure it."""
 
+    name: str
     estimator: Estimator
     training: TrainingSet
     held_out: DataFrame
@@ -38,6 +44,7 @@ class Trial(NamedTuple):
 class Run:
     """A fitted model with its predictions on held-out examples and their metrics."""
 
+    name: str
     fitted: PipelineModel
     predictions: DataFrame
     training_time: float
@@ -59,9 +66,7 @@ def condense(examples: DataFrame, *keep: str) -> DataFrame:
     return checkpoint(merge_repeats(examples.select(*keep, *FEATURES, "label", weight)))
 
 
-def fit_trials[K: Hashable](
-    trials: Mapping[K, Trial], at_once: int = CONCURRENT_ACTIONS
-) -> dict[K, Run]:
+def fit_trials(trials: Sequence[Trial], at_once: int = CONCURRENT_ACTIONS) -> list[Run]:
     """Fit the trials side by side. Their runs have no metrics until they are ``measured``.
 
     A fit to condensed examples leaves most of a cluster idle, so fits hardly slow each other.
@@ -70,65 +75,52 @@ def fit_trials[K: Hashable](
 
     def run(trial: Trial) -> Run:
         model, seconds = fit(trial.estimator, trial.training)
-        return Run(model, predict(model, trial.held_out), seconds, trial.training.size)
+        return Run(trial.name, model, predict(model, trial.held_out), seconds, trial.training.size)
 
-    spark = next(iter(trials.values())).held_out.sparkSession
-    runs = run_together(spark, [partial(run, trial) for trial in trials.values()], at_once)
-    return dict(zip(trials, runs))
+    spark = trials[0].held_out.sparkSession
+    return run_together(spark, [partial(run, trial) for trial in trials], at_once)
 
 
-def measured[K: Hashable](runs: Mapping[K, Run]) -> dict[K, Run]:
+def measured(runs: Sequence[Run]) -> list[Run]:
     """The runs with the metrics of their predictions, all computed in one query."""
-    keys, result = list(runs), dict(runs)
-    scored = predictions_of(dict(enumerate(runs.values())))
-    for row in evaluate(scored).drop("skipped").withColumnRenamed("n", "test_rows").collect():
-        metrics = row.asDict()
-        key = keys[metrics.pop("model")]
-        result[key] = replace(runs[key], **metrics)
-    return result
+    scored = union_all(
+        run.predictions.withColumn("index", F.lit(index)) for index, run in enumerate(runs)
+    )
+    table = evaluate(scored, ["index"]).drop("skipped").withColumnRenamed("n", "test_rows")
+    metrics = {record.pop("index"): record for record in map(Row.asDict, table.collect())}
+    return [replace(run, **metrics.get(index, {})) for index, run in enumerate(runs)]
 
 
-def run_trials[K: Hashable](trials: Mapping[K, Trial]) -> dict[K, Run]:
+def run_trials(trials: Sequence[Trial]) -> list[Run]:
     """Fit the trials and measure them."""
     return measured(fit_trials(trials))
 
 
-def predictions_of(runs: Mapping[str | int, Run]) -> DataFrame:
-    """The predictions of all runs, with each run's key in the column ``model``."""
-    return union_all(run.predictions.withColumn("model", F.lit(key)) for key, run in runs.items())
-
-
-def trials_on_split(classifiers: Mapping[str, Estimator], condensed: DataFrame) -> dict[str, Trial]:
+def trials_on_split(classifiers: Mapping[str, Estimator], condensed: DataFrame) -> list[Trial]:
     """A trial per classifier, all on the same rows from ``condense(examples, "split")``."""
     training, test = TrainingSet.of(side(condensed, TRAIN)), side(condensed, TEST)
-    return {name: Trial(estimator, training, test) for name, estimator in classifiers.items()}
+    return [Trial(name, estimator, training, test) for name, estimator in classifiers.items()]
 
 
-def train_and_evaluate(estimator: Estimator, examples: DataFrame) -> Run:
-    """Time one classifier's fit to the 'train' examples and measure it on the 'test' ones.
+def train_and_evaluate(name: str, estimator: Estimator, examples: DataFrame) -> Run:
+    """Time any binary classifier's fit to the 'train' examples and measure it on the 'test' ones.
 
     The run's predictions have a row for each test example, with all its columns.
     """
-    (run,) = run_trials(trials_on_split({"only": estimator}, condense(examples, "split"))).values()
+    (run,) = run_trials(trials_on_split({name: estimator}, condense(examples, "split")))
     return replace(run, predictions=predict(run.fitted, side(examples, TEST)))
 
 
-def tabulate(runs: Mapping[Hashable, Run], key_schema: str = "model string") -> DataFrame:
-    """One row per run: its key, laid out as ``key_schema``, its ``model_order`` and its figures."""
-    spark = next(iter(runs.values())).predictions.sparkSession
-    key_names = [column.split()[0] for column in key_schema.split(",")]
+def tabulate(runs: Sequence[Run], **numbers: Sequence[int]) -> DataFrame:
+    """One row per run: its name as ``model``, its figures, and its entry in each of ``numbers``."""
     records = (
         vars(run)
-        | dict(zip(key_names, key if isinstance(key, tuple) else [key]), model_order=order)
-        for order, (key, run) in enumerate(runs.items())
-    )
-    return small_table(
-        spark,
-        records,
-        f"""{key_schema}, model_order int, train_rows bigint, test_rows bigint, positives bigint,
-            negatives bigint, tn bigint, fp bigint, fn bigint, tp bigint, auc double,
-            accuracy double, training_time double""",
+        | {"model": run.name, "model_order": index}
+        | {column: values[index] for column, values in numbers.items()}
+        for index, run in enumerate(runs)
     )
+    schema = ", ".join([_RUN_SCHEMA, *(f"{column} int" for column in numbers)])
+    return small_table(runs[0].predictions.sparkSession, records, schema)
 
 
 def cross_validate(
@@ -139,14 +131,13 @@ def cross_validate(
 ) -> DataFrame:
     """``tabulate`` each classifier once per ``fold``, trained on all the other folds."""
     table = condense(examples.select("*", fold_number(folds, key)), "fold")
-    others = [table.where(f"fold != {fold}") for fold in range(folds)]
-    training = run_together(table.sparkSession, [partial(TrainingSet.of, rows) for rows in others])
-    trials = {
-        (name, fold): Trial(estimator, training[fold], table.where(f"fold = {fold}"))
-        for name, estimator in classifiers.items()
-        for fold in range(folds)
-    }
-    return tabulate(run_trials(trials), "model string, fold int")
+    training = _training_sets(table, {fold: f"fold != {fold}" for fold in range(folds)})
+    cases = list(product(classifiers, training))
+    trials = [
+        Trial(name, classifiers[name], training[fold], table.where(f"fold = {fold}"))
+        for name, fold in cases
+    ]
+    return tabulate(run_trials(trials), fold=[fold for _, fold in cases])
 
 
 def learning_curve(
@@ -159,21 +150,22 @@ def learning_curve(
 
     All are tested on the usual test set. A part that lacks a label has no metrics and no time.
     """
-    percentile = F.floor(split_bucket(key) * 100 / buckets_of(TRAIN_SHARE))
-    limits = F.lit([*percentages, 100])
+    placed = examples.withColumn("percentile", split_bucket(key) * 100 / buckets_of(TRAIN_SHARE))
     # The smallest part that holds an example; null for the test set.
-    part = F.array_min(F.filter(limits, lambda limit: F.col("percentile") < limit))
-    table = condense(examples.withColumn("percentile", percentile).withColumn("part", part), "part")
-
-    parts = [table.where(f"part <= {percentage}") for percentage in percentages]
-    sets = run_together(table.sparkSession, [partial(TrainingSet.of, rows) for rows in parts])
-    trials = {
-        (name, percentage): Trial(estimator, training, table.where("part IS NULL"))
-        for name, estimator in classifiers.items()
-        for percentage, training in zip(percentages, sets)
-    }
-    runs = run_trials(trials)
-    for name, trial in trials.items():
-        if not trial.training.has_both_labels:
-            runs[name] = replace(runs[name], auc=None, accuracy=None, training_time=None)
-    return tabulate(runs, "model string, train_pct int")
+    part = F.coalesce(*(F.when(placed.percentile < p, p) for p in sorted({*percentages, 100})))
+    table = condense(placed.withColumn("part", part), "part")
+
+    training = _training_sets(table, {pct: f"part <= {pct}" for pct in percentages})
+    cases, test = list(product(classifiers, training)), table.where("part IS NULL")
+    trials = [Trial(name, classifiers[name], training[pct], test) for name, pct in cases]
+    blank = dict.fromkeys(["auc", "accuracy", "training_time"])
+    runs = [
+        run if trial.training.has_both_labels else replace(run, **blank)
+        for trial, run in zip(trials, run_trials(trials))
+    ]
+    return tabulate(runs, train_pct=[pct for _, pct in cases])
+
+
+def _training_sets(table: DataFrame, conditions: Mapping[int, str]) -> dict[int, TrainingSet]:
+    builds = [partial(TrainingSet.of, table.where(rows)) for rows in conditions.values()]
+    return dict(zip(conditions, run_together(table.sparkSession, builds)))

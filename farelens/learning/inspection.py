@@ -1,6 +1,6 @@
 """Tables that show what a classifier learns: its weights, its convergence and what it relies on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -20,6 +20,7 @@ from farelens.operators.features import WEIGHT
 from farelens.operators.splits import TEST, TRAIN, side
 from farelens.operators.stored_models import with_each_model
 from farelens.runtime import run_together, small_table
+from farelens.sources.tables import SCHEMAS
 
 LINEAR_TERMS = ("intercept", *FEATURE_WEIGHTS)
 _TERMS_SCHEMA = ", ".join(f"{name} double" for name in LINEAR_TERMS)
@@ -42,6 +43,21 @@ def coefficients(estimator: Estimator, training: TrainingSet) -> DataFrame:
     return small_table(training.rows.sparkSession, records, "term string, coefficient double")
 
 
+def as_stored_models(estimators: Mapping[str, Estimator], training: TrainingSet) -> DataFrame:
+    """Fit linear classifiers into the table that daily and live scoring read their models from.
+
+    There are no rows unless both labels occur.
+    """
+
+    def stored(name: str) -> dict:
+        kind = "logistic" if isinstance(estimators[name], LogisticRegression) else "svm"
+        return {"model": name, "kind": kind, **fit_linear_terms(estimators[name], training)}
+
+    spark, names = training.rows.sparkSession, estimators if training.has_both_labels else ()
+    records = run_together(spark, [partial(stored, name) for name in names])
+    return small_table(spark, records, SCHEMAS["linear_models"])
+
+
 def loss_by_iteration(estimator: LogisticRegression, training: TrainingSet) -> DataFrame:
     """The training ``loss`` from ``iteration`` 0, where only the intercept is set, to the last."""
     losses = []

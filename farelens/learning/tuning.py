@@ -5,7 +5,7 @@ Both searches take examples with the ``split`` of ``train_validation_test_split`
 
 import json
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import product
 from statistics import NormalDist
@@ -84,31 +84,16 @@ def grid_search(
     """Try boosted trees of every depth and size. A tie goes to the shallower, then the smaller."""
     table = condense(examples, "split")
     training, validation = TrainingSet.of(side(table, TRAIN)), side(table, VALIDATION)
-    runs = run_trials(
-        {
-            (depth, trees): Trial(
-                classifiers.boosted_trees(maxDepth=depth, maxIter=trees), training, validation
-            )
-            for depth, trees in product(sorted(depths), sorted(tree_counts))
-        }
-    )
-    chosen, test_auc = _choose_and_test(runs, side(table, TEST))
-    records = (
-        {
-            "max_depth": key[0],
-            "n_trees": key[1],
-            "train_rows": run.train_rows,
-            "validation_rows": run.test_rows,
-            "validation_auc": run.auc,
-            "chosen": key == chosen,
-            "test_auc": test_auc if key == chosen else None,
-        }
-        for key, run in runs.items()
-    )
+    name, shapes = classifiers.BOOSTED_TREES, list(product(sorted(depths), sorted(tree_counts)))
+    estimators = [classifiers.boosted_trees(maxDepth=depth, maxIter=n) for depth, n in shapes]
+    runs = run_trials([Trial(name, trees, training, validation) for trees in estimators])
+
+    chosen, records = _choose_and_test(runs, side(table, TEST))
+    for record, (depth, n) in zip(records, shapes):
+        record.update(max_depth=depth, n_trees=n)
     schema = """max_depth int, n_trees int, train_rows bigint, validation_rows bigint,
                 validation_auc double, chosen boolean, test_auc double"""
-    trials = small_table(examples.sparkSession, records, schema)
-    return Tuned(trials, {classifiers.BOOSTED_TREES: runs[chosen].fitted})
+    return Tuned(small_table(examples.sparkSession, records, schema), {name: chosen})
 
 
 def bayesian_search(
@@ -128,31 +113,21 @@ def bayesian_search(
 
     def tune(name: str, space: SearchSpace) -> tuple[list[dict], PipelineModel]:
         def trial_at(point: np.ndarray) -> Trial:
-            return Trial(space.make(**space.at(point)), training, validation)
+            return Trial(name, space.make(**space.at(point)), training, validation)
 
         rng = np.random.default_rng(seed)
         points = list(_latin_hypercube(opening_trials, len(space.settings), rng))
-        runs = run_trials(dict(enumerate(map(trial_at, points))))
+        runs = run_trials([trial_at(point) for point in points])
         for _ in range(adaptive_trials):
-            aucs = [0.5 if run.auc is None else run.auc for run in runs.values()]
+            aucs = [0.5 if run.auc is None else run.auc for run in runs]
             points.append(most_promising_point(np.array(points), np.array(aucs), rng))
-            runs |= run_trials({len(runs): trial_at(points[-1])})
-
-        chosen, test_auc = _choose_and_test(runs, side(table, TEST))
-        records = [
-            {
-                "model": name,
-                "trial_no": number,
-                "adaptive": number >= opening_trials,
-                "settings": json.dumps(space.at(points[number])),
-                "validation_auc": run.auc,
-                "training_time": run.training_time,
-                "chosen": number == chosen,
-                "test_auc": test_auc if number == chosen else None,
-            }
-            for number, run in runs.items()
-        ]
-        return records, runs[chosen].fitted
+            runs += run_trials([trial_at(points[-1])])
+
+        chosen, records = _choose_and_test(runs, side(table, TEST))
+        for number, (record, point) in enumerate(zip(records, points)):
+            settings = json.dumps(space.at(point))
+            record.update(trial_no=number, adaptive=number >= opening_trials, settings=settings)
+        return records, chosen
 
     searches = [partial(tune, name, space) for name, space in spaces.items()]
     histories, models = zip(*run_together(spark, searches))
@@ -195,7 +170,19 @@ def _latin_hypercube(count: int, dimensions: int, rng: np.random.Generator) -> n
     return np.column_stack([(rng.permutation(count) + 0.5) / count for _ in range(dimensions)])
 
 
-def _choose_and_test[K: Hashable](runs: Mapping[K, Run], test: DataFrame) -> tuple[K, float | None]:
-    """The first run with the best validation AUC, and that model's AUC on the test set."""
-    chosen = max(runs, key=lambda key: -math.inf if runs[key].auc is None else runs[key].auc)
-    return chosen, roc_auc(predict(runs[chosen].fitted, test), by=()).first().auc
+def _choose_and_test(runs: Sequence[Run], test: DataFrame) -> tuple[PipelineModel, list[dict]]:
+    """The first model with the best validation AUC, and a record per run. Only it is tested."""
+    best = max(runs, key=lambda run: -math.inf if run.auc is None else run.auc)
+    test_auc = roc_auc(predict(best.fitted, test), by=()).first().auc
+    return best.fitted, [
+        {
+            "model": run.name,
+            "train_rows": run.train_rows,
+            "validation_rows": run.test_rows,
+            "validation_auc": run.auc,
+            "training_time": run.training_time,
+            "chosen": run is best,
+            "test_auc": test_auc if run is best else None,
+        }
+        for run in runs
+    ]

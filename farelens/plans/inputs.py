@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from farelens.operators.features import examples
 from farelens.operators.predictions import flatten_scores
-from farelens.operators.splits import train_test_split
+from farelens.operators.splits import TRIP_KEY, train_test_split
 from farelens.runtime import scratch_path
 from farelens.sources.tables import read_table
 from farelens.sources.trip_files import restore_uploads
@@ -20,6 +20,11 @@ def split_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trip_examples(spark, sf_dir, "trip_id", train_test_split())
 
 
+def examples_on_side(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """The training or test examples with their ``trip_id``. The other trips are never parsed."""
+    return examples(read_table(spark, sf_dir, "trips").where(train_test_split() == name), TRIP_KEY)
+
+
 def logged_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``prediction_log`` in the flat shape that the metrics take."""
     return flatten_scores(read_table(spark, sf_dir, "prediction_log"))

@@ -8,8 +8,8 @@ from farelens.jobs.daily_scoring import DailyScores
 from farelens.operators import stored_models
 from farelens.operators.auc import evaluate
 from farelens.operators.features import merge_repeats
-from farelens.operators.splits import TEST, side
-from farelens.plans.inputs import split_examples, trip_examples
+from farelens.operators.splits import TEST
+from farelens.plans.inputs import examples_on_side, trip_examples
 from farelens.runtime import scratch_path
 from farelens.sources.tables import read_table
 
@@ -58,4 +58,4 @@ def daily_batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _test_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return side(split_examples(spark, sf_dir), TEST)
+    return examples_on_side(spark, sf_dir, TEST)

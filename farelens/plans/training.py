@@ -8,8 +8,8 @@ from farelens.functions.trips import pickup_date, zone_columns
 from farelens.jobs import comparison
 from farelens.learning import classifiers, experiments, grouped, inspection, training, tuning
 from farelens.operators.confusion import CELLS
-from farelens.operators.splits import TEST, TRAIN, side, train_validation_test_split
-from farelens.plans.inputs import split_examples, trip_examples, upload_folder
+from farelens.operators.splits import TEST, TRAIN, train_validation_test_split
+from farelens.plans.inputs import examples_on_side, split_examples, trip_examples, upload_folder
 from farelens.runtime import scratch_path
 from farelens.sources.tables import read_table
 
@@ -30,11 +30,10 @@ def trained_confusion_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The record of one timed run, here of the logistic model."""
-    examples = split_examples(spark, sf_dir)
-    run = experiments.train_and_evaluate(classifiers.logistic_regression(), examples)
+    name, estimator = classifiers.LOGISTIC, classifiers.logistic_regression()
+    run = experiments.train_and_evaluate(name, estimator, split_examples(spark, sf_dir))
     sizes = ["train_rows", "test_rows", F.col("positives").alias("test_positives")]
-    table = experiments.tabulate({classifiers.LOGISTIC: run})
-    return table.select("model", *sizes, "auc", "accuracy", "training_time")
+    return experiments.tabulate([run]).select("model", *sizes, "auc", "accuracy", "training_time")
 
 
 def logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,6 +46,16 @@ def linear_svm(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inspection.coefficients(classifiers.linear_svm(), _training_set(spark, sf_dir))
 
 
+def refitted_linear_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both linear classifiers fitted to all valid trips, as new rows for ``linear_models``."""
+    estimators = {
+        classifiers.LOGISTIC: classifiers.logistic_regression(),
+        classifiers.SVM: classifiers.linear_svm(),
+    }
+    all_trips = training.TrainingSet.of(trip_examples(spark, sf_dir))
+    return inspection.as_stored_models(estimators, all_trips)
+
+
 def logistic_convergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The logistic fit's training loss per iteration."""
     estimator = classifiers.logistic_regression()
@@ -123,9 +132,9 @@ def zone_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _training_set(spark: SparkSession, sf_dir: str) -> training.TrainingSet:
-    return training.TrainingSet.of(side(split_examples(spark, sf_dir), TRAIN))
+    return training.TrainingSet.of(examples_on_side(spark, sf_dir, TRAIN))
 
 
 def _score_test_trips(spark: SparkSession, sf_dir: str, estimator: Estimator) -> DataFrame:
     fitted = training.fit(estimator, _training_set(spark, sf_dir))
-    return training.predict(fitted.model, side(split_examples(spark, sf_dir), TEST))
+    return training.predict(fitted.model, examples_on_side(spark, sf_dir, TEST))

@@ -1,6 +1,5 @@
 """What jobs need from the cluster: shared scratch space, checked broadcasts and concurrency."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -13,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 CONCURRENT_ACTIONS = 8
@@ -27,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="farelens-")
     if context.getCheckpointDir() is None:
@@ -52,7 +51,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger side comes back unmarked, and Spark joins it by shuffling.
     """
     stored = checkpoint(rows)
-    texts = [name for name, kind in stored.dtypes if kind == "string"]
+    texts = [
+        stored[field.name].cast("string")
+        for field in stored.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(stored.columns) + 1)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored

@@ -48,7 +48,7 @@ def test_comparison_from_files_to_report(spark, odd_warehouse, tmp_path):
     test = trips.query("split == 'test'")
     assert found.load.loaded == len(run_sql(preparation_sql.TRIPS_CSV_SCAN, odd_warehouse)[1])
     assert (found.load.kept, found.load.high_fares) == (len(trips), trips.label.sum())
-    for run in found.runs.values():
+    for run in found.runs:
         assert (run.train_rows, run.test_rows) == (len(trips) - len(test), len(test))
         brute_force.assert_good_classifier(test, run.auc, run.accuracy)
 

@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomFore
 from farelens.cli import QUERIES
 from farelens.learning import classifiers, experiments, training
 from farelens.operators.features import assemble, examples
+from farelens.operators.stored_models import predict_linear
 from farelens.plans import training as queries
 from farelens.plans.inputs import split_examples
 from tests import brute_force, made_up
@@ -34,6 +35,16 @@ def test_linear_svm_reaches_the_lowest_hinge_loss(spark, odd_warehouse, train):
     assert brute_force.hinge_loss(train, terms) == pytest.approx(lowest, abs=5e-4)
 
 
+def test_refitted_models_work_where_stored_ones_do(spark, odd_warehouse, valid_trips):
+    models = queries.refitted_linear_models(spark, odd_warehouse)
+    scored = predict_linear(split_examples(spark, odd_warehouse), models).toPandas()
+    logistic, svm = (scored[scored.model == row.model] for row in models.sort("kind").collect())
+    for rows in (logistic, svm):
+        brute_force.assert_good_predictions(rows, "margin")
+    assert logistic.probability.mean() == pytest.approx(valid_trips.label.mean(), abs=1e-5)
+    assert svm.probability.isna().all()
+
+
 def test_loss_falls_from_the_intercept_to_the_optimum(spark, odd_warehouse, train, lowest_log_loss):
     numbers, losses = zip(*sorted(queries.logistic_convergence(spark, odd_warehouse).collect()))
     only_intercept = [np.log(train.label.mean() / (1 - train.label.mean())), 0, 0, 0, 0]
@@ -110,7 +121,7 @@ def test_run_record(spark, odd_warehouse, train, held_out):
     ids=["without probabilities", "without margins"],
 )
 def test_any_classifier_can_be_evaluated(spark, odd_warehouse, held_out, make):
-    run = experiments.train_and_evaluate(make(), split_examples(spark, odd_warehouse))
+    run = experiments.train_and_evaluate("any", make(), split_examples(spark, odd_warehouse))
     scored = run.predictions.toPandas()
     assert sorted(scored.trip_id) == sorted(held_out.trip_id)
     assert run.auc == pytest.approx(brute_force.auc(scored.label, scored.score))
@@ -149,6 +160,7 @@ ROWS_WITHOUT_BOTH_LABELS = {
     "train_and_evaluate": (1, 1),
     "logistic_regression": (0, 0),
     "linear_svm": (0, 0),
+    "refitted_linear_models": (0, 0),
     "logistic_convergence": (0, 0),
     "tree_feature_importance": (4, 4),
     "gradient_boosted_trees": (0, 4),
