@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many small queries, whose generated code overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

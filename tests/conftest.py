@@ -4,10 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from farelens.operators import running
 from farelens.session import session_builder
 from farelens.sources.tables import read_table
-from tests import brute_force, made_up
+from tests import brute_force, harness, made_up
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The tests run much code on few rows, so compiling it thoroughly does not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving exposes any result that depends on the session's clock.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -51,24 +51,9 @@ def empty_warehouse(tmp_path_factory, odd_tables):
 
 
 @pytest.fixture
-def settings(spark):
-    """Changes session settings for the length of a test."""
-    earlier = {}
-
-    def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def many_chunks(settings, monkeypatch):
-    """Makes small groups span partitions and chunks, as large ones do on a cluster."""
-    monkeypatch.setattr(running, "CHUNK_ROWS", 7)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def many_chunks(spark):
+    with harness.small_chunks(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

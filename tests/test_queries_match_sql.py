@@ -1,11 +1,14 @@
 """Every query that has a statement in SQL returns exactly what that statement does."""
 
-import importlib
+import importlib.util
+from contextlib import nullcontext
+from functools import partial
 
 import pytest
 
 from farelens.cli import QUERIES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, run_sql
+from tests.harness import run_all, small_chunks
 
 
 def _statement(name):
@@ -29,16 +32,28 @@ def test_no_statement_lacks_its_query():
     assert statements == set(STATED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_warehouse, name):
-    assert_matches_sql(QUERIES[name](spark, sample_warehouse), _statement(name), sample_warehouse)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def warehouse(request):
+    return request.getfixturevalue(f"{request.param}_warehouse")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_spread_over_many_chunks(spark, odd_warehouse, many_chunks, name):
-    assert_matches_sql(QUERIES[name](spark, odd_warehouse), _statement(name), odd_warehouse)
+@pytest.fixture(scope="module")
+def results(request, spark, warehouse, odd_warehouse):
+    """The columns and rows of the queries under test. The odd rows are spread over many chunks."""
+
+    def run(name):
+        frame = QUERIES[name](spark, warehouse)
+        return frame.dtypes, frame.collect()
+
+    tests = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    names = [test.callspec.params["name"] for test in tests]
+    with small_chunks(spark) if warehouse == odd_warehouse else nullcontext():
+        return run_all({name: partial(run, name) for name in names})
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_warehouse, name):
-    assert_matches_sql(QUERIES[name](spark, empty_warehouse), _statement(name), empty_warehouse)
+def test_query_matches_its_sql(warehouse, results, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(_statement(name), warehouse)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

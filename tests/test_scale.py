@@ -10,6 +10,7 @@ from farelens.cli import QUERIES
 from farelens.operators import running, stored_models
 from farelens.plans import evaluation_sql, live_sql, preparation_sql, scoring_sql
 from tests.compare import assert_matches_sql
+from tests.harness import setting
 
 
 @pytest.fixture
@@ -21,6 +22,13 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def only_hints(spark):
+    """Keeps Spark from broadcasting on its own."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 def test_cleaning_reaches_the_scan_and_only_used_fields_are_read(spark, odd_warehouse, plan_of):
     plan = plan_of(QUERIES["label_distribution"](spark, odd_warehouse))
     pushed = re.search(r"PushedFilters: .*", plan)[0]
@@ -48,8 +56,7 @@ def test_a_hot_group_with_a_hot_value_is_spread_over_tasks(spark, many_chunks, m
     assert (hot.value_before == hot.id).all() and set(hot.value_total) == {7000}
 
 
-def test_a_side_is_broadcast_only_while_it_fits(spark, settings, monkeypatch, plan_of):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_side_is_broadcast_only_while_it_fits(spark, only_hints, monkeypatch, plan_of):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
     for length, fits in ((1, True), (500, False)):
         side = runtime.broadcast_if_small(spark.range(3).withColumn("text", F.lit("x" * length)))
@@ -67,9 +74,8 @@ BEYOND_THE_LIMITS = {
 
 @pytest.mark.parametrize("name", BEYOND_THE_LIMITS)
 def test_results_are_the_same_when_nothing_counts_as_small(
-    spark, odd_warehouse, settings, monkeypatch, name
+    spark, odd_warehouse, only_hints, monkeypatch, name
 ):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(stored_models, "MAX_INLINE_MODELS", 1)
     monkeypatch.setattr(stored_models, "MAX_INLINE_NODES", 1)

@@ -1,5 +1,7 @@
 """Single fits, against optima found by brute force and against held-out trips."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
@@ -12,6 +14,7 @@ from farelens.plans import training as queries
 from farelens.plans.inputs import split_examples
 from tests import brute_force, made_up
 from tests.brute_force import FEATURES, TERMS
+from tests.harness import run_all
 
 
 def terms_of(coefficients):
@@ -176,18 +179,28 @@ ROWS_WITHOUT_BOTH_LABELS = {
 }
 
 
-@pytest.mark.parametrize("name", ROWS_WITHOUT_BOTH_LABELS)
-def test_training_without_both_labels_does_not_fail(spark, tmp_path, name):
-    trains = [number for number in range(99) if brute_force.hash_number(number) % 10_000 < 8000]
-    ids = trains[:16] + sorted(set(range(99)) - set(trains))[:4]
-    for trip_ids, expected in zip(([], ids), ROWS_WITHOUT_BOTH_LABELS[name]):
+@pytest.fixture(scope="module")
+def without_both_labels(spark, tmp_path_factory):
+    def warehouse(trip_ids):
         line = {"file_name": "a.csv", "line": made_up.csv_line(made_up.trip())}
         tables = {
             "trips": [made_up.trip(trip_id=number) for number in trip_ids],
             "trip_lines": [line | {"line_id": number} for number in trip_ids],
             "trip_feed": [made_up.message(1, 1, "2013-04-01")],
         }
-        warehouse = made_up.write_warehouse(tmp_path / str(len(trip_ids)), tables)
-        rows = QUERIES[name](spark, warehouse).collect()
+        return made_up.write_warehouse(tmp_path_factory.mktemp("one-label"), tables)
+
+    trains = [number for number in range(99) if brute_force.hash_number(number) % 10_000 < 8000]
+    warehouses = [warehouse([]), warehouse(trains[:16] + sorted(set(range(99)) - set(trains))[:4])]
+
+    def run(name):
+        return [QUERIES[name](spark, folder).collect() for folder in warehouses]
+
+    return run_all({name: partial(run, name) for name in ROWS_WITHOUT_BOTH_LABELS})
+
+
+@pytest.mark.parametrize("name", ROWS_WITHOUT_BOTH_LABELS)
+def test_training_without_both_labels_does_not_fail(without_both_labels, name):
+    for rows, expected in zip(without_both_labels[name].result(), ROWS_WITHOUT_BOTH_LABELS[name]):
         assert len(rows) == expected
         assert all(np.isfinite(value) for row in rows for value in row if isinstance(value, float))

@@ -12,17 +12,35 @@ from farelens.operators.splits import TEST, side, train_validation_test_split
 from farelens.plans import training as queries
 from farelens.plans.inputs import trip_examples
 from tests import brute_force
+from tests.harness import run_all
 
 MODELS = (LOGISTIC, SVM, BOOSTED_TREES)
 
 
+@pytest.fixture(scope="module")
+def examples(spark, odd_warehouse):
+    return trip_examples(spark, odd_warehouse, train_validation_test_split())
+
+
+@pytest.fixture(scope="module")
+def searches(spark, odd_warehouse, examples):
+    return run_all(
+        {
+            "folds": lambda: queries.cross_validation(spark, odd_warehouse).collect(),
+            "sizes": lambda: queries.learning_curve(spark, odd_warehouse).collect(),
+            "adaptive": lambda: queries.bayesian_tuning(spark, odd_warehouse).collect(),
+            "grid": lambda: tuning.grid_search(examples),
+        }
+    )
+
+
 def logistic_auc(train, test):
     margins = brute_force.margins(test, brute_force.best_logistic_terms(train))
     return pytest.approx(brute_force.auc(test.label, margins), abs=5e-4)
 
 
-def test_cross_validation_tests_each_fold_once(spark, odd_warehouse, valid_trips):
-    rows = queries.cross_validation(spark, odd_warehouse).collect()
+def test_cross_validation_tests_each_fold_once(searches, valid_trips):
+    rows = searches["folds"].result()
     assert [row[:2] for row in rows] == [(model, fold) for model in MODELS for fold in range(5)]
     for row in rows:
         in_fold = valid_trips.bucket % 5 == row.fold
@@ -32,8 +50,8 @@ def test_cross_validation_tests_each_fold_once(spark, odd_warehouse, valid_trips
         assert row.model != LOGISTIC or row.auc == logistic_auc(train, test)
 
 
-def test_learning_curve_trains_on_nested_parts(spark, odd_warehouse, train, held_out):
-    rows = queries.learning_curve(spark, odd_warehouse).collect()
+def test_learning_curve_trains_on_nested_parts(searches, train, held_out):
+    rows = searches["sizes"].result()
     assert [row[:2] for row in rows] == [(model, pct) for model in MODELS for pct in (10, 30, 100)]
     for row in rows:
         part = train[train.bucket < 80 * row.train_pct]
@@ -44,9 +62,8 @@ def test_learning_curve_trains_on_nested_parts(spark, odd_warehouse, train, held
             brute_force.assert_good_classifier(held_out, row.auc, row.accuracy)
 
 
-def test_grid_search_tests_only_the_winner_and_returns_it(spark, odd_warehouse, train, held_out):
-    examples = trip_examples(spark, odd_warehouse, train_validation_test_split())
-    tuned = tuning.grid_search(examples)
+def test_grid_search_tests_only_the_winner_and_returns_it(searches, examples, train, held_out):
+    tuned = searches["grid"].result()
     rows = tuned.trials.collect()
     assert [row[:2] for row in rows] == [(depth, n) for depth in (3, 5, 7) for n in (10, 20)]
     sizes = (train.bucket < 6400).sum(), (train.bucket >= 6400).sum()
@@ -61,8 +78,8 @@ def test_grid_search_tests_only_the_winner_and_returns_it(spark, odd_warehouse,
     assert best.test_auc >= brute_force.auc(held_out.label, held_out.trip_distance) - 0.08
 
 
-def test_bayesian_tuning_keeps_each_classifiers_best_trial(spark, odd_warehouse, held_out):
-    rows = queries.bayesian_tuning(spark, odd_warehouse).collect()
+def test_bayesian_tuning_keeps_each_classifiers_best_trial(searches, held_out):
+    rows = searches["adaptive"].result()
     for model in MODELS:
         trials = [row for row in rows if row.model == model]
         assert [row.adaptive for row in trials] == [False] * 3 + [True] * 3
