@@ -1,6 +1,7 @@
 """Scoring each day's newly arrived messages with the stored linear models."""
 
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,12 @@ class DailyScores:
 
         A day is not looked at again once it is finished, so ``last`` should be a day that is over.
         """
-        is_due = received_between(first, last) & ~arrival_date().isin(self.finished_days())
-        self._score(feed.where(is_due), models, redone=set())
+        due = feed.where(received_between(first, last))
+        finished = self.finished_days()
+        if finished:
+            # Stated as a range, most of the finished days can be skipped by the scan itself.
+            due = due.where(~received_between(*_longest_stretch(finished)))
+        self._score(due.where(~arrival_date().isin(finished)), models, redone=set())
 
     def finished_days(self) -> set[date]:
         """The days whose rows are completely written."""
@@ -125,3 +130,10 @@ class DailyScores:
         if table not in subfolders(self.spark, self.folder):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
+
+
+def _longest_stretch(days: set[date]) -> tuple[date, date]:
+    """The first and last day of the longest run of consecutive days."""
+    runs = groupby(enumerate(sorted(days)), key=lambda entry: entry[1].toordinal() - entry[0])
+    longest = max(([day for _, day in run] for _, run in runs), key=len)
+    return longest[0], longest[-1]

@@ -2,7 +2,7 @@
 
 MLlib passes over its input dozens or hundreds of times. So the trips are scanned once into
 distinct, weighted examples, and the solvers iterate over those: the loss is the same, but the
-cost of a pass no longer follows the number of trips.
+cost of a pass follows the number of distinct examples rather than that of trips.
 """
 
 import logging
@@ -34,6 +34,12 @@ log = logging.getLogger(__name__)
 # Below this, starting a task costs more than the work it would take over.
 ROWS_PER_TASK = 100_000
 
+# When examples are turned back into trips: the most that one row yields, and that one task gets.
+TRIPS_PER_PIECE = 10_000
+TRIPS_PER_TASK = 2_000_000
+
+_OUTPUTS = ("rawPrediction", "probability", "prediction")
+
 # For other models, such as forests and networks, class 1's raw output does not rank rows on its
 # own. Their margin is how far their probability, if they have one, lies above a half.
 _RAW_OUTPUT_IS_MARGIN = (LogisticRegressionModel, GBTClassificationModel, SQLTransformer)
@@ -113,7 +119,7 @@ def _takes_weights_for_repeats(estimator: Estimator) -> bool:
 
 
 def _fit_stages(estimator: Estimator, rows: DataFrame, inputs: Sequence[str]) -> list[Transformer]:
-    columns = {"featuresCol": VECTOR, "labelCol": "label"}
+    columns = {f"{name}Col": name for name in (VECTOR, "label", *_OUTPUTS)}
     if WEIGHT in rows.columns:
         columns["weightCol"] = WEIGHT
     settings = {
@@ -147,13 +153,13 @@ def _fit_on_binned_distance(
 
 def _one_row_per_trip(training: TrainingSet) -> DataFrame:
     """Undo the merging. A heavy example is first cut into pieces, which spread over the tasks."""
-    piece = ROWS_PER_TASK // 10
     cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(training.size / piece)), _tasks_for(training.size // 20))
-    pieces = training.rows.selectExpr("*", f"explode(sequence(0L, weight - 1, {piece}L)) AS start")
-    return pieces.repartition(tasks, *pieces.columns).selectExpr(
-        *FEATURES, "label", f"explode(sequence(1L, least({piece}L, weight - start))) AS copy_no"
-    )
+    fewest, most = (math.ceil(training.size / n) for n in (TRIPS_PER_TASK, TRIPS_PER_PIECE))
+    starts = f"explode(sequence(0L, weight - 1, {TRIPS_PER_PIECE}L)) AS start"
+    copies = f"explode(sequence(1L, least({TRIPS_PER_PIECE}L, weight - start))) AS copy_no"
+    pieces = training.rows.selectExpr("*", starts)
+    spread = pieces.repartition(max(fewest, min(cores, most)), *pieces.columns)
+    return spread.selectExpr(*FEATURES, "label", copies)
 
 
 def _assembler(inputs: Sequence[str]) -> VectorAssembler:

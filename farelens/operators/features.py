@@ -79,8 +79,8 @@ def row_weight(rows: DataFrame) -> Column:
 def merge_repeats(rows: DataFrame) -> DataFrame:
     """Collapse equal rows into one with their summed ``weight``.
 
-    Meters report hundredths of a mile, so billions of trips give a few million distinct
-    examples at most. A weighted loss or metric on those equals the plain one on all trips.
+    A weighted loss or metric on the result equals the plain one on all trips. Where meters
+    report hundredths of a mile, billions of trips give a few million distinct examples at most.
     """
     columns = [name for name in rows.columns if name != WEIGHT]
     return rows.groupBy(*columns).agg(F.sum(row_weight(rows)).alias(WEIGHT))

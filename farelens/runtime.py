@@ -61,6 +61,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def look_up(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose numeric ``key`` occurs in ``wanted``.
+
+    The table is not shuffled while the keys are few enough to broadcast. Where keys grow with
+    time, their range also lets Parquet skip most of its files.
+    """
+    keys = broadcast_if_small(wanted.select(key).distinct())
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+
+
 def run_together[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_ACTIONS
 ) -> list[T]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.runtime import broadcast_if_small, checkpoint
+from farelens.runtime import broadcast_if_small, checkpoint, look_up
 from farelens.sources.batch_table import BatchTable
 
 # The higher revision wins, then the higher message id. Nulls, as in a first load, lose to both.
@@ -40,10 +40,7 @@ class TripVersions:
         added = self.log.read_added(number)
         if self.log.is_empty(before=number):
             return added.withColumn("sign", F.lit(1))
-        lowest, highest = added.agg(F.min("trip_id"), F.max("trip_id")).first()
-        # The range lets Parquet skip the files of other times, where ids grow with time.
-        nearby = self.log.read(before=number).where(F.col("trip_id").between(lowest, highest))
-        known = nearby.join(broadcast_if_small(added.select("trip_id")), "trip_id", "left_semi")
+        known = look_up(self.log.read(before=number), added, "trip_id")
         before = checkpoint(latest_versions(known))
         after = latest_versions(before.unionByName(added))
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))

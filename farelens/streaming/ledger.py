@@ -8,7 +8,7 @@ micro-batch therefore only has to read the dates it touches, however long the st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.runtime import broadcast_if_small, checkpoint, small_table
+from farelens.runtime import checkpoint, look_up, small_table
 from farelens.sources.folders import subfolders
 
 
@@ -36,9 +36,8 @@ class Ledger:
 
         reader = self.spark.read.schema(f"batch_no bigint, {self.schema}")
         rows = reader.option("basePath", self.folder).parquet(*paths)
-        earlier = rows.where(f"batch_no < {number}")
-        keys = broadcast_if_small(arrived.select(key).distinct())
-        return checkpoint(earlier.join(keys, key, "left_semi").drop("batch_no").distinct())
+        earlier = rows.where(f"batch_no < {number}").drop("batch_no")
+        return checkpoint(look_up(earlier, arrived, key).distinct())
 
 
 def first_deliveries(batch: DataFrame, folder: str, number: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from farelens.operators.predictions import flatten_scores
 from farelens.plans import evaluation_sql, live, live_sql
+from farelens.sources import tables
 from farelens.sources.batch_table import BatchTable
 from farelens.sources.tables import read_table, stream_table
 from farelens.sources.trip_files import stream_trips
@@ -32,11 +33,13 @@ class Deliveries:
         self.landing.mkdir()
 
     def land(self, rows):
-        path = self.landing / f"part-{len(list(self.landing.iterdir()))}"
+        """A running stream must never see half a file, so it is written elsewhere first."""
+        draft = self.root / "draft"
         if self.name == "trip_lines":
-            path.write_text("\n".join(row["line"] for row in rows), encoding="utf-8")
+            draft.write_text("\n".join(row["line"] for row in rows), encoding="utf-8")
         else:
-            made_up.write_table(path, self.name, rows)
+            made_up.write_table(draft, self.name, rows)
+        draft.rename(self.landing / f"part-{len(list(self.landing.iterdir()))}")
 
     def stream(self):
         if self.name == "trip_lines":
@@ -105,6 +108,25 @@ def test_a_batch_reads_only_the_days_it_touches(spark, feed, models):
     assert read_predictions(spark, feed.folder).count() == 3 * models.count()
 
 
+def test_a_running_stream_takes_a_backlog_in_bounded_batches(
+    spark, feed, odd_tables, odd_warehouse, monkeypatch
+):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    messages = odd_tables["trip_feed"]
+    feed.land(messages[0::3])
+    feed.land(messages[1::3])
+    query = start_feed_audit(feed.stream(), feed.folder, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.land(messages[2::3])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(list(feed.root.glob("job/hourly_audit/*"))) == 3
+    audit = read_feed_audit(spark, feed.folder)
+    assert_matches_sql(audit, live_sql.STREAM_CLEANING_AUDIT, odd_warehouse)
+
+
 def test_feed_audit(spark, feed, odd_tables, odd_warehouse, crash):
     feed.follow(odd_tables["trip_feed"], start_feed_audit, crash)
     audit = read_feed_audit(spark, feed.folder)

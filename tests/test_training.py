@@ -70,7 +70,7 @@ def test_merged_examples_give_the_same_model_as_repeated_ones(table, odd_tables)
 
 
 def test_estimator_without_weights_sees_every_trip(table, monkeypatch):
-    monkeypatch.setattr(training, "ROWS_PER_TASK", 70)
+    monkeypatch.setattr(training, "TRIPS_PER_PIECE", 7)
     trips = [made_up.trip(trip_id=0)] * 100 + [made_up.trip(trip_id=1, fare_amount=40.0)] * 21
     merged = training.TrainingSet.of(examples(table("trips", trips)))
     fitted = training.fit(NaiveBayes(smoothing=0), merged)
@@ -119,7 +119,7 @@ def test_run_record(spark, odd_warehouse, train, held_out):
     "make",
     [
         lambda: classifiers.linear_svm(maxIter=15),
-        lambda: RandomForestClassifier(numTrees=5, seed=1, featuresCol="x", labelCol="y"),
+        lambda: RandomForestClassifier(numTrees=5, seed=1, featuresCol="x", predictionCol="y"),
     ],
     ids=["without probabilities", "without margins"],
 )
