@@ -41,7 +41,7 @@ def write_report(
             log.warning("Models without an ROC curve: %d. See models_without_curve.", count)
 
     tables = {
-        "roc_curves": roc_chart(roc_points, results),
+        "roc_curves": roc_chart(roc_points, results).sortWithinPartitions("model", "point_no"),
         "results": results,
         "metric_values": metric_values(results.select("model", *metrics)),
         **(further_tables or {}),
