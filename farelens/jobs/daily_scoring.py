@@ -52,7 +52,8 @@ class DailyScores:
         if finished:
             # Stated as a range, most of the finished days can be skipped by the scan itself.
             due = due.where(~received_between(*_longest_stretch(finished)))
-        self._score(due.where(~arrival_date().isin(finished)), models, redone=set())
+        is_finished = arrival_date().cast("string").isin([str(day) for day in finished])
+        self._score(due.where(~is_finished), models, redone=set())
 
     def finished_days(self) -> set[date]:
         """The days whose rows are completely written."""

@@ -37,13 +37,13 @@ class FeatureStore:
         A batch that was merged before is skipped, unless it has grown since.
         """
         # Counted from a Monday, so that batches of seven days are calendar weeks.
-        offset = f"int(pmod(datediff(date(received_at), DATE '1970-01-05'), {days_per_batch}))"
+        offset = f"int(pmod(datediff(date(received_at), DATE '0001-01-01'), {days_per_batch}))"
         sizes = feed.groupBy(F.expr(f"date(received_at) - {offset} AS first_day")).count()
         merged = {batch.tag for batch in self._versions.log.batches()}
 
         started = []
         for first_day, size in sorted(sizes.collect()):
-            last_day = first_day + timedelta(days_per_batch - 1)
+            last_day = first_day + min(timedelta(days_per_batch - 1), date.max - first_day)
             tag = f"{first_day}_{last_day}_{size}"
             if tag not in merged:
                 self.merge(feed.where(received_between(first_day, last_day)), tag)

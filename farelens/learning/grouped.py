@@ -89,7 +89,8 @@ def weekly_retraining(examples: DataFrame, window_weeks: int = 4) -> DataFrame:
     weekly = examples.withColumn("week_start", start_of_week(F.col("pickup_date")))
     table = condense(weekly, "week_start")
     later_weeks = F.array(*(F.date_add(week, 7 * ahead) for ahead in range(1, window_weeks + 1)))
-    history = table.withColumn("week_start", F.explode(later_weeks))
+    weeks = broadcast_if_small(table.select("week_start").distinct())
+    history = table.withColumn("week_start", F.explode(later_weeks)).join(weeks, "week_start")
     models = broadcast_if_small(fit_logistic_by(history, ["week_start"]))
 
     terms = ["intercept", *FEATURE_WEIGHTS]

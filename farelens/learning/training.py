@@ -38,6 +38,9 @@ ROWS_PER_TASK = 100_000
 TRIPS_PER_PIECE = 10_000
 TRIPS_PER_TASK = 2_000_000
 
+# Passenger flags times hours times weekdays times labels.
+_CELLS_PER_BIN = 2 * 24 * 7 * 2
+
 _OUTPUTS = ("rawPrediction", "probability", "prediction")
 
 # For other models, such as forests and networks, class 1's raw output does not rank rows on its
@@ -136,8 +139,8 @@ def _fit_on_binned_distance(
 ) -> list[Transformer]:
     """Trees only split between bins, so examples that share their bins can be merged too.
 
-    With 32 bins that leaves at most 32 x 2 x 24 x 7 x 2 rows, for any number of trips. The edges
-    come from a histogram in hundredths of a mile, which the valid range of distances bounds.
+    With 32 bins that leaves at most 21,504 rows, for any number of trips. The edges come from a
+    histogram in hundredths of a mile, which the valid range of distances bounds.
     """
     bins = trees.getMaxBins()
     shares = [edge_no / bins for edge_no in range(1, bins)]
@@ -146,9 +149,12 @@ def _fit_on_binned_distance(
     # A Bucketizer would mark the bins as categories, and the trees would ignore their order.
     binner = SQLTransformer(statement=f"SELECT *, {passed} AS distance_bin FROM __THIS__")
 
-    binned = checkpoint(merge_repeats(binner.transform(training.rows).drop("trip_distance")))
+    cells = merge_repeats(binner.transform(training.rows).drop("trip_distance"))
+    # Rounding decides between equally good splits, so only a fixed row order gives fixed trees.
+    laid_out = cells.repartition(_tasks_for(bins * _CELLS_PER_BIN), "distance_bin")
+    rows = checkpoint(laid_out.sortWithinPartitions(*cells.columns))
     inputs = ["distance_bin" if name == "trip_distance" else name for name in features]
-    return [binner, *_fit_stages(trees, binned.coalesce(_tasks_for(binned.count())), inputs)]
+    return [binner, *_fit_stages(trees, rows, inputs)]
 
 
 def _one_row_per_trip(training: TrainingSet) -> DataFrame:

@@ -28,8 +28,8 @@ class Ledger:
         paths = []
         if stored := set(subfolders(self.spark, self.folder, "arrival_date=*")):
             near = f"sequence(arrival_date - {days_around}, arrival_date + {days_around})"
-            days = arrived.select("arrival_date").distinct().selectExpr(f"explode({near})")
-            wanted = {f"arrival_date={day}" for (day,) in days.collect()}
+            days = arrived.select("arrival_date").distinct().selectExpr(f"explode({near}) AS day")
+            wanted = {f"arrival_date={day}" for (day,) in days.selectExpr("string(day)").collect()}
             paths = [f"{self.folder}/{name}" for name in stored & wanted]
         if not paths:
             return small_table(self.spark, [], self.schema)

@@ -22,7 +22,14 @@ _ARROW_TYPES = {
     "array<double>": pa.list_(pa.float64()),
 }
 
-READABLE_TIMES = ["  2013-01-06 00:00:00 ", "2013-03-10 02:30:00", "2008-02-29 23:59:59"]
+READABLE_TIMES = [
+    "  2013-01-06 00:00:00 ",
+    "2013-03-10 02:30:00",
+    "2008-02-29 23:59:59",
+    "1582-10-10 12:00:00",
+    "0001-01-01 00:00:00",
+    "9999-12-31 23:59:59",
+]
 UNREADABLE_TIMES = [
     "",
     " ",
@@ -157,7 +164,9 @@ def _feed(rng):
             fields["fare_amount"] = rng.choice([None, None, None, 0.0])
         received_at = start + timedelta(hours=2 * rng.randrange(60), seconds=rng.choice([0, 0, 1]))
         messages.append(message(message_id, trip_id, received_at, rng.randint(-1, 2), **fields))
-    return messages + rng.sample(messages, 60) + messages[:1] * 300
+    for message_id, sentinel in ((900, datetime.min), (901, datetime.max)):
+        messages.append(message(message_id, message_id, sentinel, fare_amount=None))
+    return messages + messages[-2:] + rng.sample(messages, 60) + messages[:1] * 300
 
 
 def _predictions(rng):

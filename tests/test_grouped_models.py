@@ -1,7 +1,7 @@
 """Many logistic models at once, fitted inside tasks and across them."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -53,8 +53,8 @@ def test_each_week_is_tested_on_a_model_of_the_28_days_before(spark, odd_warehou
     assert sorted(row.week_start for row in result) == sorted(mondays)
     assert {row.accuracy is None for row in result} == {True, False}
     for row in result:
-        past = valid_trips[(days >= row.week_start - timedelta(28)) & (days < row.week_start)]
-        week = valid_trips[(days >= row.week_start) & (days < row.week_start + timedelta(7))]
+        offset = days.map(date.toordinal) - row.week_start.toordinal()
+        past, week = valid_trips[offset.between(-28, -1)], valid_trips[offset.between(0, 6)]
         assert (row.train_rows, row.test_rows) == (len(past), len(week))
         terms = assert_optimal_or_null(row, past)
         right = terms and ((brute_force.margins(week, terms) > 0) == week.label).mean()

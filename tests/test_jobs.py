@@ -185,10 +185,11 @@ def test_a_late_older_revision_does_not_revive_a_refunded_trip(spark, table, tmp
 def test_feature_store_resumes_with_missing_batches(spark, odd_warehouse, feed, tmp_path, crash):
     store = FeatureStore(spark, str(tmp_path))
     store.create(read_table(spark, odd_warehouse, "trips"))
-    crash(BatchTable, "append", on_call=3)
+    crash(BatchTable, "append", on_call=4)
     with pytest.raises(RuntimeError, match="killed"):
         store.catch_up(feed.where("trip_id != 1 OR day(received_at) != 8"), days_per_batch=1)
     assert store.read().count() > 0
-    assert [day.day for day in store.catch_up(feed, days_per_batch=1)] == [8, 10, 11, 12]
+    grown, missing = date(2013, 3, 8), [date(2013, 3, day) for day in (10, 11, 12)]
+    assert store.catch_up(feed, days_per_batch=1) == [grown, *missing, date.max]
     assert store.catch_up(feed, days_per_batch=1) == []
     assert_matches_sql(store.read(), preparation_sql.FEATURE_TABLE_UPSERT, odd_warehouse)

@@ -89,8 +89,7 @@ def test_no_malformed_line_stops_the_scan_or_swallows_the_next(spark, tmp_path):
 
 
 def test_only_real_times_in_the_usual_layout_are_read(table):
-    texts = [*made_up.READABLE_TIMES, "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
-    texts += ["1582-10-10 12:00:00", None, *made_up.UNREADABLE_TIMES]
+    texts = made_up.ODD_VALUES["pickup_datetime"]
     trips = table("trips", [made_up.trip(trip_id=0, pickup_datetime=text) for text in texts])
     parsed = with_pickup_time(trips).selectExpr("string(pickup_timestamp)", "pickup_dayofweek")
     times = map(brute_force.pickup, texts)

@@ -96,10 +96,15 @@ def test_every_test_trip_is_scored_well(spark, odd_warehouse, held_out, name, sc
     brute_force.assert_good_predictions(scored, score)
 
 
-def test_trees_split_the_binned_distance_by_thresholds(spark, odd_warehouse):
-    rows = training.TrainingSet.of(split_examples(spark, odd_warehouse))
-    rules = training.fit(classifiers.boosted_trees(maxIter=2), rows).classifier.toDebugString
-    assert "feature 0 <=" in rules and " in {" not in rules
+def test_trees_split_by_thresholds_and_ignore_the_layout_of_the_trips(spark, odd_warehouse):
+    def rules(rows):
+        trees = classifiers.boosted_trees(maxIter=3)
+        return training.fit(trees, training.TrainingSet.of(rows)).classifier.toDebugString
+
+    rows = split_examples(spark, odd_warehouse)
+    first, second = (rules(layout).partition("\n")[2] for layout in (rows, rows.repartition(5)))
+    assert "feature 0 <=" in first and " in {" not in first
+    assert first == second
 
 
 def test_distance_matters_most_to_the_trees(spark, odd_warehouse):
