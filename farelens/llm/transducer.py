@@ -2,30 +2,36 @@
 
 A token sequence is the encoding of its bytes exactly if each two neighbours are the encoding of
 theirs (Berglund et al., "Constructing a BPE Tokenization DFA", 2024). So a nondeterministic
-transducer may end a token wherever the vocabulary has one that can follow the token before. A
-deterministic state is the set of such guesses that are still alive, each with the tokens that it
-holds back. Tokens are emitted once all guesses agree on them, after a lookahead that the
-vocabulary bounds. The merge ranks are consulted only to compile a transition for the first time.
+transducer may end a token wherever the vocabulary has one that can follow the token before. Its
+runs form a tree, since every prefix of the input has exactly one encoding.
+
+A deterministic state is the part of that tree on which the live runs still differ: the pending
+bytes, and for each of them the token that ends there. Tokens are emitted as soon as all live runs
+pass through them, after a lookahead that the vocabulary bounds. The merge ranks are consulted
+only to compile a transition for the first time.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-MAX_TRANSITIONS = 150_000
+MAX_TRANSITIONS = 600_000
+START = 0
 
-Guess = tuple[tuple[int, ...], bytes]
-State = tuple[Guess, ...]
+Tokens = tuple[int, ...]
 
-_START: State = (((), b""),)
 _NO_MERGE = float("inf")
 
 
 class Transducer:
-    """Encodes pieces of text by a table of merge ranks, which must hold all 256 single bytes."""
+    """Encodes pieces of text by a table of merge ranks, which must hold all 256 single bytes.
+
+    States are multiples of 256, so that a state plus a byte names a transition. Only the state
+    that ``feed`` returned last is valid, besides ``START``.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS) -> None:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
+        self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
         self._max_transitions = max_transitions
         self._start_afresh()
 
@@ -33,54 +39,72 @@ class Transducer:
         """The ids of one piece. A piece that is in the vocabulary is a token whatever the merges."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        return [token for emitted in self.run(piece) for token in emitted]
-
-    def run(self, piece: bytes) -> Iterator[tuple[int, ...]]:
-        """The tokens emitted on each byte, and lastly those that the end of the piece releases."""
-        state = 0
-        for byte in piece:
-            state, emitted = self._transitions.get(state << 8 | byte) or self._compile(state, byte)
-            yield emitted
-        yield self._states[state][-1][0]
-
-    def _compile(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        state, ids = self.feed(START, piece)
+        ids += self.finish(state)
+        return ids
+
+    def feed(self, state: int, data: bytes) -> tuple[int, list[int]]:
+        """The state after some more bytes of a piece, and the tokens that they made certain."""
+        ids = []
+        for byte in data:
+            state, emitted = self._transitions.get(state + byte) or self._compile(state, byte)
+            ids += emitted
+        return state, ids
+
+    def finish(self, state: int) -> Tokens:
+        """The tokens that the end of the piece releases."""
+        return self._finals[state >> 8]
+
+    def _compile(self, state: int, byte: int) -> tuple[int, Tokens]:
         """Work out one transition by the subset construction and remember it."""
-        state, symbol = self._states[number], bytes((byte,))
+        pending, ends = self._pending[state >> 8], self._ends[state >> 8]
         if len(self._transitions) >= self._max_transitions:
             self._start_afresh()
-            number = self._number(state)
-
-        guesses, ended = [], None
-        for held, begun in state:
-            longer = begun + symbol
-            if longer in self._unfinished:
-                guesses.append((held, longer))
-            # The bytes so far have one encoding, so exactly one guess can end a token here.
-            if ended is None and longer in self._ranks:
-                if self._is_encoding((*held[-1:], self._ranks[longer])):
-                    ended = (*held, self._ranks[longer])
-        guesses.append((ended, b""))
-
-        agreed = len(ended)
-        for held, _ in guesses:
-            while held[:agreed] != ended[:agreed]:
-                agreed -= 1
-        target = tuple([(held[agreed:], begun) for held, begun in guesses] if agreed else guesses)
-        transition = self._transitions[number << 8 | byte] = self._number(target), ended[:agreed]
+            state = self._state(pending, ends)
+
+        pending += bytes((byte,))
+        for start in range(len(pending)):
+            token = pending[start:]
+            if token in self._ranks and self._can_follow(ends[start - 1] if start else None, token):
+                ends += (self._ranks[token],)
+                break
+
+        # Follow the live runs back, from where their last tokens begin, to where they all meet.
+        live = {start for start in range(len(pending) + 1) if pending[start:] in self._unfinished}
+        while len(live) > 1:
+            latest = max(live)
+            live.remove(latest)
+            live.add(latest - len(self._tokens[ends[latest - 1]]))
+        (agreed,) = live
+
+        target = self._state(pending[agreed:], ends[agreed:])
+        transition = self._transitions[state + byte] = target, self._run_to(agreed, ends)
         return transition
 
-    def _number(self, state: State) -> int:
-        number = self._numbers.setdefault(state, len(self._states))
-        if number == len(self._states):
-            self._states.append(state)
-        return number
-
-    def _is_encoding(self, ids: tuple[int, ...]) -> bool:
-        """Whether merging the bytes of one or two tokens gives just these tokens."""
-        if ids not in self._verdicts:
-            tokens = [self._tokens[token] for token in ids]
-            self._verdicts[ids] = self._merged(b"".join(tokens)) == tokens
-        return self._verdicts[ids]
+    def _state(self, pending: bytes, ends: Tokens) -> int:
+        if pending not in self._states:
+            self._states[pending] = len(self._states) << 8
+            self._pending.append(pending)
+            self._ends.append(ends)
+            self._finals.append(self._run_to(len(ends), ends))
+        return self._states[pending]
+
+    def _run_to(self, stop: int, ends: Tokens) -> Tokens:
+        """The encoding of the first ``stop`` pending bytes."""
+        run = ()
+        while stop:
+            run = (ends[stop - 1], *run)
+            stop -= len(self._tokens[run[0]])
+        return run
+
+    def _can_follow(self, previous: int | None, token: bytes) -> bool:
+        """Whether merging the bytes of both tokens, or of a first one alone, gives just those."""
+        verdicts = self._followers.setdefault(previous, {})
+        rank = self._ranks[token]
+        if rank not in verdicts:
+            tokens = [token] if previous is None else [self._tokens[previous], token]
+            verdicts[rank] = self._merged(b"".join(tokens)) == tokens
+        return verdicts[rank]
 
     def _merged(self, data: bytes) -> list[bytes]:
         rank = self._ranks.get
@@ -98,7 +122,7 @@ class Transducer:
 
     def _start_afresh(self) -> None:
         """Forget all compiled states, which keeps memory bounded on any input."""
-        self._states: list[State] = [_START]
-        self._numbers = {_START: 0}
-        self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._verdicts: dict[tuple[int, ...], bool] = {}
+        self._states = {b"": START}
+        self._pending, self._ends, self._finals = [b""], [()], [()]
+        self._transitions: dict[int, tuple[int, Tokens]] = {}
+        self._followers: dict[int | None, dict[int, bool]] = {}
