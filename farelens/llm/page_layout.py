@@ -46,6 +46,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED = re.compile(r"[a-zA-Z]*\d+[a-zA-Z][a-zA-Z\d]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _INHERITED_SHARE = 0.6
+_SIBLING_SHARE = 0.25
 
 
 @dataclass(slots=True)
@@ -95,18 +96,12 @@ class PageLayout(HTMLParser):
         return " ".join(reversed(steps)) if self._blocks else None
 
     def text_under(self, paths: Iterable[str]) -> str:
-        """The text of all containers on the first path that the page has, else on its best."""
-        for path in (*paths, self.best_path() or "body"):
-            steps = path.split(" ")
-            matched = [1]
-            for container in self._containers[1:]:
-                depth = matched[container.parent]
-                if 0 < depth < len(steps):
-                    depth = depth + 1 if steps[depth] == container.step else 0
-                matched.append(depth)
-            if len(steps) in matched:
-                break
-        return " ".join(text for owner, text in self._blocks if matched[owner] == len(steps))
+        """The text of the containers on the first path that the page has, else on its best."""
+        inside = next(filter(None, map(self._on_path, (*paths, self.best_path() or "body"))))
+        for number, container in enumerate(self._containers):
+            if container.parent in inside:
+                inside.add(number)
+        return " ".join(text for owner, text in self._blocks if owner in inside)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in _FRAME:
@@ -151,6 +146,17 @@ class PageLayout(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do; the base class raises on most of them."""
         return self.parse_bogus_comment(i)
 
+    def _on_path(self, path: str) -> set[int]:
+        """The containers at the end of a path; of bare tags, which look alike, the substantial."""
+        steps, depth = path.split(" "), {0: 1}
+        for number, container in enumerate(self._containers):
+            reached = depth.get(container.parent, len(steps))
+            if reached < len(steps) and steps[reached] == container.step:
+                depth[number] = reached + 1
+        scores = {at: self._containers[at].score for at in depth if depth[at] == len(steps)}
+        least = _SIBLING_SHARE * max(scores.values(), default=0) if steps[-1].isalpha() else 0
+        return {number for number, score in scores.items() if score >= least}
+
     def _end_block(self) -> None:
         if self._text:
             text, element = " ".join("".join(self._text).split()), self._open[-1]
@@ -187,10 +193,10 @@ class PageLayout(HTMLParser):
 
 
 def _step(tag: str, named: dict[str, str]) -> str:
-    """A tag with those of its classes that are the same from page to page."""
+    """A tag with those of its classes, or else its id, that are the same from page to page."""
     stable = {
         name
-        for name in named.get("class", "").lower().split()
+        for name in (named.get("class") or named.get("id", "")).lower().split()
         if not _STATE_NAME.match(name) and not any(map(str.isdigit, name))
     }
     return ".".join([tag, *sorted(stable)])
