@@ -188,7 +188,7 @@ def _place_homeless(shard_of_slot: tuple[int, ...], weights: list[int], shards:
 
 
 def _even_out(placed: list[int], weights: list[int], shards: int, slack: float) -> tuple[int, ...]:
-    """Keep moving the largest slot that narrows the gap between heaviest and lightest shard."""
+    """Keep moving to the lightest shard the heaviest one's largest slot that does not overshoot."""
     members = [[] for _ in range(shards)]
     for slot, shard in enumerate(placed):
         if weights[slot]:
@@ -197,10 +197,10 @@ def _even_out(placed: list[int], weights: list[int], shards: int, slack: float)
     while True:
         heavy, light = loads.index(max(loads)), loads.index(min(loads))
         gap = loads[heavy] - loads[light]
-        fitting = bisect_left(members[heavy], (gap, 0))
-        if gap <= slack or not fitting:
+        if gap <= slack or members[heavy][0][0] >= gap:
             return tuple(placed)
-        weight, slot = members[heavy].pop(fitting - 1)
+        fitting = bisect_left(members[heavy], (gap / 2, 0))
+        weight, slot = members[heavy].pop(max(fitting - 1, 0))
         insort(members[light], (weight, slot))
         placed[slot] = light
         loads[heavy] -= weight
