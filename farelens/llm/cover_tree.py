@@ -78,13 +78,20 @@ class DualTreeSearch:
             if _bound(group, region) < self.scores[group.members, -1].min():
                 continue
             if group.is_leaf and region.is_leaf:
-                self._multiply(group.members, region.members)
+                self._multiply(self._hopeful(group, region), region.members)
             elif region.is_leaf or not group.is_leaf and group.radius > region.radius:
                 pending += [(child, region) for child in group.children]
             else:
                 pairs = [(group, child) for child in region.children]
                 pending += sorted(pairs, key=lambda pair: _bound(*pair))
 
+    def _hopeful(self, group: Node, region: Node) -> np.ndarray:
+        """The queries of a leaf that the same bound, taken one by one, does not rule out."""
+        points = group.points[group.members]
+        slack = region.radius + _ROUNDING * _reach(region)
+        bounds = points @ region.centre + np.linalg.norm(points, axis=1) * slack
+        return group.members[bounds >= self.scores[group.members, -1]]
+
     def _multiply(self, rows: np.ndarray, columns: np.ndarray) -> None:
         for start in range(0, len(rows), LEAF_POINTS):
             some, ids = rows[start : start + LEAF_POINTS], self._data_ids[columns]
