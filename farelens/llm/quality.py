@@ -9,6 +9,7 @@ and garbled text lie together whatever their language or subject.
 """
 
 import string
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from farelens.llm.batches import list_array, text_function, utf8
+from farelens.llm.batches import text_function, utf8
 from farelens.llm.columns import column, text_of
 from farelens.runtime import checkpoint
 
@@ -29,6 +30,7 @@ THRESHOLD = 0.7
 _WORD_TERMS, _SHAPE_TERMS, _ECHO_TERMS, _LENGTH_TERMS = 1_024, 256, 32, 16
 _TERM_EDGES = np.cumsum([0, _WORD_TERMS, _SHAPE_TERMS, _ECHO_TERMS, _LENGTH_TERMS])
 _GROUP_WEIGHTS = 0.5, 1.0, 1.0, 0.3
+_BLOCK_EXAMPLES = 1_024
 _BLOCK_TEXTS = 64
 _TIE = 1e-9
 
@@ -110,22 +112,25 @@ def train_quality_model(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_examples)
     )
-    count_terms = text_function(_term_lists, "array<int>")
-    examples = (
+    count_terms = text_function(_packed_counts, "binary")
+    examples = sorted(
         texts.join(F.broadcast(chosen), "id")
         .groupBy("id", "label")
         .agg(F.min("text").alias("text"))
         .select("id", "label", count_terms(F.col("text")).alias("counts"))
-        .toArrow()
-        .sort_by("id")
+        .collect()
     )
-    counts = examples["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _TERM_EDGES[-1])
+    counts = np.zeros((len(examples), _TERM_EDGES[-1]), np.int32)
+    for row, example in zip(counts, examples):
+        row[:] = np.frombuffer(zlib.decompress(example["counts"]), "<i4")
     idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _weighted(counts, idf)
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
+    blocks = np.array_split(counts, 1 + len(counts) // _BLOCK_EXAMPLES)
+    gram = sum(weighted.T @ weighted for weighted in (_weighted(part, idf) for part in blocks))
+    strengths, directions = np.linalg.eigh(gram)
     basis = np.ascontiguousarray(directions[:, strengths > _TIE][:, -dimensions:])
-    vectors = _unit(weighted @ basis)
-    return QualityModel(idf, basis, vectors, examples["label"].to_numpy(), neighbours)
+    vectors = np.vstack([_unit(_weighted(part, idf) @ basis) for part in blocks])
+    known = np.array([example["label"] for example in examples])
+    return QualityModel(idf, basis, vectors, known, neighbours)
 
 
 def score_quality(
@@ -177,9 +182,8 @@ def _echoes(keys: np.ndarray) -> np.ndarray:
     return 2 * np.frexp(gaps)[1] + in_phrase
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    counts = term_counts(texts).astype(np.int32)
-    return list_array(pa.array(counts.ravel()), [counts.shape[1]] * len(counts))
+def _packed_counts(texts: pa.Array) -> pa.Array:
+    return pa.array([zlib.compress(row, 1) for row in term_counts(texts).astype("<i4")])
 
 
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
