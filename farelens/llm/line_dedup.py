@@ -124,7 +124,7 @@ def _words_by_line(texts: pa.Array) -> Iterator[list[list[bytes]]]:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Per normalised line its first ``place``, ``bytes``, ``fingerprint`` and a number, ``node``."""
+    """Each normalised line as a numbered ``node``: first ``place``, ``bytes``, ``fingerprint``."""
     line = "struct<line_no: int, bytes: int, digest: binary, fingerprint: long>"
     describe = text_function(describe_lines, f"array<{line}>")
     occurrences = texts.select("document", F.inline(describe(F.col("text"))))

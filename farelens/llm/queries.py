@@ -41,7 +41,7 @@ def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Per document, the findings of each fixed rule, their digest, and all spans with the model's."""
+    """Per document, the fixed rules' findings, their digest, and all spans with the model's."""
     documents = _texts(spark, warehouse)
     model = secret_scan.train_markov_ratio(secret_scan.labelled_samples(documents))
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -117,7 +117,7 @@ def quality_scores(spark: SparkSession, warehouse: str) -> DataFrame:
 def page_texts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The main text of each web page, and its length."""
     extracted = html_extraction.extract_main_text(read_table(spark, warehouse, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def repeated_spans(spark: SparkSession, warehouse: str) -> DataFrame:

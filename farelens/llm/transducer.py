@@ -36,7 +36,7 @@ class Transducer:
         self._start_afresh()
 
     def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece. A piece that is in the vocabulary is a token whatever the merges."""
+        """The ids of one piece. A piece in the vocabulary is one token, whatever the merges."""
         if piece in self._ranks:
             return [self._ranks[piece]]
         state, ids = self.feed(START, piece)

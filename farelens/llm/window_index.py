@@ -90,7 +90,8 @@ def _windows(
     texts: pa.RecordBatch, window: int, block_words: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Two hashes of each window, and its place: a row of ids over a row of block numbers."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, t.split()), np.uint64) for t in utf8(texts["text"])]
+    split = (text.split() for text in utf8(texts["text"]))
+    hashed = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64) for words in split]
     lengths = np.array([len(words) for words in hashed])
     counts = np.maximum(lengths - window + 1, 0)
     offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -125,7 +126,7 @@ def _first_occurrences(digests: np.ndarray, places: np.ndarray) -> tuple[np.ndar
 
 
 def _squeeze(places: np.ndarray) -> bytes:
-    """Neighbouring places are close, so their differences, taken byte plane by plane, are mostly 0."""
+    """Id steps and block numbers are small, so most of their byte planes compress to nothing."""
     steps = np.stack([np.diff(places[0], prepend=0), places[1]]).astype("<i8")
     planes = steps.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)
     return zstandard.compress(planes.tobytes(), 1)
