@@ -19,7 +19,6 @@ from farelens.operators.predictions import flatten_scores
 from farelens.operators.splits import TRAIN_SHARE
 from farelens.plans import evaluation, live, profiling, run_history, scoring, training
 from farelens.plans import preparation as preparation_queries
-from farelens.runtime import CONCURRENT_ACTIONS
 from farelens.session import session_builder
 from farelens.sources.results import write_results
 from farelens.sources.tables import read_table, stream_table
@@ -51,10 +50,7 @@ _PATHS = {
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Train the three classifiers on trip files and write the comparison report."""
     experiment = comparison.Experiment(
-        rules=_rules(args),
-        train_share=args.train_share,
-        seed=args.seed,
-        fits_at_once=1 if args.one_at_a_time else CONCURRENT_ACTIONS,
+        rules=_rules(args), train_share=args.train_share, seed=args.seed
     )
     found = comparison.compare_on_files(spark, args.input, args.results, experiment)
     found.table.select("model", "auc", "accuracy", "training_time").show(truncate=False)
@@ -168,7 +164,6 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(compare, "input", "results")
     _add_rule_options(options)
     _add_split_options(options)
-    options.add_argument("--one-at-a-time", action="store_true", help="do not overlap the fits")
 
     _add_rule_options(command(features, "input", "output"))
     _add_split_options(command(split, "input", "output"))

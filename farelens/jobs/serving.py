@@ -33,9 +33,8 @@ def train_and_save(
     training = TrainingSet.of(examples(trips))
 
     def train(name: str) -> None:
-        model, seconds = fit(classifiers[name], training)
-        save_model(spark, models_folder, name, model, FEATURES)
-        log.info("Saved %s, fitted to %d trips in %.1f s.", name, training.size, seconds)
+        save_model(spark, models_folder, name, fit(classifiers[name], training).model, FEATURES)
+        log.info("Saved %s, fitted to %d trips.", name, training.size)
 
     run_together(spark, [partial(train, name) for name in missing])
     return missing

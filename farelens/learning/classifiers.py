@@ -24,12 +24,8 @@ def logistic_regression(**settings) -> LogisticRegression:
 
 
 def linear_svm(**settings) -> LinearSVC:
-    """An unpenalised linear support vector machine with an intercept.
-
-    It stops once the mean hinge loss has settled to 1e-4. The loss has kinks, and each further
-    digit costs about as many passes over the data as all the digits before it.
-    """
-    return LinearSVC(maxIter=100, regParam=0.0, tol=1e-4).setParams(**settings)
+    """An unpenalised linear support vector machine with an intercept."""
+    return LinearSVC(maxIter=100, regParam=0.0, tol=1e-6).setParams(**settings)
 
 
 def boosted_trees(**settings) -> GBTClassifier:
@@ -44,7 +40,7 @@ def neural_network(hidden_units: int = 6, **settings) -> Pipeline:
     network = MultilayerPerceptronClassifier(
         featuresCol="scaled",
         layers=[len(FEATURES), hidden_units, 2],
-        maxIter=40,
+        maxIter=100,
         blockSize=1024,
         seed=SEED,
     )

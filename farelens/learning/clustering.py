@@ -80,6 +80,7 @@ def _best_start(cells: list[Row], clusters: int, seed: int) -> list[Point]:
         while len(centres) < clusters and chances.any():
             centres = np.append(centres, rng.choice(points, p=chances / chances.sum()))
             chances = weights * abs(points[:, None] - centres).min(axis=1) ** 2
+        # This is only a start, so it need not settle: the refinement on all trips has to.
         for _ in range(MAX_PASSES):
             distances = abs(points[:, None] - centres)
             members = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
@@ -108,6 +109,8 @@ def _refine(positions: DataFrame, centres: list[Point], clusters: int) -> list[d
             centres.append(_furthest(positions, measured, areas))
         elif settled and len(areas) == len(measured):
             break
+    else:
+        raise RuntimeError(f"The cluster centres have not settled in {MAX_PASSES} passes.")
     return [
         area.asDict() | dict(zip(("longitude", "latitude"), measured[area.cluster_no]))
         for area in areas

@@ -47,7 +47,7 @@ class Run:
     name: str
     fitted: PipelineModel
     predictions: DataFrame
-    training_time: float
+    training_time: float | None
     train_rows: int
     test_rows: int = 0
     positives: int = 0
@@ -66,16 +66,16 @@ def condense(examples: DataFrame, *keep: str) -> DataFrame:
     return checkpoint(merge_repeats(examples.select(*keep, *FEATURES, "label", weight)))
 
 
-def fit_trials(trials: Sequence[Trial], at_once: int = CONCURRENT_ACTIONS) -> list[Run]:
-    """Fit the trials side by side. Their runs have no metrics until they are ``measured``.
+def fit_trials(trials: Sequence[Trial], at_once: int = 1) -> list[Run]:
+    """Fit the trials one by one. Their runs have no metrics until they are ``measured``.
 
-    A fit to condensed examples leaves most of a cluster idle, so fits hardly slow each other.
-    Pass ``at_once=1`` where training times must be free of any such effect.
+    Several ``at_once`` finish sooner, but they slow each other and so get no training time.
     """
 
     def run(trial: Trial) -> Run:
         model, seconds = fit(trial.estimator, trial.training)
-        return Run(trial.name, model, predict(model, trial.held_out), seconds, trial.training.size)
+        own_time = seconds if at_once == 1 else None
+        return Run(trial.name, model, predict(model, trial.held_out), own_time, trial.training.size)
 
     spark = trials[0].held_out.sparkSession
     return run_together(spark, [partial(run, trial) for trial in trials], at_once)
@@ -91,9 +91,9 @@ def measured(runs: Sequence[Run]) -> list[Run]:
     return [replace(run, **metrics.get(index, {})) for index, run in enumerate(runs)]
 
 
-def run_trials(trials: Sequence[Trial]) -> list[Run]:
+def run_trials(trials: Sequence[Trial], at_once: int = 1) -> list[Run]:
     """Fit the trials and measure them."""
-    return measured(fit_trials(trials))
+    return measured(fit_trials(trials, at_once))
 
 
 def trials_on_split(classifiers: Mapping[str, Estimator], condensed: DataFrame) -> list[Trial]:
@@ -129,7 +129,7 @@ def cross_validate(
     folds: int = 5,
     key: Sequence[str] = TRIP_KEY,
 ) -> DataFrame:
-    """``tabulate`` each classifier once per ``fold``, trained on all the other folds."""
+    """``tabulate`` each classifier once per ``fold``, trained on the other folds and untimed."""
     table = condense(examples.select("*", fold_number(folds, key)), "fold")
     training = _training_sets(table, {fold: f"fold != {fold}" for fold in range(folds)})
     cases = list(product(classifiers, training))
@@ -137,7 +137,7 @@ def cross_validate(
         Trial(name, classifiers[name], training[fold], table.where(f"fold = {fold}"))
         for name, fold in cases
     ]
-    return tabulate(run_trials(trials), fold=[fold for _, fold in cases])
+    return tabulate(run_trials(trials, CONCURRENT_ACTIONS), fold=[fold for _, fold in cases])
 
 
 def learning_curve(

@@ -54,6 +54,8 @@ def minimise(
         terms[pays] -= step[pays]
         loss[pays], gradient[pays] = new_loss[pays], new_gradient[pays]
         step = np.where(pays[:, None], _newton_step(new_gradient, hessian), step / 2)
+    else:
+        raise RuntimeError(f"A logistic fit has not converged in {MAX_PASSES} passes.")
 
     weights = terms[:, 1:] / scaling.spread
     return np.column_stack([terms[:, 0] - (weights * scaling.centre).sum(axis=1), weights]), loss

@@ -151,10 +151,15 @@ def _fit_on_binned_distance(
 
     cells = merge_repeats(binner.transform(training.rows).drop("trip_distance"))
     # Rounding decides between equally good splits, so only a fixed row order gives fixed trees.
-    laid_out = cells.repartition(_tasks_for(bins * _CELLS_PER_BIN), "distance_bin")
+    most_cells = bins * _CELLS_PER_BIN
+    laid_out = cells.repartition(_tasks_for(most_cells), "distance_bin")
     rows = checkpoint(laid_out.sortWithinPartitions(*cells.columns))
     inputs = ["distance_bin" if name == "trip_distance" else name for name in features]
-    return [binner, *_fit_stages(trees, rows, inputs)]
+    # Beyond max(10,000, maxBins ** 2) rows MLlib takes its split candidates from a sample, which
+    # misjudges weighted cells and can leave a feature without any. The cells are binned already,
+    # so a higher maxBins adds no split; it only makes MLlib look at all of them.
+    unsampled = trees.copy({trees.maxBins: max(bins, math.isqrt(most_cells) + 1)})
+    return [binner, *_fit_stages(unsampled, rows, inputs)]
 
 
 def _one_row_per_trip(training: TrainingSet) -> DataFrame:

@@ -6,7 +6,6 @@ Both searches take examples with the ``split`` of ``train_validation_test_split`
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from itertools import product
 from statistics import NormalDist
 from typing import NamedTuple
@@ -21,7 +20,7 @@ from farelens.learning.experiments import Run, Trial, condense, run_trials
 from farelens.learning.training import TrainingSet, predict
 from farelens.operators.auc import roc_auc
 from farelens.operators.splits import TEST, TRAIN, VALIDATION, side
-from farelens.runtime import run_together, small_table
+from farelens.runtime import CONCURRENT_ACTIONS, small_table
 
 
 class Setting(NamedTuple):
@@ -86,7 +85,8 @@ def grid_search(
     training, validation = TrainingSet.of(side(table, TRAIN)), side(table, VALIDATION)
     name, shapes = classifiers.BOOSTED_TREES, list(product(sorted(depths), sorted(tree_counts)))
     estimators = [classifiers.boosted_trees(maxDepth=depth, maxIter=n) for depth, n in shapes]
-    runs = run_trials([Trial(name, trees, training, validation) for trees in estimators])
+    trials = [Trial(name, trees, training, validation) for trees in estimators]
+    runs = run_trials(trials, CONCURRENT_ACTIONS)
 
     chosen, records = _choose_and_test(runs, side(table, TEST))
     for record, (depth, n) in zip(records, shapes):
@@ -106,7 +106,8 @@ def bayesian_search(
     """Tune each classifier by Bayesian optimisation of its validation AUC.
 
     The opening trials are spread over the search space. Each later one goes where a Gaussian
-    process fitted to all earlier results expects the most improvement.
+    process fitted to all earlier results expects the most improvement. Trials are timed, so they
+    run one at a time.
     """
     spark, table = examples.sparkSession, condense(examples, "split")
     training, validation = TrainingSet.of(side(table, TRAIN)), side(table, VALIDATION)
@@ -129,8 +130,7 @@ def bayesian_search(
             record.update(trial_no=number, adaptive=number >= opening_trials, settings=settings)
         return records, chosen
 
-    searches = [partial(tune, name, space) for name, space in spaces.items()]
-    histories, models = zip(*run_together(spark, searches))
+    histories, models = zip(*(tune(name, space) for name, space in spaces.items()))
     schema = """model string, trial_no int, adaptive boolean, settings string,
                 validation_auc double, training_time double, chosen boolean, test_auc double"""
     trials = small_table(spark, (record for history in histories for record in history), schema)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from farelens.learning import clustering
 from farelens.learning.clustering import pickup_clusters
 from farelens.plans import profiling
 from tests import brute_force, made_up
@@ -43,3 +44,9 @@ def test_fewer_positions_give_fewer_centres(table, distinct):
     positions = [(-74.1 + index / 10, 40.7) for index in range(distinct)]
     rows = cluster(table, positions * 7)
     assert [row[1:4] for row in rows] == [pytest.approx((*position, 7)) for position in positions]
+
+
+def test_centres_that_have_not_settled_are_an_error(spark, odd_warehouse, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        profiling.pickup_clusters(spark, odd_warehouse)

@@ -1,13 +1,16 @@
 """Single fits, against optima found by brute force and against held-out trips."""
 
+import itertools
+import time
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 
 from farelens.cli import QUERIES
-from farelens.learning import classifiers, experiments, training
+from farelens.learning import classifiers, experiments, newton, training
 from farelens.operators.features import assemble, examples
 from farelens.operators.stored_models import predict_linear
 from farelens.plans import training as queries
@@ -107,6 +110,54 @@ def test_trees_split_by_thresholds_and_ignore_the_layout_of_the_trips(spark, odd
     assert first == second
 
 
+def test_trees_find_a_rare_flag_among_more_cells_than_mllib_would_look_at(spark):
+    grid = itertools.product(np.arange(1.0, 33.0), (0, 1), range(24), range(1, 8), (0, 1))
+    cells = pd.DataFrame(grid, columns=[*FEATURES, "label"])
+    # One trip in a hundred has no duration, and nearly all of those have a high fare.
+    usual = cells.label == ((cells.passenger_count == 0) | (cells.trip_distance > 30))
+    cells["weight"] = np.where(usual, 50, 1) * np.where(cells.passenger_count == 0, 1, 99)
+    rows = training.TrainingSet.of(spark.createDataFrame(cells))
+
+    def importance(seed):
+        trees = classifiers.boosted_trees(maxIter=1, maxDepth=2, seed=seed)
+        return training.fit(trees, rows).classifier.featureImportances[1]
+
+    fits = run_all({seed: partial(importance, seed) for seed in (42, 1, 2, 3, 4, 5)})
+    assert len(cells) > 10_000 and min(fit.result() for fit in fits.values()) > 0.05
+
+
+def test_no_classifier_stops_earlier_than_mllib_does(spark):
+    assert classifiers.linear_svm().getTol() == classifiers.logistic_regression().getTol() == 1e-6
+    assert classifiers.neural_network().getStages()[-1].getMaxIter() == 100
+
+
+def test_a_fit_that_has_not_converged_is_an_error(monkeypatch):
+    problem = np.array([[0.0], [1.0], [2.0]]), np.array([1, 5, 9]), np.array([9, 4, 1])
+    newton.fit_in_memory(*problem)
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        newton.fit_in_memory(*problem)
+
+
+@pytest.mark.parametrize(
+    "name", ["model_comparison", "trained_confusion_matrices", "learning_curve", "bayesian_tuning"]
+)
+def test_timed_fits_never_overlap(spark, odd_warehouse, monkeypatch, name):
+    intervals = []
+
+    def slow_stand_in(estimator, examples):
+        started = time.perf_counter()
+        time.sleep(0.1)
+        constant = training.fit(estimator, training.TrainingSet(examples.rows, 0, 1))
+        intervals.append((started, time.perf_counter()))
+        return constant
+
+    monkeypatch.setattr(experiments, "fit", slow_stand_in)
+    QUERIES[name](spark, odd_warehouse)
+    assert len(intervals) >= 3
+    assert all(first[1] <= second[0] for first, second in itertools.pairwise(sorted(intervals)))
+
+
 def test_distance_matters_most_to_the_trees(spark, odd_warehouse):
     shares = dict(queries.tree_feature_importance(spark, odd_warehouse).collect())
     assert list(shares) == FEATURES and min(shares.values()) >= 0
