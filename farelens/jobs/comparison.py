@@ -22,11 +22,11 @@ from farelens.learning.experiments import (
     trials_on_split,
 )
 from farelens.operators.confusion import CELLS
-from farelens.operators.curves import numbered_roc_points
+from farelens.operators.curves import models_with_curve, numbered_roc_points
 from farelens.operators.features import examples_or_nulls
 from farelens.operators.runs import best_models
 from farelens.operators.splits import FILE_KEY, TRAIN_SHARE, TRIP_KEY, train_test_split
-from farelens.runtime import CONCURRENT_ACTIONS, run_together, union_all
+from farelens.runtime import run_together, union_all
 from farelens.sources.trip_files import read_trips
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,6 @@ class Experiment:
     rules: TripRules = DEFAULT_RULES
     train_share: float = TRAIN_SHARE
     seed: int = SEED
-    fits_at_once: int = CONCURRENT_ACTIONS
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ def compare_on_trips(
         spark, [lambda: LoadReport.of(rows), lambda: trials_on_split(experiment.classifiers, valid)]
     )
 
-    fitted = fit_trials(trials, experiment.fits_at_once)
+    fitted = fit_trials(trials)
     for run in fitted:
         log.info("Fitted %s to %d trips in %.2f s.", run.name, run.train_rows, run.training_time)
     scored = union_all(run.predictions.withColumn("model", F.lit(run.name)) for run in fitted)
@@ -96,7 +95,7 @@ def compare_on_trips(
         "trip_counts": load.as_table(spark),
     }
     results = table.select("model", "auc", "accuracy", "training_time")
-    write_report(results, roc_points, results_folder, further_tables)
+    write_report(results, roc_points, models_with_curve(scored), results_folder, further_tables)
 
     winners = {row.metric: row.model for row in best.collect()}
     log.info("Best models: %s", winners)

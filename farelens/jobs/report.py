@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.operators.auc import evaluate
-from farelens.operators.curves import numbered_roc_points, roc_chart
-from farelens.operators.predictions import is_usable
+from farelens.operators.curves import models_with_curve, numbered_roc_points, roc_chart
+from farelens.operators.predictions import condense_scores, is_usable
 from farelens.operators.runs import METRICS, metric_values
 from farelens.runtime import checkpoint, run_together
 from farelens.sources.results import write_results
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 def write_report(
     results: DataFrame,
     roc_points: DataFrame,
+    drawn: DataFrame,
     results_folder: str,
     further_tables: Mapping[str, DataFrame] | None = None,
 ) -> None:
@@ -28,14 +29,13 @@ def write_report(
     - ``results``, the given row per model;
     - ``metric_values``, one row per model and metric, for the comparison chart;
     - ``roc_curves``, each model's ROC points with its AUC, and the chance line;
-    - ``models_without_curve``, the models that lack a label or finite scores.
+    - ``models_without_curve``, the models not in ``drawn``: they lack a label or finite scores.
     """
     spark = results.sparkSession
     metrics = [metric.column for metric in METRICS if metric.column in results.columns]
 
     def name_undrawn_models() -> None:
-        origins = roc_points.where("point_no = 0")
-        undrawn = checkpoint(results.select("model").join(origins, "model", "left_anti"))
+        undrawn = checkpoint(results.select("model").join(drawn, "model", "left_anti"))
         write_results(undrawn, results_folder, "models_without_curve")
         if count := undrawn.count():
             log.warning("Models without an ROC curve: %d. See models_without_curve.", count)
@@ -56,9 +56,11 @@ def report_on_predictions(scored: DataFrame, results_folder: str) -> DataFrame:
     ``best_auc`` and ``best_accuracy`` mark the winners among the models that have an AUC. A tie
     goes to the first name.
     """
+    rows = condense_scores(scored)
+    usable = rows.where(is_usable())
     steps = [
-        lambda: checkpoint(evaluate(scored).select("model", "n", "skipped", "auc", "accuracy")),
-        lambda: numbered_roc_points(scored.where(is_usable())),
+        lambda: checkpoint(evaluate(rows).select("model", "n", "skipped", "auc", "accuracy")),
+        lambda: numbered_roc_points(usable),
     ]
     metrics, roc_points = run_together(scored.sparkSession, steps)
     winners = metrics.where("auc IS NOT NULL").selectExpr(
@@ -68,5 +70,5 @@ def report_on_predictions(scored: DataFrame, results_folder: str) -> DataFrame:
     results = metrics.withColumns(
         {title: F.col("model").eqNullSafe(name) for title, name in winners.first().asDict().items()}
     )
-    write_report(results, roc_points, results_folder)
+    write_report(results, roc_points, models_with_curve(usable), results_folder)
     return results

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from farelens.functions.numeric import total_where
 from farelens.operators.auc import score_counts
 from farelens.operators.confusion import BY_MODEL, accuracy_of_cells
-from farelens.operators.features import row_weight
+from farelens.operators.features import label_counts, row_weight
+from farelens.operators.predictions import is_ranked
 from farelens.operators.running import CHUNK, POSITION, in_order, preceding, with_running
 from farelens.operators.splits import TEST, TRAIN
 from farelens.runtime import broadcast_if_small, checkpoint
@@ -70,6 +71,12 @@ def numbered_roc_points(scored: DataFrame) -> DataFrame:
     return numbered.select("model", _with_origin(origin, "point_no = 1"))
 
 
+def models_with_curve(scored: DataFrame) -> DataFrame:
+    """The models that ``numbered_roc_points`` draws, from their label totals alone."""
+    totals = scored.where(is_ranked("score")).groupBy("model").agg(*label_counts(scored))
+    return totals.where("positives > 0 AND negatives > 0").select("model")
+
+
 def roc_chart(points: DataFrame, aucs: DataFrame) -> DataFrame:
     """The lines of an ROC chart: ``numbered_roc_points`` with each model's ``auc``, and chance."""
     labelled = points.join(broadcast_if_small(aucs.select("model", "auc")), "model")

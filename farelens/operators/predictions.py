@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType
 
 from farelens.functions.numeric import is_binary, is_finite
 from farelens.functions.scores import positive_element
-from farelens.runtime import broadcast_if_small
+from farelens.operators.features import WEIGHT, merge_repeats, row_weight
+from farelens.runtime import broadcast_if_small, checkpoint
 
 
 def flatten_scores(predictions: DataFrame, raw: str = "raw_prediction") -> DataFrame:
@@ -29,6 +30,12 @@ def flatten_scores(predictions: DataFrame, raw: str = "raw_prediction") -> DataF
     ).drop(raw)
 
 
+def condense_scores(scored: DataFrame) -> DataFrame:
+    """Scan a log once into stored, distinct, weighted rows, from which several metrics start."""
+    outcome = ("model", "label", "prediction", "margin", "score")
+    return checkpoint(merge_repeats(scored.select(*outcome, row_weight(scored).alias(WEIGHT))))
+
+
 def is_ranked(score: str = "margin") -> Column:
     """Whether a row can take part in ranking metrics such as AUC."""
     return is_binary("label") & is_finite(score)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelens.functions.hashing import SEED, key_bucket, key_digest, leading_digits
 from farelens.functions.numeric import total_where
 from farelens.operators.features import row_weight
-from farelens.runtime import broadcast_if_small, checkpoint
+from farelens.runtime import broadcast_if_small
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_SHARE = 0.8
@@ -68,7 +68,7 @@ def stratified_split(
     quota runs out, and only the rows of that range are ranked.
     """
     digest = key_digest(key, seed)
-    hashed = checkpoint(rows.withColumn("_range", leading_digits(digest, 4)))
+    hashed = rows.withColumn("_range", leading_digits(digest, 4))
 
     of_label = Window.partitionBy("label")
     histogram = (

@@ -69,7 +69,8 @@ def roc_curve_thinned(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def roc_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data of the ROC chart: each model's curve with its AUC, and the chance line."""
-    scored = logged_scores(spark, sf_dir).where(is_finite("margin") & is_finite("score"))
+    finite = logged_scores(spark, sf_dir).where(is_finite("margin") & is_finite("score"))
+    scored = predictions.condense_scores(finite)
     steps = [lambda: curves.numbered_roc_points(scored), lambda: checkpoint(auc.roc_auc(scored))]
     return curves.roc_chart(*run_together(spark, steps))
 
