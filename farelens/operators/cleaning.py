@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from farelens.functions.trips import DEFAULT_RULES, TripRules, is_valid, pickup_time
 from farelens.sources.tables import TRIP_FIELDS
-from farelens.sources.trip_files import parse_lines
+from farelens.sources.trip_files import is_blank_line, parse_lines
 
 FAULTS = ("distance_fault", "fare_fault", "time_fault")
 
-# A quote opens a field only at its start. Inside, a doubled quote stands for itself.
-_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"?'
-
 
 def clean_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """The valid trips, unchanged."""
@@ -40,12 +37,10 @@ def cleaning_audit(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFr
 
 def file_audit(lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Per ``file_name``, count blank and misshapen lines and those that give a valid trip."""
-    unquoted = F.regexp_replace("line", _QUOTED_FIELD, "")
-    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
     shapes = parse_lines(lines).select(
         "file_name",
-        (F.trim("line") == "").alias("blank"),
-        (commas + 1 - len(TRIP_FIELDS)).alias("extra_fields"),
+        is_blank_line().alias("blank"),
+        (F.col("n_fields") - len(TRIP_FIELDS)).alias("extra_fields"),
         is_valid(rules).alias("valid"),
     )
     counts = shapes.groupBy("file_name").agg(

@@ -2,36 +2,33 @@
 
 A malformed line stays a row. Fields fill by position, extra ones are ignored, and one that
 is empty, missing or not a number becomes null without spoiling the rest of its line.
+
+The files are read as text and split here, the same way for scans, streams and audits. Spark's CSV
+reader would skip lines of control characters, fail on a line of too many fields, and take "5d"
+or "Infinity" for a number.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.sources.tables import TRIP_FIELDS, batch_limit
 
-# Even in permissive mode the parser fails on a line with more fields than ``maxColumns``.
-_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
-
-# Spark's own conversion follows Java and takes "5d", "0x1p3" and "Infinity" for numbers. So the
-# fields are split as text first. All such forms end in a letter or hold an x, which is much
-# cheaper to test than a pattern.
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in TRIP_FIELDS)
-_CONVERSIONS = {
-    "int": "try_cast({0} AS int)",
-    "double": """CASE WHEN substr(rtrim({0}), -1) <= '9' AND NOT contains({0}, 'x')
-                     AND NOT contains({0}, 'X') OR {0} = 'NaN' THEN try_cast({0} AS double) END""",
+# Quotes protect a field only if they enclose all of it. Inside, a doubled quote stands for itself.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_NUMBERS = {
+    "int": r"\A *+[+-]?\d++ *+\z",
+    "double": r"\A *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN) *+\z",
 }
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-blank line of a file, folder or glob. A missing path is an error."""
-    return _with_declared_types(spark.read.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(path))
+    return _as_trips(spark.read.text(path))
 
 
 def stream_trips(spark: SparkSession, folder: str) -> DataFrame:
     """``read_trips`` as a stream over the files that land in a folder."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS, **batch_limit(spark))
-    return _with_declared_types(reader.csv(folder))
+    return _as_trips(spark.readStream.options(**batch_limit(spark)).text(folder))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,10 +36,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
 
 
+def is_blank_line() -> Column:
+    """Whether ``line`` is empty or all spaces. A tab is content."""
+    return F.ltrim("line") == ""
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the trip fields to rows that hold one line of a trip file in the column ``line``."""
-    fields = F.from_csv("line", _TEXT_SCHEMA, _CSV_OPTIONS)
-    return _with_declared_types(lines.select("*", F.inline(F.array(fields))))
+    """Add the trip fields to rows that hold one line of a trip file in the column ``line``.
+
+    ``n_fields`` says how many fields the line has, counting all extra ones as one.
+    """
+    most = len(TRIP_FIELDS) + 1
+    terminated = F.concat("line", F.lit(","))
+    quoted = F.slice(F.regexp_extract_all(terminated, F.lit(f"({_QUOTED}|[^,]*+),"), 1), 1, most)
+    fields = F.when(F.col("line").contains('"'), F.transform(quoted, _unquoted)).otherwise(
+        F.split("line", ",", most)
+    )
+    # Through a generator, so that later filters are not pushed down to split the line again.
+    split = lines.select("*", F.explode(F.array(fields)).alias("fields"))
+    typed = (_field(place, *field) for place, field in enumerate(TRIP_FIELDS.items()))
+    return split.selectExpr("*", "size(fields) AS n_fields", *typed).drop("fields")
 
 
 def restore_uploads(lines: DataFrame, folder: str) -> None:
@@ -50,8 +63,19 @@ def restore_uploads(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
-def _with_declared_types(rows: DataFrame) -> DataFrame:
-    numbers = {name: kind for name, kind in TRIP_FIELDS.items() if kind in _CONVERSIONS}
-    return rows.withColumns(
-        {name: F.expr(_CONVERSIONS[kind].format(name)) for name, kind in numbers.items()}
-    )
+def _as_trips(text: DataFrame) -> DataFrame:
+    lines = text.selectExpr("value AS line").where(~is_blank_line())
+    return parse_lines(lines).select(*TRIP_FIELDS)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+
+
+def _field(place: int, name: str, kind: str) -> str:
+    text = f"get(fields, {place})"
+    if kind not in _NUMBERS:
+        return f"nullif({text}, '') AS {name}"
+    is_number = f"{text} RLIKE r'{_NUMBERS[kind]}'"
+    return f"CASE WHEN {is_number} THEN try_cast({text} AS {kind}) END AS {name}"

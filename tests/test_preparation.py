@@ -15,7 +15,8 @@ from farelens.operators.profiling import column_profile
 from farelens.plans import profiling
 from farelens.plans.inputs import trip_examples
 from farelens.sources.tables import TRIP_FIELDS, read_table
-from farelens.sources.trip_files import read_lines, read_trips
+from farelens.sources.trip_files import read_lines, read_trips, stream_trips
+from farelens.streaming.ingest import read_features, read_quarantine, start_ingest
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows
 
@@ -88,6 +89,32 @@ def test_no_malformed_line_stops_the_scan_or_swallows_the_next(spark, tmp_path):
     assert file_audit(read_lines(spark, str(tmp_path))).first().kept == 2
 
 
+def test_scan_stream_and_audit_agree_on_awkward_lines(spark, tmp_path):
+    # Made-up damage: control characters alone or after a word, and over a million fields.
+    plain, files = made_up.csv_line(made_up.trip()), tmp_path / "files"
+    words = ["5d\t", "Infinity\t", "2.5\t", "\u0662"]
+    lines = ["\t", "\x01", *(plain.replace(",2.5,", f",{word},") for word in words)]
+    lines += [plain + ",x" * 1_100_000, plain + ',"x"' * 1_100_000, "", "  "]
+    files.mkdir()
+    (files / "trips.csv").write_text("\n".join(lines), encoding="utf-8")
+
+    rows = read_trips(spark, str(files)).collect()
+    assert [row.medallion for row in rows[:2]] == ["\t", "\x01"]
+    assert [row.asDict() for row in rows[2:6]] == [made_up.trip(trip_distance=None)] * 4
+    assert [row.asDict() for row in rows[6:]] == [made_up.trip()] * 2
+    assert file_audit(read_lines(spark, str(files))).collect() == [("trips.csv", 10, 2, 2, 2, 2, 6)]
+
+    job = str(tmp_path / "job")
+    start_ingest(stream_trips(spark, str(files)), job).awaitTermination()
+    assert (read_features(spark, job).count(), read_quarantine(spark, job).count()) == (2, 6)
+
+
+def test_quotes_protect_only_the_field_that_they_enclose(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text('"a,""b""",""," c ","d"e,"7", 1.5 ')
+    (row,) = read_trips(spark, str(tmp_path)).collect()
+    assert row[:7] == ('a,"b"', None, " c ", '"d"e', 7, 1.5, None)
+
+
 def test_only_real_times_in_the_usual_layout_are_read(table):
     texts = made_up.ODD_VALUES["pickup_datetime"]
     trips = table("trips", [made_up.trip(trip_id=0, pickup_datetime=text) for text in texts])
