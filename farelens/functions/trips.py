@@ -1,7 +1,6 @@
 """What makes a trip valid, and the features, label and zone derived from it."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,12 +47,6 @@ def arrival_date() -> Column:
     return F.to_date("received_at").alias("arrival_date")
 
 
-def received_between(first: date, last: date) -> Column:
-    """Whether a message arrived on these days or between them, in a form that scans can use."""
-    start, end = f"TIMESTAMP_NTZ '{first} 00:00:00'", f"TIMESTAMP_NTZ '{last} 23:59:59.999999'"
-    return F.expr(f"received_at >= {start} AND received_at <= {end}")
-
-
 def start_of_hour(time: Column) -> Column:
     """Truncate a zoneless time. ``date_trunc`` would pass through the session's time zone."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -1,15 +1,14 @@
 """Scoring each day's newly arrived messages with the stored linear models."""
 
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.trips import arrival_date, received_between
 from farelens.operators.features import features_or_nulls
 from farelens.operators.stored_models import predict_linear, with_each_model
 from farelens.runtime import checkpoint, run_together, small_table
+from farelens.sources.arrivals import arrived_on, rows_per_day
 from farelens.sources.batch_table import BatchTable
 from farelens.sources.folders import subfolders
 
@@ -17,18 +16,21 @@ _SCHEMAS = {
     "predictions": "model string, message_id bigint, trip_id bigint, margin double, prediction int",
     "unscorable": "message_id bigint, trip_id bigint, trip_distance double, pickup_datetime string",
 }
+_JOURNAL_SCHEMA = "arrival_date date, feed_rows bigint"
 
 
 class DailyScores:
     """The tables ``predictions`` and ``unscorable``, partitioned by ``arrival_date``.
 
-    A journal lists the days that are complete in both. A day leaves it before it is rewritten
-    and returns afterwards, so wherever a run stops, ``catch_up`` knows what is left to do.
+    A journal lists the days that are complete in both, with the number of feed rows that each had
+    then. A day leaves it before it is rewritten and returns afterwards, so wherever a run stops,
+    ``catch_up`` knows what is left to do. A feed partitioned by ``arrival_date`` is read only on
+    the days that are scored.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._journal = BatchTable(spark, f"{folder}/finished_days", "arrival_date date")
+        self._journal = BatchTable(spark, f"{folder}/finished_days", _JOURNAL_SCHEMA)
 
     def score_days(
         self, feed: DataFrame, models: DataFrame, first: date, last: date | None = None
@@ -37,27 +39,22 @@ class DailyScores:
         last = last or first
         if last < first:
             raise ValueError(f"The last day, {last}, lies before the first, {first}.")
-        redone = {day for day in self.finished_days() if first <= day <= last}
-        self._score(feed.where(received_between(first, last)), models, redone)
+        emptied = {day: 0 for day in self.finished_days() if first <= day <= last}
+        self._score(feed, models, emptied | rows_per_day(feed, first, last))
 
     def catch_up(
         self, feed: DataFrame, models: DataFrame, first: date = date.min, last: date = date.max
     ) -> None:
-        """Score the days, within an optional range, that have messages but are not finished.
+        """Score the days, within an optional range, that are unfinished or have grown since.
 
-        A day is not looked at again once it is finished, so ``last`` should be a day that is over.
+        So it is safe on a live feed: a day that was scored at noon is scored again later.
         """
-        due = feed.where(received_between(first, last))
-        finished = self.finished_days()
-        if finished:
-            # Stated as a range, most of the finished days can be skipped by the scan itself.
-            due = due.where(~received_between(*_longest_stretch(finished)))
-        is_finished = arrival_date().cast("string").isin([str(day) for day in finished])
-        self._score(due.where(~is_finished), models, redone=set())
+        scored, present = self._scored_rows(), rows_per_day(feed, first, last)
+        self._score(feed, models, {day: n for day, n in present.items() if n > scored.get(day, 0)})
 
     def finished_days(self) -> set[date]:
-        """The days whose rows are completely written."""
-        return {row.arrival_date for row in self._journal.read().collect()}
+        """The days whose rows, as far as they had arrived, are completely written."""
+        return set(self._scored_rows())
 
     def predictions(self) -> DataFrame:
         """One row per model and scorable message."""
@@ -83,10 +80,13 @@ class DailyScores:
             )
         )
 
-    def _score(self, feed: DataFrame, models: DataFrame, redone: set[date]) -> None:
-        """Write the days that ``feed`` holds, and empty those of ``redone`` that it does not."""
+    def _score(self, feed: DataFrame, models: DataFrame, due: dict[date, int]) -> None:
+        """Replace the due days by what ``feed`` holds of them, and journal their row counts."""
+        if not due:
+            return
         inputs = F.struct("trip_distance", "pickup_datetime").alias("fault")
-        messages = features_or_nulls(feed, [arrival_date(), "message_id", "trip_id", inputs])
+        keep = ["arrival_date", "message_id", "trip_id", inputs]
+        messages = features_or_nulls(arrived_on(feed, due), keep)
         # Only a message without features keeps the fields that are to blame.
         blamed = messages.withColumn("fault", F.expr("if(trip_distance IS NULL, fault, NULL)"))
         # Rebalancing gives each day few files, and splits a day that is too large for one task.
@@ -96,11 +96,9 @@ class DailyScores:
         present = rows.select("arrival_date", F.isnull("fault")).distinct().collect()
         scorable_days = {day for day, is_sound in present if is_sound}
         faulty_days = {day for day, is_sound in present if not is_sound}
-        days, finished = scorable_days | faulty_days | redone, self.finished_days()
-        if not days:
-            return
-        if redone:
-            self._record(finished - redone)
+        days, finished = set(due), self._scored_rows()
+        if days & finished.keys():
+            self._record({day: n for day, n in finished.items() if day not in days})
 
         predictions = predict_linear(scorable, models)
         unscorable = faulty.select("arrival_date", "message_id", "trip_id", "fault.*")
@@ -109,7 +107,7 @@ class DailyScores:
             lambda: self._replace("unscorable", unscorable, days - faulty_days),
         ]
         run_together(self.spark, writes)
-        self._record(finished | days)
+        self._record(finished | due)
 
     def _replace(self, table: str, rows: DataFrame, empty_days: set[date]) -> None:
         path, nothing = f"{self.folder}/{table}", small_table(self.spark, [], _SCHEMAS[table])
@@ -121,8 +119,11 @@ class DailyScores:
         for partition in partitions.intersection(subfolders(self.spark, path)):
             nothing.write.mode("overwrite").parquet(f"{path}/{partition}")
 
-    def _record(self, finished: set[date]) -> None:
-        records = ({"arrival_date": day} for day in finished)
+    def _scored_rows(self) -> dict[date, int]:
+        return dict(self._journal.read().collect())
+
+    def _record(self, finished: dict[date, int]) -> None:
+        records = ({"arrival_date": day, "feed_rows": n} for day, n in finished.items())
         days = small_table(self.spark, records, self._journal.schema)
         self._journal.replace(days.coalesce(1), self._journal.next_number())
 
@@ -131,10 +132,3 @@ class DailyScores:
         if table not in subfolders(self.spark, self.folder):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
-
-
-def _longest_stretch(days: set[date]) -> tuple[date, date]:
-    """The first and last day of the longest run of consecutive days."""
-    runs = groupby(enumerate(sorted(days)), key=lambda entry: entry[1].toordinal() - entry[0])
-    longest = max(([day for _, day in run] for _, run in runs), key=len)
-    return longest[0], longest[-1]

@@ -1,12 +1,15 @@
 """A feature table that is kept current as new trips, corrections and refunds arrive."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.trips import FEATURES, received_between
+from farelens.functions.trips import FEATURES
 from farelens.operators.features import EXAMPLE_SCHEMA, examples, examples_or_nulls
+from farelens.sources.arrivals import arrived_on, rows_per_day
+from farelens.sources.folders import scratch_folder
 from farelens.sources.trip_versions import VERSION, TripVersions
 
 
@@ -26,29 +29,39 @@ class FeatureStore:
             unversioned = [F.expr("int(NULL) AS revision"), F.expr("bigint(NULL) AS message_id")]
             self._versions.log.replace(examples(trips, ["trip_id", *unversioned]), 0)
 
-    def merge(self, messages: DataFrame, tag: str = "batch") -> None:
+    def merge(self, messages: DataFrame) -> None:
         """Insert, update and delete trips as one batch of messages demands."""
-        versions = examples_or_nulls(messages, ["trip_id", *VERSION])
-        self._versions.add(versions, self._versions.log.next_number(), tag)
+        self._versions.add(examples_or_nulls(messages, ["trip_id", *VERSION]))
 
     def catch_up(self, feed: DataFrame, days_per_batch: int = 7) -> list[date]:
         """Merge a feed in batches by arrival and return the first day of each batch it merged.
 
-        A batch that was merged before is skipped, unless it has grown since.
+        A batch that was merged before is skipped, unless it has grown since. However many are
+        due, the feed is read twice: to count its days, and to stage the due ones by batch.
         """
-        # Counted from a Monday, so that batches of seven days are calendar weeks.
-        offset = f"int(pmod(datediff(date(received_at), DATE '0001-01-01'), {days_per_batch}))"
-        sizes = feed.groupBy(F.expr(f"date(received_at) - {offset} AS first_day")).count()
-        merged = {batch.tag for batch in self._versions.log.batches()}
-
-        started = []
-        for first_day, size in sorted(sizes.collect()):
-            last_day = first_day + min(timedelta(days_per_batch - 1), date.max - first_day)
-            tag = f"{first_day}_{last_day}_{size}"
+        batches = defaultdict(dict)
+        for day, size in sorted(rows_per_day(feed).items()):
+            # Counted from a Monday, so that batches of seven days are calendar weeks.
+            batches[(day - date.min).days // days_per_batch][day] = size
+
+        merged, due = {batch.tag for batch in self._versions.log.batches()}, {}
+        for number, sizes in batches.items():
+            first_day = date.min + timedelta(number * days_per_batch)
+            tag = f"{first_day}_{days_per_batch}_{sum(sizes.values())}"
             if tag not in merged:
-                self.merge(feed.where(received_between(first_day, last_day)), tag)
-                started.append(first_day)
-        return started
+                due[number] = first_day, tag
+        if not due:
+            return []
+
+        messages = arrived_on(feed, [day for number in due for day in batches[number]])
+        batch = F.expr(f"datediff(arrival_date, DATE '0001-01-01') div {days_per_batch} AS batch")
+        versions = examples_or_nulls(messages, [batch, "trip_id", *VERSION])
+        reader = feed.sparkSession.read.schema(self._versions.log.schema)
+        with scratch_folder(feed.sparkSession, "due-messages") as staged:
+            versions.write.partitionBy("batch").parquet(staged)
+            for number, (_, tag) in due.items():
+                self._versions.add(reader.parquet(f"{staged}/batch={number}"), tag)
+        return [first_day for first_day, _ in due.values()]
 
     def read(self) -> DataFrame:
         """One row per trip, with the ``message_id`` it stems from; null for the first load."""

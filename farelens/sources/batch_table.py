@@ -10,7 +10,11 @@ from pyspark.sql.types import StructType
 from farelens.runtime import small_table
 from farelens.sources.folders import attempt_id, marking_writer, subfolders
 
-_ADDED, _WHOLE = "added", "whole"
+# So many consecutive batches share a folder, and so many of those the folder above, and so on.
+SPAN = 100
+
+_LEVELS = 3
+_ADDED, _MERGED, _WHOLE = "added", "merged", "whole"
 
 
 class Batch(NamedTuple):
@@ -25,25 +29,24 @@ class Batch(NamedTuple):
 class BatchTable:
     """One folder per batch, which counts once Spark has marked it as written.
 
-    A batch either adds rows or holds the whole table as of its number. Writing a number again
-    does nothing, so a job that stopped anywhere can repeat its last step. Nothing is ever
-    changed in place, so readers are never disturbed. There must be one writer at a time.
+    A batch adds rows, merges all that its span added, or holds the whole table as of its number.
+    Writing a number again does nothing, so a job that stopped anywhere can repeat its last step.
+    The folders are nested by number, so writing or finding the newest lists a bounded number of
+    them at any age. Nothing is ever changed in place, so readers are never disturbed. There must
+    be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, StructType.fromDDL(schema)
 
-    def batches(self, prefix: str = "") -> Iterator[Batch]:
+    def batches(self) -> Iterator[Batch]:
         """The finished batches, newest first; a whole batch is newer than the one it ends with."""
-        names = subfolders(self.spark, self.folder, f"{prefix}*", holding="_SUCCESS")
-        for _, attempts in groupby(names, key=lambda name: name.split(".")[:2]):
-            name = next(attempts)
-            number, kind, _, tag = name.split(".", 3)
-            yield Batch(int(number), kind, tag, f"{self.folder}/{name}")
+        for span in self._spans(self.folder, _LEVELS):
+            yield from self._finished(span)
 
-    def is_empty(self, before: int | None = None) -> bool:
-        """Whether no batch is finished, or none before the given number."""
-        return not any(before is None or batch.number < before for batch in self.batches())
+    def is_empty(self) -> bool:
+        """Whether no batch is finished."""
+        return not any(self.batches())
 
     def next_number(self) -> int:
         """The lowest number above those of all finished batches."""
@@ -51,11 +54,22 @@ class BatchTable:
 
     def append(self, rows: DataFrame, number: int, tag: str = "batch") -> None:
         """Add ``rows`` as batch ``number``; ``tag`` lets a job recognise the batch later."""
-        self._write(rows, _prefix(number, _ADDED), tag)
+        self._write(rows, number, _ADDED, tag)
+
+    def append_and_merge(self, rows: DataFrame, number: int) -> None:
+        """``append``, and at the end of a span copy its small batches into one with few files.
+
+        Each row is copied once, and readers then open one folder for the whole span.
+        """
+        self.append(rows, number)
+        if (number + 1) % SPAN == 0:
+            batches = list(self._finished(self._span_of(number)))
+            if all(batch.kind == _ADDED for batch in batches):
+                self._write(self._scan(batches).hint("rebalance"), number, _MERGED, "span")
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table as of batch ``number``."""
-        self._write(rows, _prefix(number, _WHOLE), "table")
+        self._write(rows, number, _WHOLE, "table")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the batch with the given number."""
@@ -69,26 +83,47 @@ class BatchTable:
 
     def read_added(self, number: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._scan(list(self.batches(_prefix(number, _ADDED))))
+        return self._scan(list(self._finished(self._span_of(number), _prefix(number, _ADDED))))
 
     def _live(self, before: int | None) -> tuple[list[Batch], list[Batch]]:
         added = []
-        for batch in self.batches():
-            if before is not None and batch.number >= before:
-                continue
-            if batch.kind == _WHOLE:
-                return [batch], added
-            added.append(batch)
+        for span in self._spans(self.folder, _LEVELS):
+            for batch in self._finished(span):
+                if before is not None and batch.number >= before:
+                    continue
+                if batch.kind == _WHOLE:
+                    return [batch], added
+                added.append(batch)
+                if batch.kind == _MERGED:
+                    break
         return [], added
 
+    def _spans(self, folder: str, levels: int) -> Iterator[str]:
+        """The folders that hold batches, newest first, each listed only when it is reached."""
+        for name in subfolders(self.spark, folder, "[0-9]*"):
+            path = f"{folder}/{name}"
+            yield from self._spans(path, levels - 1) if levels > 1 else [path]
+
+    def _span_of(self, number: int) -> str:
+        firsts = (number - number % SPAN**level for level in range(_LEVELS, 0, -1))
+        return "/".join([self.folder, *(f"{first:010d}" for first in firsts)])
+
+    def _finished(self, span: str, prefix: str = "") -> Iterator[Batch]:
+        names = subfolders(self.spark, span, f"{prefix}*", holding="_SUCCESS")
+        for _, attempts in groupby(names, key=lambda name: name.split(".")[:2]):
+            name = next(attempts)
+            number, kind, _, tag = name.split(".", 3)
+            yield Batch(int(number), kind, tag, f"{span}/{name}")
+
     def _scan(self, batches: list[Batch]) -> DataFrame:
         if not batches:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))
 
-    def _write(self, rows: DataFrame, prefix: str, tag: str) -> None:
-        if not any(self.batches(prefix)):
-            path = f"{self.folder}/{prefix}{attempt_id()}.{tag}"
+    def _write(self, rows: DataFrame, number: int, kind: str, tag: str) -> None:
+        span, prefix = self._span_of(number), _prefix(number, kind)
+        if not any(self._finished(span, prefix)):
+            path = f"{span}/{prefix}{attempt_id()}.{tag}"
             marking_writer(rows.select(*self.schema.names)).parquet(path)
 
 

@@ -2,9 +2,11 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from farelens.runtime import scratch_path
 from farelens.sources.tables import escape_glob
 
 
@@ -15,12 +17,28 @@ def subfolders(
 
     With ``holding``, only those that contain that path, which is checked as they are consumed.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    glob = hadoop_path(f"{escape_glob(folder)}/{pattern}")
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     for status in reversed(file_system.globStatus(glob) or []):
-        if holding is None or file_system.exists(hadoop_path(status.getPath(), holding)):
-            yield status.getPath().getName()
+        path = status.getPath()
+        if holding is None or file_system.exists(path.suffix(f"/{holding}")):
+            yield path.getName()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder, found without listing its neighbours."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, uniquely named folder in the shared one, which is removed again after the block."""
+    folder = scratch_path(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, located = _locate(spark, folder)
+        file_system.delete(located, True)
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
@@ -31,3 +49,9 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
 def attempt_id() -> str:
     """A suffix that gives each try at a write its own folder, so none has to be cleared."""
     return uuid.uuid4().hex[:12]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path in its form."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

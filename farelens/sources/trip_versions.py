@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.runtime import broadcast_if_small, checkpoint, look_up
+from farelens.runtime import broadcast_if_small
 from farelens.sources.batch_table import BatchTable
 
 # The higher revision wins, then the higher message id. Nulls, as in a first load, lose to both.
@@ -28,22 +28,9 @@ class TripVersions:
         schema = f"trip_id bigint, revision int, message_id bigint, {fields}"
         self.log = BatchTable(spark, folder, schema)
 
-    def add(self, versions: DataFrame, number: int, tag: str = "batch") -> None:
-        """Store the newest of ``versions`` for each trip as batch ``number``."""
-        self.log.append(latest_versions(versions), number, tag)
-
-    def changes(self, number: int) -> DataFrame:
-        """What a stored batch did: its trips' newest messages before it and after it.
-
-        The former have a ``sign`` of -1 and the latter of 1, so an unchanged trip cancels out.
-        """
-        added = self.log.read_added(number)
-        if self.log.is_empty(before=number):
-            return added.withColumn("sign", F.lit(1))
-        known = look_up(self.log.read(before=number), added, "trip_id")
-        before = checkpoint(latest_versions(known))
-        after = latest_versions(before.unionByName(added))
-        return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    def add(self, versions: DataFrame, tag: str = "batch") -> None:
+        """Store the newest of ``versions`` for each trip as the next batch."""
+        self.log.append(latest_versions(versions), self.log.next_number(), tag)
 
     def current(self) -> DataFrame:
         """The newest version of every trip, deleted ones included.

@@ -11,11 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelens.functions.trips import high_fare_label, is_valid, start_of_hour, trusted_pickup_time
 from farelens.sources.batch_table import BatchTable
-from farelens.sources.trip_versions import VERSION, TripVersions
+from farelens.sources.trip_versions import VERSION
 from farelens.streaming.control import add_to_counts, start
-
-# Bounds the number of files that a micro-batch has to open.
-BATCHES_PER_COMPACTION = 200
+from farelens.streaming.version_ranges import VersionRanges
 
 
 def start_hourly_labels(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -25,13 +23,9 @@ def start_hourly_labels(feed: DataFrame, folder: str, every: str | None = None)
 
     def store(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        stored = _versions(spark, folder)
-        stored.add(batch, number)
-        moves = stored.changes(number).where("window_start IS NOT NULL")
+        moves = _versions(spark, folder).update(batch, number).where("window_start IS NOT NULL")
         changes = moves.selectExpr("window_start", "sign AS n", "sign * label AS positives")
         add_to_counts(_counts(spark, folder), changes, ["window_start"], number)
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            stored.compact()
 
     return start(versions, store, folder, every)
 
@@ -41,8 +35,8 @@ def read_hourly_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, folder).read().selectExpr("*", "100 * positives / n AS pct")
 
 
-def _versions(spark: SparkSession, folder: str) -> TripVersions:
-    return TripVersions(spark, f"{folder}/trip_versions", "window_start timestamp_ntz, label int")
+def _versions(spark: SparkSession, folder: str) -> VersionRanges:
+    return VersionRanges(spark, f"{folder}/trip_versions", "window_start timestamp_ntz, label int")
 
 
 def _counts(spark: SparkSession, folder: str) -> BatchTable:

@@ -31,8 +31,8 @@ def start_ingest(trips: DataFrame, folder: str, every: str | None = None) -> Str
         valid = rows.where("example IS NOT NULL").select("example.*")
         invalid = rejected_trips(rows.where("example IS NULL").select("rejected.*"))
         writes = [
-            lambda: _table(spark, folder, "features").append(valid, number),
-            lambda: _table(spark, folder, "quarantine").append(invalid, number),
+            lambda: _table(spark, folder, "features").append_and_merge(valid, number),
+            lambda: _table(spark, folder, "quarantine").append_and_merge(invalid, number),
         ]
         run_together(spark, writes)
 

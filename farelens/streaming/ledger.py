@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.runtime import checkpoint, look_up, small_table
-from farelens.sources.folders import subfolders
+from farelens.sources.folders import exists
 
 
 class Ledger:
@@ -20,17 +20,20 @@ class Ledger:
 
     def record(self, rows: DataFrame, number: int) -> None:
         """Append a batch's rows. A replayed batch appends them again, which ``recall`` ignores."""
-        writer = rows.withColumn("batch_no", F.lit(number).cast("bigint")).write
+        numbered = rows.withColumn("batch_no", F.lit(number).cast("bigint"))
+        # Rebalancing gives each day few files, and splits a day that is too large for one task.
+        writer = numbered.hint("rebalance", "arrival_date").write
         writer.mode("append").partitionBy("arrival_date").parquet(self.folder)
 
     def recall(self, arrived: DataFrame, key: str, number: int, days_around: int = 0) -> DataFrame:
         """Rows of batches before ``number`` that share a ``key`` and a date with ``arrived``."""
         paths = []
-        if stored := set(subfolders(self.spark, self.folder, "arrival_date=*")):
+        if exists(self.spark, self.folder):
             near = f"sequence(arrival_date - {days_around}, arrival_date + {days_around})"
             days = arrived.select("arrival_date").distinct().selectExpr(f"explode({near}) AS day")
-            wanted = {f"arrival_date={day}" for (day,) in days.selectExpr("string(day)").collect()}
-            paths = [f"{self.folder}/{name}" for name in stored & wanted]
+            names = {day for (day,) in days.selectExpr("string(day)").collect()}
+            wanted = (f"{self.folder}/arrival_date={name}" for name in names)
+            paths = [path for path in wanted if exists(self.spark, path)]
         if not paths:
             return small_table(self.spark, [], self.schema)
 

@@ -24,7 +24,7 @@ def start_scoring(
 
     def store(batch: DataFrame, number: int) -> None:
         predictions = predict_linear(first_deliveries(batch, folder, number), models)
-        _table(batch.sparkSession, folder).append(predictions, number)
+        _table(batch.sparkSession, folder).append_and_merge(predictions, number)
 
     messages = features_or_nulls(feed, ["message_id", "trip_id", arrival_date()])
     return start(messages, store, folder, every)

@@ -4,6 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import functions as F
+
 from farelens.operators import running
 
 
@@ -34,3 +36,14 @@ def small_chunks(spark):
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         yield
+
+
+def metered(rows):
+    """The same rows, and a counter of how many of them have been read, by any number of scans."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count():
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()()), counter

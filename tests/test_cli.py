@@ -36,16 +36,16 @@ def run(spark, odd_tables, tmp_path):
 @pytest.mark.parametrize(
     "line, written",
     [
-        ("compare FILES OUT --one-at-a-time --seed 1", "results/*.csv"),
+        ("compare FILES OUT --seed 1", "results/*.csv"),
         ("features FILES OUT --high-fare 5", "*.parquet"),
         ("split FILES OUT", "train/*.parquet"),
         ("audit-files FILES OUT", "file_audit/*.csv"),
         ("quarantine WAREHOUSE OUT", "clean_trips/*.parquet"),
         ("evaluate WAREHOUSE OUT", "roc_curves/*.csv"),
-        ("ingest FILES OUT", "features/*/*.parquet"),
+        ("ingest FILES OUT", "features/**/*.parquet"),
         ("stream WAREHOUSE OUT --job scoring", "predictions/**/*.parquet"),
-        ("stream WAREHOUSE OUT --job hourly-labels", "hourly_labels/*/*.parquet"),
-        ("stream WAREHOUSE OUT --job model-metrics", "metrics/*/*.parquet"),
+        ("stream WAREHOUSE OUT --job hourly-labels", "hourly_labels/**/*.parquet"),
+        ("stream WAREHOUSE OUT --job model-metrics", "metrics/**/*.parquet"),
         ("query WAREHOUSE cleaning_audit --output OUT", "*.parquet"),
     ],
 )

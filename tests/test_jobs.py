@@ -8,13 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from farelens.functions.trips import arrival_date
 from farelens.jobs import comparison, serving
 from farelens.jobs.daily_scoring import DailyScores
 from farelens.jobs.feature_store import FeatureStore
 from farelens.jobs.report import report_on_predictions
 from farelens.learning import classifiers, training
 from farelens.operators.features import scorable_features
-from farelens.plans import preparation_sql, scoring_sql
+from farelens.plans import evaluation, preparation_sql, scoring_sql
 from farelens.plans import training as queries
 from farelens.plans.inputs import logged_scores, upload_folder
 from farelens.sources import model_store
@@ -22,6 +23,7 @@ from farelens.sources.batch_table import BatchTable
 from farelens.sources.tables import read_table
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.harness import metered
 
 MODELS = [classifiers.LOGISTIC, classifiers.SVM, classifiers.BOOSTED_TREES]
 
@@ -94,6 +96,16 @@ def test_report_names_the_models_without_a_curve(spark, odd_warehouse, tmp_path)
     assert len(exported(tmp_path, "metric_values")) == 2 * len(results)
 
 
+@pytest.mark.parametrize("query", [evaluation.roc_comparison, evaluation.evaluation_report])
+def test_curves_and_metrics_share_one_scan_of_the_log(
+    spark, odd_warehouse, odd_tables, monkeypatch, query
+):
+    log, rows_read = metered(logged_scores(spark, odd_warehouse))
+    monkeypatch.setattr(evaluation, "logged_scores", lambda *_: log)
+    query(spark, odd_warehouse).collect()
+    assert rows_read.value == len(odd_tables["prediction_log"])
+
+
 def test_training_resumes_and_saved_models_score_as_before(
     spark, odd_warehouse, odd_tables, feed, tmp_path, crash, monkeypatch
 ):
@@ -146,6 +158,37 @@ def test_catching_up_finishes_a_killed_rerun(spark, odd_warehouse, feed, models,
     assert_matches_sql(scores.summary(models), scoring_sql.DAILY_BATCH_SCORING, odd_warehouse)
 
 
+def test_a_day_that_was_scored_at_noon_is_completed_later(
+    spark, odd_warehouse, feed, models, tmp_path
+):
+    scores = DailyScores(spark, str(tmp_path))
+    scores.catch_up(feed.where("received_at < TIMESTAMP_NTZ '2013-03-10 12:00:00'"), models)
+    assert date(2013, 3, 10) in scores.finished_days()
+    earlier = set(tmp_path.glob("*/arrival_date=2013-03-0*/*.parquet"))
+
+    scores.catch_up(feed, models)
+    assert earlier and earlier == set(tmp_path.glob("*/arrival_date=2013-03-0*/*.parquet"))
+    assert_matches_sql(scores.summary(models), scoring_sql.DAILY_BATCH_SCORING, odd_warehouse)
+
+    everything = set(tmp_path.rglob("*.parquet"))
+    scores.catch_up(feed, models)
+    assert everything == set(tmp_path.rglob("*.parquet"))
+
+
+def test_one_day_of_a_partitioned_feed_is_scored_from_that_day_alone(spark, feed, models, tmp_path):
+    dated, day = feed.select("*", arrival_date()), date(2013, 3, 10)
+    dated.write.partitionBy("arrival_date").parquet(str(tmp_path / "trip_feed.parquet"))
+    for part in tmp_path.glob("trip_feed.parquet/*/*.parquet"):
+        if part.parent.name != f"arrival_date={day}":
+            part.write_text("made-up damage that any read of this day would trip over")
+
+    scores = DailyScores(spark, str(tmp_path / "scores"))
+    scores.score_days(read_table(spark, str(tmp_path), "trip_feed"), models, day)
+    messages = dated.where(f"arrival_date = '{day}'").distinct().count()
+    summary = scores.summary(models).collect()
+    assert {(row.arrival_date, row.scored + row.unscorable) for row in summary} == {(day, messages)}
+
+
 def test_a_rerun_clears_rows_that_its_day_no_longer_has(spark, table, models, tmp_path):
     scores, other_day = DailyScores(spark, str(tmp_path)), made_up.message(2, 2, "2013-04-02")
     broken = made_up.message(1, 1, "2013-04-01 23:59:59.999999", trip_distance=0.0)
@@ -193,3 +236,9 @@ def test_feature_store_resumes_with_missing_batches(spark, odd_warehouse, feed,
     assert store.catch_up(feed, days_per_batch=1) == [grown, *missing, date.max]
     assert store.catch_up(feed, days_per_batch=1) == []
     assert_matches_sql(store.read(), preparation_sql.FEATURE_TABLE_UPSERT, odd_warehouse)
+
+
+def test_catching_up_on_many_batches_reads_the_feed_twice(spark, odd_tables, feed, tmp_path):
+    watched, rows_read = metered(feed)
+    assert len(FeatureStore(spark, str(tmp_path)).catch_up(watched, days_per_batch=1)) > 5
+    assert rows_read.value == 2 * len(odd_tables["trip_feed"])

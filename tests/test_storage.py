@@ -10,6 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from farelens import runtime
+from farelens.sources import batch_table, folders
 from farelens.sources.batch_table import BatchTable
 from farelens.sources.results import read_results, write_results
 
@@ -61,6 +62,44 @@ def test_batch_table_shows_finished_batches_once(spark, tmp_path):
     assert ids(table.read_added(1)) == [2]
 
 
+def test_a_step_lists_no_more_folders_in_an_old_table(spark, tmp_path, monkeypatch):
+    listed = []
+
+    def counting(spark, folder, *args, **kwargs):
+        listed.extend(Path(folder).glob("*"))
+        return folders.subfolders(spark, folder, *args, **kwargs)
+
+    def folders_listed_by_step(number):
+        table = BatchTable(spark, str(tmp_path / str(number)), "id bigint")
+        for earlier in range(number):
+            stand_in = Path(table._span_of(earlier), f"{earlier:010d}.whole.0.table")
+            stand_in.mkdir(parents=True)
+            (stand_in / "_SUCCESS").touch()
+        listed.clear()
+        table.replace(table.read(before=number), number)
+        assert table.next_number() == number + 1
+        return len(listed)
+
+    monkeypatch.setattr(batch_table, "SPAN", 10)
+    monkeypatch.setattr(batch_table, "subfolders", counting)
+    assert folders_listed_by_step(3_455) <= folders_listed_by_step(99) < 60
+
+
+def test_appended_batches_are_merged_span_by_span(spark, tmp_path, monkeypatch, crash):
+    monkeypatch.setattr(batch_table, "SPAN", 3)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    for number in range(7):
+        if number == 2:
+            crash(BatchTable, "_write", on_call=2)
+            with pytest.raises(RuntimeError, match="killed"):
+                table.append_and_merge(spark.range(2, 3), 2)
+        for _ in range(2):
+            table.append_and_merge(spark.range(number, number + 1), number)
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert sorted(row.id for row in table.read(before=5).collect()) == list(range(5))
+    assert len({Path(part).parent for part in table.read().inputFiles()}) == 3
+
+
 def fake_session(master, setting):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     context.setCheckpointDir = lambda folder: None

@@ -13,7 +13,7 @@ from farelens.sources import tables
 from farelens.sources.batch_table import BatchTable
 from farelens.sources.tables import read_table, stream_table
 from farelens.sources.trip_files import stream_trips
-from farelens.streaming import hourly_labels
+from farelens.streaming import version_ranges
 from farelens.streaming.fare_outcomes import read_fare_outcomes, start_fare_outcomes
 from farelens.streaming.feed_quality import read_feed_audit, start_feed_audit
 from farelens.streaming.hourly_labels import read_hourly_labels, start_hourly_labels
@@ -122,7 +122,7 @@ def test_a_running_stream_takes_a_backlog_in_bounded_batches(
         query.processAllAvailable()
     finally:
         query.stop()
-    assert len(list(feed.root.glob("job/hourly_audit/*"))) == 3
+    assert len(list(feed.root.glob("job/hourly_audit/**/_SUCCESS"))) == 3
     audit = read_feed_audit(spark, feed.folder)
     assert_matches_sql(audit, live_sql.STREAM_CLEANING_AUDIT, odd_warehouse)
 
@@ -133,13 +133,34 @@ def test_feed_audit(spark, feed, odd_tables, odd_warehouse, crash):
     assert_matches_sql(audit, live_sql.STREAM_CLEANING_AUDIT, odd_warehouse)
 
 
-def test_hourly_labels(spark, feed, odd_tables, odd_warehouse, crash, monkeypatch):
-    monkeypatch.setattr(hourly_labels, "BATCHES_PER_COMPACTION", 2)
-    feed.follow(odd_tables["trip_feed"], start_hourly_labels, crash, tables_written=2)
+@pytest.mark.parametrize("batches", [1, 2])
+def test_hourly_labels(spark, feed, odd_tables, odd_warehouse, crash, monkeypatch, batches):
+    monkeypatch.setattr(version_ranges, "BATCHES_PER_COMPACTION", batches)
+    monkeypatch.setattr(version_ranges, "IDS_PER_RANGE", 1_000)
+    feed.follow(odd_tables["trip_feed"], start_hourly_labels, crash)
     hours = read_hourly_labels(spark, feed.folder)
     assert_matches_sql(hours, live_sql.STREAM_HOURLY_LABELS, odd_warehouse)
 
 
+def test_a_correction_reads_only_the_compacted_range_of_its_trip(spark, feed, monkeypatch):
+    monkeypatch.setattr(version_ranges, "BATCHES_PER_COMPACTION", 1)
+    monkeypatch.setattr(version_ranges, "IDS_PER_RANGE", 100)
+    for messages in (
+        [made_up.message(n, trip_id, "2013-04-01") for n, trip_id in enumerate((5, 6, 105, 205))],
+        [made_up.message(7, 5, "2013-04-02", 2, fare_amount=50.0)],
+    ):
+        feed.land(messages)
+        start_hourly_labels(feed.stream(), feed.folder).awaitTermination()
+
+    versions = feed.root / "job" / "trip_versions"
+    for pattern in ("id_range=1/*/*/*.parquet", "id_range=0/since=0000000000/*/*.parquet"):
+        (part,) = versions.glob(pattern)
+        part.write_text("made-up damage that any read of this folder would trip over")
+    feed.land([made_up.message(n, n, "2013-04-03", 2, fare_amount=0.0) for n in (6, 205)])
+    start_hourly_labels(feed.stream(), feed.folder).awaitTermination()
+    assert [row[1:] for row in read_hourly_labels(spark, feed.folder).collect()] == [(2, 1, 50)]
+
+
 def test_fare_outcomes(spark, feed, models, odd_tables, odd_warehouse, crash):
     messages = odd_tables["trip_feed"]
     feed.follow(messages, lambda rows, folder: start_fare_outcomes(rows, models, folder), crash)
