@@ -1,24 +1,22 @@
 """Comparing a DataFrame with SQL run by DuckDB, or with rows computed in plain Python."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
 
-from farelens.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(sql, warehouse):
     """The (name, Spark type) pairs and rows that a statement gives over a folder of tables."""
     with duckdb.connect() as db:
-        for name in SCHEMAS:
-            path = Path(warehouse, f"{name}.parquet")
-            if path.exists():
+        for path in Path(warehouse).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
                 files = path / "*.parquet" if path.is_dir() else path
                 # Loaded first, since Parquet statistics leave NaN out and would mislead filters.
-                db.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
+                db.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM '{files}'")
         result = db.execute(sql)
         kinds = [(name, str(kind)) for name, kind, *_ in result.description]
         columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind in kinds]
