@@ -133,7 +133,7 @@ def base_secrets(text):
 
 
 def kept_words(documents, width=13):
-    """{id: words} without those in a window of a smaller id, for (id, text) rows with distinct ids."""
+    """{id: words} outside the windows of smaller ids, for (id, text) rows with distinct ids."""
     seen, kept = set(), {}
     for number, text in sorted(documents):
         tokens = words(text)
