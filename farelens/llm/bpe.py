@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns.
 
 The vocabulary is read once and broadcast. Each Python worker compiles its own transducer from it
-and keeps that from task to task. No row is shuffled.
+and keeps that from task to task. No row is shuffled. Bytes that are not UTF-8 are read as U+FFFD.
 """
 
 import base64
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.batches import list_array, text_function
-from farelens.llm.columns import column, text_of, with_derived
+from farelens.llm.columns import column, decodable_text_of, with_derived
 from farelens.llm.shipping import ship_library
 from farelens.llm.transducer import Transducer
 
@@ -105,7 +105,7 @@ def encode_texts(
     """Add each text's token ids; null and empty texts have none. Rows are encoded on their own."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     encode = text_function(lambda texts: _encoded(texts, shared.value), "array<int>")
-    return documents.withColumn(ids_col, encode(text_of(text_col)))
+    return documents.withColumn(ids_col, encode(decodable_text_of(text_col)))
 
 
 def decode_ids(
@@ -137,7 +137,7 @@ def encode_and_decode(
     both = text_function(there_and_back, "struct<ids: array<int>, decoded: string>")
     return with_derived(
         documents,
-        both(text_of(text_col)),
+        both(decodable_text_of(text_col)),
         lambda result: {"token_ids": result["ids"], "decoded": result["decoded"]},
     )
 

@@ -19,6 +19,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def decodable_text_of(name: str) -> Column:
+    """``text_of`` with U+FFFD for the invalid UTF-8 that Spark lets through and Python does not."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """A never-null key that orders documents by id, null ids last, and then by a hash of the text.
 

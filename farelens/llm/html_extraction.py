@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.batches import pieces, text_function
-from farelens.llm.columns import text_of, with_facts
+from farelens.llm.columns import decodable_text_of, text_of, with_facts
 from farelens.llm.page_layout import PageLayout
 from farelens.llm.shipping import ship_library
 from farelens.runtime import broadcast_if_small, checkpoint
@@ -39,7 +39,8 @@ def winning_paths(
     A host may use several templates, and has at most ``1 / min_share`` paths. Every row votes,
     repeated ones too, except those without a host or without text.
     """
-    ballots = pages.select(host_of(text_of(url_col)).alias("host"), text_of(html_col).alias("html"))
+    host, html = host_of(text_of(url_col)), decodable_text_of(html_col)
+    ballots = pages.select(host.alias("host"), html.alias("html"))
     vote = text_function(_best_paths, "string")
     tally = ballots.where("host != ''").select("host", vote(F.col("html")).alias("path"))
     votes = checkpoint(tally.groupBy("host", "path").count()).where("path IS NOT NULL")
@@ -73,7 +74,7 @@ def extract_main_text(
         pages,
         host_of(text_of(url_col)),
         broadcast_if_small(winners.select(F.col("host").alias("key"), "paths")),
-        lambda found: {text_col: extract(text_of(html_col), found["paths"])},
+        lambda found: {text_col: extract(decodable_text_of(html_col), found["paths"])},
     )
 
 

@@ -127,7 +127,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each normalised line as a numbered ``node``: first ``place``, ``bytes``, ``fingerprint``."""
     line = "struct<line_no: int, bytes: int, digest: binary, fingerprint: long>"
     describe = text_function(describe_lines, f"array<{line}>")
-    occurrences = texts.select("document", F.inline(describe(F.col("text"))))
+    occurrences = texts.select("document", F.inline(describe(F.make_valid_utf8("text"))))
     first = F.min(F.struct("document", "line_no")).alias("place")
     distinct = occurrences.groupBy("digest", "fingerprint", "bytes").agg(first).drop("digest")
     return checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))

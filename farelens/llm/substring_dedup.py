@@ -27,10 +27,10 @@ _FACTOR = pa.struct(
     {"start": pa.int32(), "length": pa.int32(), "source": pa.int64(), "source_start": pa.int32()}
 )
 _PARSE = pa.struct(
-    {"kept": pa.string(), "n_words": pa.int64(), "n_kept": pa.int64(), "factors": pa.list_(_FACTOR)}
+    {"kept": pa.binary(), "n_words": pa.int64(), "n_kept": pa.int64(), "factors": pa.list_(_FACTOR)}
 )
 _PARSE_TYPE = (
-    "struct<kept: string, n_words: long, n_kept: long, "
+    "struct<kept: binary, n_words: long, n_kept: long, "
     "factors: array<struct<start: int, length: int, source: long, source_start: int>>>"
 )
 
@@ -95,7 +95,7 @@ def remove_repeated_spans(
         documents.join(references, number == F.col(key), "left"),
         parse(text, F.col(found)),
         lambda parsed: {
-            "kept_text": parsed["kept"],
+            "kept_text": parsed["kept"].cast("string"),
             "n_words": parsed["n_words"],
             "n_removed": parsed["n_words"] - parsed["n_kept"],
             "factors": parsed["factors"],

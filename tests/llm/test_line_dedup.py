@@ -48,7 +48,8 @@ def test_groups_are_exact_however_buckets_are_cut(corpus, collected, monkeypatch
     found = collected(line_dedup.dedup_lines(corpus(rows)))
     assert {row.doc_id: row.text for row in found} == expected
     left = "\n".join(expected.values()).split("\n")
-    assert sum(line in family for line in left) < 35 and sum(line in reordered for line in left) == 4
+    assert sum(line in family for line in left) < 35
+    assert sum(line in reordered for line in left) == 4
 
 
 def test_odd_texts_null_ids_and_repeated_rows(corpus, collected):
