@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.functions.hashing import SEED
 from farelens.functions.trips import DEFAULT_RULES, TripRules
-from farelens.jobs import comparison, preparation, report, serving
+from farelens.jobs import comparison, preparation, promotion, report, serving
 from farelens.jobs.daily_scoring import DailyScores
 from farelens.jobs.feature_store import FeatureStore
 from farelens.operators.cleaning import file_audit
 from farelens.operators.predictions import flatten_scores
+from farelens.operators.revenue import forecast_revenue
 from farelens.operators.splits import TRAIN_SHARE
 from farelens.plans import evaluation, live, profiling, run_history, scoring, training
 from farelens.plans import preparation as preparation_queries
@@ -95,9 +96,26 @@ def score(spark: SparkSession, args: Namespace) -> None:
     serving.score_with_saved(feed, args.models).write.parquet(args.output)
 
 
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Retrain, test against the stored linear models on new trips, and publish the winner."""
+    tables = (read_table(spark, args.warehouse, t) for t in ("trips", "trip_feed", "linear_models"))
+    promotion.promote_best(*tables, args.folder).show(truncate=False)
+
+
+def forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast each taxi's daily revenue for the week from a given day."""
+    trips = read_table(spark, args.warehouse, "trips")
+    forecast_revenue(trips, args.start).write.parquet(args.output)
+
+
+def traffic(spark: SparkSession, args: Namespace) -> None:
+    """Write the feature table enriched with the traffic of the hour before each pickup."""
+    preparation.enrich_with_traffic(read_table(spark, args.warehouse, "trips"), args.results)
+
+
 def score_days(spark: SparkSession, args: Namespace) -> None:
-    """Score the feed's unfinished days with the stored linear models, or redo given days."""
-    feed, models = (read_table(spark, args.warehouse, t) for t in ("trip_feed", "linear_models"))
+    """Score the feed's new and grown days with the stored linear models, or redo given days."""
+    feed, models = read_table(spark, args.warehouse, "trip_feed"), _linear_models(spark, args)
     scores = DailyScores(spark, args.folder)
     if args.redo:
         scores.score_days(feed, models, args.redo, args.until)
@@ -126,7 +144,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     else:
         inputs = [stream_table(spark, args.warehouse, "trip_feed")]
     if args.job in ("scoring", "fare-outcomes"):
-        inputs.append(read_table(spark, args.warehouse, "linear_models"))
+        inputs.append(_linear_models(spark, args))
     _STREAMS[args.job](*inputs, args.folder, args.every).awaitTermination()
 
 
@@ -172,10 +190,16 @@ def build_parser() -> argparse.ArgumentParser:
     command(evaluate, "warehouse", "results")
     command(train, "warehouse", "models")
     command(score, "warehouse", "models", "output")
+    command(promote, "warehouse", "folder")
+    command(traffic, "warehouse", "results")
+
+    options = command(forecast, "warehouse", "output")
+    options.add_argument("--start", type=date.fromisoformat, required=True, help="the first day")
 
     options = command(score_days, "warehouse", "folder")
     options.add_argument("--redo", type=date.fromisoformat, help="the first day to score again")
     options.add_argument("--until", type=date.fromisoformat, help="the last day to score")
+    _add_model_option(options)
 
     options = command(update_features, "warehouse", "folder")
     options.add_argument("--days-per-batch", type=int, default=1)
@@ -185,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(stream, "warehouse", "folder")
     options.add_argument("--job", choices=_STREAMS, required=True)
     _add_trigger_option(options)
+    _add_model_option(options)
 
     options = command(query, "warehouse")
     options.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
@@ -216,5 +241,18 @@ def _add_trigger_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every", help="keep running with this interval, such as '1 minute'")
 
 
+def _add_model_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--published", help="use the model that promote published in this folder")
+
+
+def _linear_models(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.published:
+        return read_table(spark, args.warehouse, "linear_models")
+    model = promotion.published_model(spark, args.published)
+    if model.isEmpty():
+        raise FileNotFoundError(f"No model has been published in {args.published}.")
+    return model
+
+
 def _rules(args: Namespace) -> TripRules:
     return TripRules(args.max_distance, args.max_fare, args.high_fare)

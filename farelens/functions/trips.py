@@ -92,9 +92,9 @@ def high_fare_label(rules: TripRules = DEFAULT_RULES) -> Column:
     return F.when(F.col("fare_amount") > rules.high_fare, 1).otherwise(0).alias("label")
 
 
-def zone_columns(cells_per_degree: int) -> list[Column]:
-    """``zone_x`` and ``zone_y`` of the pickup on a square grid; null for a faulty position."""
-    longitude, latitude = F.col("pickup_longitude"), F.col("pickup_latitude")
+def zone_columns(cells_per_degree: int, end: str = "pickup") -> list[Column]:
+    """``zone_x`` and ``zone_y`` of the pickup or dropoff on a grid; null for a faulty position."""
+    longitude, latitude = F.col(f"{end}_longitude"), F.col(f"{end}_latitude")
     on_earth = (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
     located = on_earth & (longitude != 0) & (latitude != 0)
     return [

@@ -14,6 +14,7 @@ from farelens.functions.trips import DEFAULT_RULES, TripRules
 from farelens.operators.cleaning import clean_trips, rejected_trips
 from farelens.operators.features import Kept, assemble, examples_or_nulls, label_counts, row_weight
 from farelens.operators.splits import FILE_KEY, TEST, TRAIN, TRAIN_SHARE, side, train_test_split
+from farelens.operators.traffic import with_traffic
 from farelens.runtime import checkpoint, run_together, small_table
 from farelens.sources.trip_files import read_trips
 
@@ -119,14 +120,18 @@ def quarantine_trips(
     trips: DataFrame, output_folder: str, rules: TripRules = DEFAULT_RULES
 ) -> Quarantined:
     """Write the tables ``clean_trips`` and ``rejected_trips``, replacing earlier ones."""
-    spark = trips.sparkSession
-
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{output_folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{output_folder}/{name}")
-
     writes = [
-        lambda: store(clean_trips(trips, rules), "clean_trips"),
-        lambda: store(rejected_trips(trips, rules), "rejected_trips"),
+        lambda: _store(clean_trips(trips, rules), output_folder, "clean_trips"),
+        lambda: _store(rejected_trips(trips, rules), output_folder, "rejected_trips"),
     ]
-    return Quarantined(*run_together(spark, writes))
+    return Quarantined(*run_together(trips.sparkSession, writes))
+
+
+def enrich_with_traffic(trips: DataFrame, output_folder: str) -> DataFrame:
+    """Write the table ``traffic_features``, replacing an earlier one, and return it."""
+    return _store(with_traffic(trips, ["trip_id"]), output_folder, "traffic_features")
+
+
+def _store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

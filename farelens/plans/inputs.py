@@ -20,9 +20,10 @@ def split_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trip_examples(spark, sf_dir, "trip_id", train_test_split())
 
 
-def examples_on_side(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+def examples_on_side(spark: SparkSession, sf_dir: str, name: str, *keep: str) -> DataFrame:
     """The training or test examples with their ``trip_id``. The other trips are never parsed."""
-    return examples(read_table(spark, sf_dir, "trips").where(train_test_split() == name), TRIP_KEY)
+    trips = read_table(spark, sf_dir, "trips").where(train_test_split() == name)
+    return examples(trips, [*TRIP_KEY, *keep])
 
 
 def logged_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -112,3 +112,9 @@ def feature_table_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     store.create(read_table(spark, sf_dir, "trips"))
     store.catch_up(read_table(spark, sf_dir, "trip_feed"))
     return store.read()
+
+
+def traffic_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every valid trip's example with the past hour's traffic in its zone and in the city."""
+    trips = read_table(spark, sf_dir, "trips")
+    return preparation.enrich_with_traffic(trips, scratch_path(spark, "traffic"))

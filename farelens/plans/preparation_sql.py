@@ -89,3 +89,23 @@ _CURRENT_VERSIONS = """(
 
 FEATURE_TABLE_UPSERT = f"""
 SELECT trip_id, {FEATURE_LIST}, label, message_id FROM {described(_CURRENT_VERSIONS)} WHERE valid"""
+
+
+def _zone(end: str) -> str:
+    x, y = f"{end}_longitude", f"{end}_latitude"
+    return f"""CASE WHEN abs({x}) <= 180 AND abs({y}) <= 90 AND {x} != 0 AND {y} != 0
+        THEN floor(20 * {x}) * 10000 + floor(20 * {y}) END"""
+
+
+TRAFFIC_FEATURES = f"""
+WITH asking AS (SELECT *, epoch(pickup) AS began, {_zone("pickup")} AS area FROM {VALID_TRIPS}),
+seen AS (
+    SELECT began + trip_time_in_secs AS ended, {_zone("dropoff")} AS reached,
+        trip_distance AS miles, trip_time_in_secs AS duration
+    FROM asking WHERE trip_time_in_secs BETWEEN 1 AND 86400)
+SELECT trip_id, {FEATURE_LIST}, label,
+    count(ended) AS city_trips, 3600 * sum(miles) / sum(duration) AS city_mph,
+    if(area IS NULL, NULL, count(*) FILTER (reached = area)) AS zone_trips,
+    3600 * sum(miles) FILTER (reached = area) / sum(duration) FILTER (reached = area) AS zone_mph
+FROM asking LEFT JOIN seen ON ended BETWEEN began - 3600 AND began - 1
+GROUP BY trip_id, {FEATURE_LIST}, label, area"""

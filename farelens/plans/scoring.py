@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.functions.trips import pickup_date
-from farelens.jobs import serving
+from farelens.jobs import promotion, serving
 from farelens.jobs.daily_scoring import DailyScores
 from farelens.operators import stored_models
 from farelens.operators.auc import evaluate
@@ -57,5 +57,11 @@ def daily_batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.summary(models)
 
 
+def model_promotion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test a retrained model against the stored ones on new trips, and publish the winner."""
+    tables = (read_table(spark, sf_dir, name) for name in ("trips", "trip_feed", "linear_models"))
+    return promotion.promote_best(*tables, scratch_path(spark, "promotion"))
+
+
 def _test_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return examples_on_side(spark, sf_dir, TEST)

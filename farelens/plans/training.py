@@ -1,13 +1,16 @@
 """Queries that fit models to the trips."""
 
+from datetime import date
+
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.trips import pickup_date, zone_columns
 from farelens.jobs import comparison
-from farelens.learning import classifiers, experiments, grouped, inspection, training, tuning
+from farelens.learning import classifiers, experiments, fares, grouped, inspection, training, tuning
 from farelens.operators.confusion import CELLS
+from farelens.operators.revenue import forecast_revenue
 from farelens.operators.splits import TEST, TRAIN, train_validation_test_split
 from farelens.plans.inputs import examples_on_side, split_examples, trip_examples, upload_folder
 from farelens.runtime import scratch_path
@@ -131,6 +134,19 @@ def zone_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grouped.zone_models(trip_examples(spark, sf_dir, *zone_columns(cells_per_degree=20)))
 
 
+def fare_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every test trip's fare beside its estimate; no rows without trips to learn from."""
+    train, test = (examples_on_side(spark, sf_dir, name, "fare_amount") for name in (TRAIN, TEST))
+    model = fares.fit_fare_model(train)
+    priced = model.transform(test) if model else test.limit(0).selectExpr("*", "0D AS estimate")
+    return priced.select("trip_id", "fare_amount", "estimate")
+
+
+def revenue_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each taxi's forecast and actual revenue for the seven days from 25 March 2013."""
+    return forecast_revenue(read_table(spark, sf_dir, "trips"), date(2013, 3, 25))
+
+
 def _training_set(spark: SparkSession, sf_dir: str) -> training.TrainingSet:
     return training.TrainingSet.of(examples_on_side(spark, sf_dir, TRAIN))
 

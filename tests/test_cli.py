@@ -42,6 +42,8 @@ def run(spark, odd_tables, tmp_path):
         ("audit-files FILES OUT", "file_audit/*.csv"),
         ("quarantine WAREHOUSE OUT", "clean_trips/*.parquet"),
         ("evaluate WAREHOUSE OUT", "roc_curves/*.csv"),
+        ("traffic WAREHOUSE OUT", "traffic_features/*.parquet"),
+        ("forecast WAREHOUSE OUT --start 2013-02-01", "*.parquet"),
         ("ingest FILES OUT", "features/**/*.parquet"),
         ("stream WAREHOUSE OUT --job scoring", "predictions/**/*.parquet"),
         ("stream WAREHOUSE OUT --job hourly-labels", "hourly_labels/**/*.parquet"),
@@ -68,6 +70,12 @@ def test_scoring_days(spark, run, tmp_path):
     assert scores.predictions().count() == 6
 
 
+def test_scoring_refuses_to_run_without_a_published_model(run):
+    run("promote WAREHOUSE MODELS")
+    with pytest.raises(FileNotFoundError, match="published"):
+        run("score-days WAREHOUSE OUT --published MODELS")
+
+
 def test_updating_features(spark, run, tmp_path):
     run("update-features WAREHOUSE OUT --compact")
     assert FeatureStore(spark, str(tmp_path / "OUT")).read().count() == 5
