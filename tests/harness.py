@@ -47,3 +47,22 @@ def metered(rows):
         return True
 
     return rows.where(F.udf(count, "boolean").asNondeterministic()()), counter
+
+
+def with_lost_shuffle_output(frame):
+    """A frame's rows, its rows after half of each shuffle was lost, and the number of shuffles.
+
+    As when an executor is lost: some tasks of each stage run again, and the others do not.
+    """
+    environment = frame.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def shuffles():
+        return set(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))
+
+    earlier, rows = shuffles(), frame.rdd
+    undisturbed, own = rows.collect(), shuffles() - earlier
+    for shuffle in own:
+        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
+            tracker.unregisterMapOutput(shuffle, task, executor)
+    return undisturbed, rows.collect(), len(own)

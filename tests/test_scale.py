@@ -10,7 +10,7 @@ from farelens.cli import QUERIES
 from farelens.operators import running, stored_models
 from farelens.plans import evaluation_sql, live_sql, preparation_sql, scoring_sql
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.harness import setting
+from tests.harness import setting, with_lost_shuffle_output
 
 
 @pytest.fixture
@@ -58,21 +58,9 @@ def test_a_hot_group_with_a_hot_value_is_spread_over_tasks(spark, many_chunks, m
 
 @pytest.mark.parametrize("name", ["metrics_by_taxi", "roc_curve"])
 def test_a_result_survives_the_loss_of_shuffle_output(spark, odd_warehouse, many_chunks, name):
-    """As when an executor is lost: some tasks of each stage run again, and the others do not."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-
-    def shuffles():
-        return set(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))
-
-    frame, earlier = QUERIES[name](spark, odd_warehouse), shuffles()
-    rows = frame.rdd
-    undisturbed, own = rows.collect(), shuffles() - earlier
-    assert len(own) >= 3
-    for shuffle in own:
-        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
-            tracker.unregisterMapOutput(shuffle, task, executor)
-    assert_same_rows(rows.collect(), undisturbed)
+    undisturbed, disturbed, shuffles = with_lost_shuffle_output(QUERIES[name](spark, odd_warehouse))
+    assert shuffles >= 3
+    assert_same_rows(disturbed, undisturbed)
 
 
 def test_a_side_is_broadcast_only_while_it_fits(spark, only_hints, monkeypatch, plan_of):
