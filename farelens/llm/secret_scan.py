@@ -49,6 +49,8 @@ _CLASS_OF_STATE = ("=", *(members for members in _CLASSES for _ in members))
 _STATES = len(_CLASS_OF_STATE)
 _CLASS_SHARE = 0.3
 
+_FINDING = ("kind", "start", "end", "value_start")
+
 
 @dataclass(frozen=True)
 class MarkovRatio:
@@ -112,6 +114,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind, start, end`` of each finding, in code points, end exclusive.
 
+    A finding is a whole match; to redact only the secret in it, cut from its ``value_start``.
     Each rule matches leftmost and without overlap, but findings of different kinds may overlap.
     They are ordered by start and then as in ``BASE_RULES``. The model adds findings of the kind
     ``random``, except where the finding before covers them. Each row is scanned on its own, and
@@ -128,10 +131,11 @@ def scan_secrets(
         return F.transform(
             F.filter(_matches(text, rule), accepted),
             lambda match: F.struct(
-                (match["end"] - F.length(match["value"])).alias("start"),
+                match["start"].alias("start"),
                 F.lit(order).alias("order"),
                 F.lit(rule.kind).alias("kind"),
                 match["end"].alias("end"),
+                (match["end"] - F.length(match["value"])).alias("value_start"),
             ),
         )
 
@@ -145,24 +149,25 @@ def scan_secrets(
     by_rule = [findings(order, rule) for order, rule in enumerate((*BASE_RULES, CANDIDATE))]
     secrets = F.transform(
         let(F.sort_array(F.concat(*by_rule)), without_echoes),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
+        lambda span: F.struct(*(span[name].alias(name) for name in _FINDING)),
     )
     return documents.withColumn("secrets", secrets)
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """``value, end`` of each match. Its offset is the length of all matches and gaps up to it."""
+    """``start, end, value`` of each match, located by the lengths of the matches and gaps."""
 
     def located(whole: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(whole))
         strides = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else whole
-        pairs = F.zip_with(
-            values,
+        spans = F.zip_with(
+            whole,
             _running_sums(strides, F.size(whole)),
-            lambda value, end: F.struct(value.alias("value"), end.alias("end")),
+            lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end")),
         )
-        return F.when(F.size(whole) > 0, pairs).otherwise(F.array())
+        valued = F.zip_with(spans, values, lambda span, value: span.withField("value", value))
+        return F.when(F.size(whole) > 0, valued).otherwise(F.array())
 
     pattern = F.lit(rule.pattern)
     return let(F.regexp_extract_all(text, pattern, 0), located)

@@ -124,7 +124,7 @@ def best_window(text, item, width=5):
 
 def base_secrets(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(SECRET_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -42,7 +42,8 @@ def test_fixed_rules_match_like_regular_expressions(corpus, collected, model):
 
     assert len(rows) == len(texts) + 2
     for row in rows:
-        assert [s for s in row.secrets if s.kind != "random"] == brute_force.base_secrets(row.text)
+        base = [span[:3] for span in row.secrets if span.kind != "random"]
+        assert base == brute_force.base_secrets(row.text)
         assert row.secrets == sorted(row.secrets, key=lambda span: span.start)
     assert {span.kind for row in rows for span in row.secrets} >= {"assign", "access", "hex"}
 
@@ -52,9 +53,9 @@ def test_the_model_adds_bare_keys_and_spares_identifiers(corpus, collected, mode
     keys, names = [random_key(rng) for _ in range(100)], [identifier(rng) for _ in range(100)]
     texts = [f"é {token} ok" for token in keys + names] + [f"token={keys[0]}"]
     found = [row.secrets for row in collected(scan_secrets(corpus(enumerate(texts)), model))]
-    assert sum(spans == [("random", 2, 2 + len(key))] for spans, key in zip(found, keys)) >= 97
+    assert sum(spans == [("random", 2, 2 + len(key), 2)] for spans, key in zip(found, keys)) >= 97
     assert sum(map(bool, found[100:200])) <= 3
-    assert [span.kind for span in found[200]] == ["assign"]
+    assert found[200] == [("assign", 0, 6 + len(keys[0]), 6)]
 
 
 def test_held_out_accuracy_on_labelled_samples(frame):
