@@ -45,6 +45,8 @@ _STATE_NAME = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]", re.IGNO
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED = re.compile(r"[a-zA-Z]*\d+[a-zA-Z][a-zA-Z\d]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a character number of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _INHERITED_SHARE = 0.6
 _SIBLING_SHARE = 0.25
 
@@ -78,7 +80,7 @@ class PageLayout(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._unlinked = 0
-        self.feed(html)
+        self.feed(_ENDLESS_NUMBER.sub("&#0", html))
         self.close()
         self._end_block()
         for container in reversed(self._containers[1:]):

@@ -41,9 +41,10 @@ SURROUNDINGS = """<!DOCTYPE html><html><head><title>Tab</title><style>p {{ margi
         ),
         ("<form><main><p>Inside a page-wide form</p></main></form>", "Inside a page-wide form"),
         ("<div>" * 5_000 + "Deep", "Deep"),
+        ("<p>a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
         ("", ""),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_one_page_on_its_own(body, expected):
     assert PageLayout(SURROUNDINGS.format(body)).text_under(()) == expected
