@@ -27,12 +27,12 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.write(source, source.relative_to(package.parent))
-        target = f"{scratch_path(spark, 'library')}.zip"
-        path = spark._jvm.org.apache.hadoop.fs.Path(target)
-        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_path(spark, 'library')}.zip")
+        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        stream = file_system.create(path, False)
         try:
             stream.write(packed.getvalue())
         finally:
             stream.close()
-        spark.sparkContext.addPyFile(target)
+        spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
         _supplied_contexts.add(spark.sparkContext)
