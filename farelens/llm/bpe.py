@@ -7,9 +7,8 @@ and keeps that from task to task. No row is shuffled. Bytes that are not UTF-8 a
 import base64
 import codecs
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
-from itertools import batched, repeat
 from pathlib import Path
 
 import numpy as np
@@ -26,11 +25,11 @@ from farelens.llm.transducer import Transducer
 # The pieces that the 50,000-token byte-level vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_LENGTH = 40
-_DECODED_IDS_AT_ONCE = 4_096
+_DECODED_IDS_AT_ONCE = 16_384
 _DECODED_ROWS_AT_ONCE = 256
-_REPLACEMENT = "�".encode()
+_REPLACEMENT = "\ufffd".encode()
 
 
 class Tokenizer:
@@ -52,10 +51,10 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. The strings of special tokens are ordinary text."""
-        packed = map(self._pieces.__getitem__, self._splitter.findall(text))
+        packed = map(self._pieces.__getitem__, self._splitter.findall(text, concurrent=False))
         return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode_stream(self, chunks: Iterable[Iterable[int | None]]) -> Iterator[str]:
+    def decode_stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each chunk of ids completes, and lastly what the end of the stream does.
 
         A UTF-8 state machine carries an unfinished character over to the next chunk. Unknown ids
@@ -63,12 +62,15 @@ class Tokenizer:
         """
         machine = codecs.getincrementaldecoder("utf-8")("replace")
         for ids in chunks:
-            yield machine.decode(b"".join(map(self._tokens.get, ids, repeat(_REPLACEMENT))))
+            places = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self._spellings) - 1)
+            spelt = self._spellings.take(places)
+            yield machine.decode(spelt.buffers()[2][: spelt.total_values_length].to_pybytes())
         yield machine.decode(b"", final=True)
 
-    def decode(self, ids: Iterable[int | None]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """The text of a whole sequence of ids."""
-        return "".join(self.decode_stream(batched(ids, _DECODED_IDS_AT_ONCE)))
+        starts = range(0, len(ids), _DECODED_IDS_AT_ONCE)
+        return "".join(self.decode_stream(ids[at : at + _DECODED_IDS_AT_ONCE] for at in starts))
 
     @cached_property
     def _splitter(self) -> regex.Pattern:
@@ -79,8 +81,10 @@ class Tokenizer:
         return _EncodedPieces(Transducer(self.ranks))
 
     @cached_property
-    def _tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _spellings(self) -> pa.BinaryArray:
+        """The bytes of each id, and in the last place what stands for any other."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([tokens.get(rank, _REPLACEMENT) for rank in range(max(tokens) + 2)])
 
 
 class _EncodedPieces(dict):
@@ -148,5 +152,6 @@ def _encoded(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
 
 
 def _decoded(lists: pa.ListArray, tokenizer: Tokenizer) -> pa.Array:
-    sequences = (ids.values.to_numpy(zero_copy_only=False).tolist() for ids in lists)
+    ends = np.cumsum(lists.value_lengths())
+    sequences = np.split(lists.flatten().fill_null(-1).to_numpy(), ends[:-1])
     return pa.array([tokenizer.decode(ids) for ids in sequences], pa.string())
