@@ -91,9 +91,10 @@ def remove_repeated_spans(
                 pairs = zip(utf8(own[piece]), borrowed[piece])
                 yield pa.array([_parsed(*pair, min_words) for pair in pairs], _PARSE)
 
+    # Rows without an id are spread by their text, since null keys would all go to one task.
     return with_derived(
-        documents.join(references, number == F.col(key), "left"),
-        parse(text, F.col(found)),
+        documents.join(references, F.coalesce(number, F.xxhash64(text)) == F.col(key), "left"),
+        parse(text, F.when(number.isNotNull(), F.col(found))),
         lambda parsed: {
             "kept_text": parsed["kept"].cast("string"),
             "n_words": parsed["n_words"],

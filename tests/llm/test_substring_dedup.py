@@ -27,8 +27,10 @@ def test_a_match_across_a_factor_boundary_is_not_lost():
     assert long_factors(b"a b c d e f".split(), reference, 3) == [(0, 4, 1, 0), (2, 3, 2, 11)]
 
 
-def test_dense_overlaps_across_pieces_and_blocks(corpus, collected, monkeypatch):
-    monkeypatch.setattr(window_index, "TEXT_BYTES_PER_PIECE", 2_000)
+@pytest.mark.parametrize("fan_out", [8_192, 3, 2])
+def test_dense_overlaps_across_pieces_blocks_and_hops(corpus, collected, monkeypatch, fan_out):
+    monkeypatch.setattr(window_index, "TEXT_BYTES_PER_BUCKET", 2_000)
+    monkeypatch.setattr(window_index, "FAN_OUT", fan_out)
     rng = random.Random(1)
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(-500, 500), 120)]
     rows = [(number, " ".join(rng.choices("abcd", k=rng.randrange(70)))) for number in ids]
