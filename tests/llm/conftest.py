@@ -4,6 +4,8 @@ from farelens.runtime import small_table
 
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING = ("key", "_key", "_facts", "_value", "id", "_id", "_lane", "document", "count", "a.b")
+# Names of result columns, which an operator has to replace.
+STALE = ("text", "matches", "secrets", "token_ids", "shard", "n_removed", "score", "fingerprint")
 
 
 @pytest.fixture
@@ -22,7 +24,9 @@ def corpus(frame):
     """Makes documents of (id, text) rows, always with extra columns whose names could clash."""
 
     def make(rows, schema="doc_id long, text string"):
-        return frame(rows, schema).selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
+        given = frame(rows, schema)
+        extra = (name for name in (*CLASHING, *STALE) if name not in given.columns)
+        return given.selectExpr("*", *(f"'mine' AS `{name}`" for name in extra))
 
     return make
 
