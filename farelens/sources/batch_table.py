@@ -81,10 +81,6 @@ class BatchTable:
         whole, added = self._live(None)
         return self._scan(whole), self._scan(added)
 
-    def read_added(self, number: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._scan(list(self._finished(self._span_of(number), _prefix(number, _ADDED))))
-
     def _live(self, before: int | None) -> tuple[list[Batch], list[Batch]]:
         added = []
         for span in self._spans(self.folder, _LEVELS):

@@ -59,7 +59,7 @@ def test_batch_table_shows_finished_batches_once(spark, tmp_path):
     table.append(spark.range(8, 9), 2)
     assert ids(table.read()) == [7, 8]
     assert ids(table.read(before=1)) == [0, 1]
-    assert ids(table.read_added(1)) == [2]
+    assert [ids(part) for part in table.read_parts()] == [[7], [8]]
 
 
 def test_a_step_lists_no_more_folders_in_an_old_table(spark, tmp_path, monkeypatch):
