@@ -1,5 +1,6 @@
 """Edit similarity of two lines."""
 
+from itertools import zip_longest
 from os.path import commonprefix
 
 
@@ -8,6 +9,8 @@ def similar(left: str, right: str, min_similarity: float) -> bool:
     allowed = int((1 - min_similarity) * max(len(left), len(right)) + 1e-9)
     if abs(len(left) - len(right)) > allowed:
         return False
+    if _word_by_word_cost(left, right) <= allowed:
+        return True
     for _ in range(2):
         shared = len(commonprefix([left, right]))
         left, right = left[shared:][::-1], right[shared:][::-1]
@@ -28,3 +31,9 @@ def levenshtein(left: str, right: str) -> int:
         down = (rises & diagonal) << 1
         rises, falls = (down | ~(diagonal | up)) & everywhere, up & diagonal & everywhere
     return len(right) + rises.bit_count() - falls.bit_count()
+
+
+def _word_by_word_cost(left: str, right: str) -> int:
+    """An upper bound on the distance, in linear time: retype each differing word and its space."""
+    pairs = zip_longest(left.split(" "), right.split(" "))
+    return sum(max(len(one or ""), len(other or "")) + 1 for one, other in pairs if one != other)

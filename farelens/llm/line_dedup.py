@@ -6,10 +6,11 @@ their text fetched, to verify the edit similarity. Of each connected group one o
 """
 
 import math
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, combinations, pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,8 @@ def block_masks(max_distance: int, lines: int) -> list[int]:
 
 def describe_lines(texts: pa.Array) -> pa.Array:
     """Per text, each non-blank line's number, bytes, digest and fingerprint of distinct words."""
-    numbers, sizes, digests, features, per_text = [], [], [], [], []
+    numbers, sizes, digests, per_text = [], [], [], []
+    hashes, ends = array("Q"), [0]
     for lines in _words_by_line(texts):
         before = len(numbers)
         for number, words in enumerate(lines):
@@ -103,14 +105,14 @@ def describe_lines(texts: pa.Array) -> pa.Array:
                 numbers.append(number)
                 sizes.append(len(normal))
                 digests.append(xxh3_128_digest(normal))
-                features.append(set(words))
+                hashes.extend(map(xxh3_64_intdigest, set(words)))
+                ends.append(len(hashes))
         per_text.append(len(numbers) - before)
-    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(features)), np.uint64)
     described = {
         "line_no": pa.array(numbers, pa.int32()),
         "bytes": pa.array(sizes, pa.int32()),
         "digest": pa.array(digests, pa.binary()),
-        "fingerprint": pa.array(majority_bits(hashes, list(map(len, features)))),
+        "fingerprint": pa.array(majority_bits(np.asarray(hashes, np.uint64), np.diff(ends))),
     }
     return list_array(pa.record_batch(described).to_struct_array(), per_text)
 

@@ -10,7 +10,7 @@ from farelens.llm import edit_distance, line_dedup
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, edited, prose
 
-LINES = st.text("abé🙂", max_size=80)
+LINES = st.text("ab é🙂", max_size=80)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
