@@ -51,6 +51,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger side comes back unmarked, and Spark joins it by shuffling.
     """
     stored = checkpoint(rows)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the rows, which this reads once, take at most ``BROADCAST_BYTES``."""
     texts = [
         stored[field.name].cast("string")
         for field in stored.schema
@@ -58,7 +63,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     ]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(stored.columns) + 1)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return size <= BROADCAST_BYTES
 
 
 def look_up(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
