@@ -5,7 +5,6 @@ and keeps that from task to task. No row is shuffled. Bytes that are not UTF-8 a
 """
 
 import base64
-import codecs
 from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
@@ -21,6 +20,7 @@ from farelens.llm.batches import list_array, text_function
 from farelens.llm.columns import column, decodable_text_of, with_derived
 from farelens.llm.shipping import ship_library
 from farelens.llm.transducer import Transducer
+from farelens.llm.utf8_stream import Utf8Stream
 
 # The pieces that the 50,000-token byte-level vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,12 +60,12 @@ class Tokenizer:
         A UTF-8 state machine carries an unfinished character over to the next chunk. Unknown ids
         and bytes that make no character become U+FFFD.
         """
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
+        machine = Utf8Stream()
         for ids in chunks:
             places = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self._spellings) - 1)
             spelt = self._spellings.take(places)
-            yield machine.decode(spelt.buffers()[2][: spelt.total_values_length].to_pybytes())
-        yield machine.decode(b"", final=True)
+            yield machine.feed(spelt.buffers()[2][: spelt.total_values_length].to_pybytes())
+        yield machine.finish()
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a whole sequence of ids."""
