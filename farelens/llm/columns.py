@@ -66,7 +66,7 @@ def with_facts(rows: DataFrame, key: Column, facts: DataFrame, derive: Derive) -
     """Look each row's ``key`` up in ``facts`` and add the columns that ``derive`` makes from that.
 
     ``facts`` has a unique column ``key``. ``derive`` gets the other columns as a struct, which is
-    null where the key is missing.
+    null where the key is missing. For keys that very many rows share, see ``lookups``.
     """
     found_key, found = spare_name(rows, "key"), spare_name(rows, "facts")
     values = F.struct(*(name for name in facts.columns if name != "key"))

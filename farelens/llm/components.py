@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.llm.lookups import salted_join
 from farelens.llm.shipping import ship_library
 from farelens.runtime import checkpoint
 
@@ -65,6 +66,5 @@ def _settled(stars: DataFrame) -> bool:
 
 def _move_to_smallest_neighbour(stars: DataFrame) -> DataFrame:
     lowest = stars.groupBy("node").agg(F.min("root").alias("lower"))
-    # Stored, so that the join has a plain shuffle on both sides and Spark can split a large star.
-    joined = stars.join(checkpoint(lowest.withColumnRenamed("node", "root")), "root", "left")
+    joined = salted_join(stars, lowest.withColumnRenamed("node", "root"), ["root"], "left")
     return joined.select("node", F.coalesce("lower", "root").alias("root"))

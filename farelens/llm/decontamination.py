@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.columns import column, let, text_of, with_facts
+from farelens.llm.columns import column, let, spare_name, text_of
+from farelens.llm.lookups import lookup_join, with_shared_facts
 from farelens.runtime import broadcast_if_small, checkpoint, union_all
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -60,7 +61,7 @@ def flag_contamination(
     no_matches = F.array().cast(
         "array<struct<item_id: long, similarity: double, first_word: int, n_words: int>>"
     )
-    return with_facts(
+    return with_shared_facts(
         documents,
         _text_key(text_of(text_col)),
         _matches_by_text(documents, benchmark, text_col, rules),
@@ -78,9 +79,10 @@ def decontaminate(
     rules: MatchRules = MatchRules(),
 ) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, unchanged."""
-    found = _matches_by_text(documents, benchmark, text_col, rules)
-    text = F.coalesce(documents[text_col], F.lit(""))
-    return documents.join(found, _text_key(text) == found["key"], "left_anti")
+    key = spare_name(documents, "key")
+    found = _matches_by_text(documents, benchmark, text_col, rules).select(F.col("key").alias(key))
+    keyed = documents.withColumn(key, _text_key(text_of(text_col)))
+    return lookup_join(keyed, found, [key], "left_anti").drop(key)
 
 
 def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
@@ -117,7 +119,7 @@ def _matches_by_text(
     merit = F.struct("similarity", -F.col("first_word"), "n_words")
     best = verified.groupBy("key", "item_id").agg(F.max_by(match, merit).alias("match"))
     matches = F.sort_array(F.collect_list("match")).alias("matches")
-    return broadcast_if_small(best.groupBy("key").agg(matches))
+    return best.groupBy("key").agg(matches)
 
 
 def _search(texts: DataFrame, items: DataFrame, width: int, rules: MatchRules) -> DataFrame:
@@ -160,7 +162,8 @@ def _windows(texts: DataFrame, items: DataFrame, width: int, min_similarity: flo
         .groupBy("key")
         .agg(F.collect_list(F.struct("size", "first_word")).alias("wanted"))
     )
-    suspects = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]).join(wanted, "key")
+    copies = lookup_join(texts, wanted.select("key"), ["key"], "left_semi")
+    suspects = copies.dropDuplicates(["key"]).join(wanted, "key")
     hashes = let(words_of(F.col("text")), lambda words: _shingle_hashes(words, width))
     return (
         suspects.select("key", "wanted", hashes.alias("hashes"))

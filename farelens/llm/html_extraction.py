@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.batches import pieces, text_function
-from farelens.llm.columns import decodable_text_of, text_of, with_facts
+from farelens.llm.columns import decodable_text_of, text_of
+from farelens.llm.lookups import lookup_join, with_shared_facts
 from farelens.llm.page_layout import PageLayout
 from farelens.llm.shipping import ship_library
-from farelens.runtime import broadcast_if_small, checkpoint
+from farelens.runtime import checkpoint
 
 MIN_SHARE = 0.1
 MIN_VOTES = 2
@@ -44,10 +45,10 @@ def winning_paths(
     vote = text_function(_best_paths, "string")
     tally = ballots.where("host != ''").select("host", vote(F.col("html")).alias("path"))
     votes = checkpoint(tally.groupBy("host", "path").count()).where("path IS NOT NULL")
-    turnout = broadcast_if_small(votes.groupBy("host").agg(F.sum("count").alias("turnout")))
+    turnout = votes.groupBy("host").agg(F.sum("count").alias("turnout"))
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
     return (
-        votes.join(turnout, "host")
+        lookup_join(votes, turnout, ["host"])
         .where(F.col("count") >= F.greatest(F.col("turnout") * min_share, F.lit(min_votes)))
         .groupBy("host")
         .agg(ranking["path"].alias("paths"))
@@ -70,10 +71,10 @@ def extract_main_text(
     ship_library(pages.sparkSession)
     winners = winning_paths(pages, url_col, html_col) if paths is None else paths
     extract = F.arrow_udf(_extracted, "string")
-    return with_facts(
+    return with_shared_facts(
         pages,
         host_of(text_of(url_col)),
-        broadcast_if_small(winners.select(F.col("host").alias("key"), "paths")),
+        winners.select(F.col("host").alias("key"), "paths"),
         lambda found: {text_col: extract(decodable_text_of(html_col), found["paths"])},
     )
 

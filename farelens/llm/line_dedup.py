@@ -24,6 +24,7 @@ from farelens.llm.columns import column, constant_array, document_key, let, text
 from farelens.llm.components import connected_components
 from farelens.llm.edit_distance import similar
 from farelens.llm.fingerprints import majority_bits
+from farelens.llm.lookups import lookup_join
 from farelens.runtime import broadcast_if_small, checkpoint
 
 TILE_LINES = 2_048
@@ -67,8 +68,8 @@ def dedup_lines(
     )
     lines = _distinct_lines(texts)
     grouped = checkpoint(lines.join(connected_components(_links(texts, lines, rules)), "node"))
-    firsts = broadcast_if_small(grouped.groupBy("root").agg(F.min("place").alias("first")))
-    echoes = grouped.join(firsts, "root").where("place != first").select("node")
+    firsts = grouped.groupBy("root").agg(F.min("place").alias("first"))
+    echoes = lookup_join(grouped, firsts, ["root"]).where("place != first").select("node")
     kept = (
         lines.join(broadcast_if_small(echoes), "node", "left_anti")
         .groupBy(F.col("place.document").alias("key"))

@@ -19,6 +19,7 @@ from farelens.llm.batches import text_function, utf8
 from farelens.llm.columns import constant_array, document_key, spare_name, text_of
 from farelens.llm.components import connected_components
 from farelens.llm.fingerprints import majority_bits
+from farelens.llm.lookups import lookup_join, salted_join
 from farelens.runtime import broadcast_if_small, checkpoint
 
 SHINGLE_WORDS = 3
@@ -54,7 +55,7 @@ def near_duplicate_groups(
     null id takes part, and ``component_id`` is null only if its whole group has no id.
     """
     rows = _fingerprinted(documents, id_col, text_col, shingle_words)
-    return rows.join(_group_leaders(rows, max_distance), "fingerprint").select(
+    return salted_join(rows, _group_leaders(rows, max_distance), ["fingerprint"]).select(
         F.when(~F.col("document.unnumbered"), F.col("document.id")).alias(id_col),
         "fingerprint",
         F.when(~F.col("leader.unnumbered"), F.col("leader.id")).alias("component_id"),
@@ -145,8 +146,8 @@ def _group_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("document").alias("earliest")))
     roots = connected_components(close_fingerprints(distinct, max_distance))
     linked = checkpoint(distinct.join(roots.toDF("fingerprint", "root"), "fingerprint"))
-    leaders = broadcast_if_small(linked.groupBy("root").agg(F.min("earliest").alias("leader")))
-    led = linked.join(leaders, "root").select("fingerprint", "leader")
+    leaders = linked.groupBy("root").agg(F.min("earliest").alias("leader"))
+    led = lookup_join(linked, leaders, ["root"]).select("fingerprint", "leader")
     everyone = distinct.join(led, "fingerprint", "left")
     return checkpoint(everyone.withColumn("leader", F.coalesce("leader", "earliest")))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm.batches import pieces, utf8
 from farelens.llm.columns import column, spare_name, text_of, with_derived
+from farelens.llm.lookups import salted_join
 from farelens.llm.window_index import reference_links
 from farelens.runtime import broadcast_if_small, checkpoint
 
@@ -79,7 +80,7 @@ def remove_repeated_spans(
     key, found = spare_name(documents, "id"), spare_name(documents, "reference")
     block = F.struct("source", (F.col("block") * block_words).alias("start"), "words")
     references = (
-        links.join(blocks, ["source", "block"])
+        salted_join(links, blocks, ["source", "block"])
         .groupBy(F.col("id").alias(key))
         .agg(F.collect_set(block).alias(found))
     )
