@@ -5,9 +5,10 @@ fingerprints, a multi-index of fingerprint blocks finds every item within a Hamm
 window, and the exact weighted Jaccard similarity of their shingles decides. A shingle weighs as
 much as it occurs, in the fingerprint and in the similarity.
 
-A window in which less than ``min_similarity`` of the shingles belong to any item of its size
-cannot reach that similarity. Such windows, nearly all, are never fingerprinted; this changes no
-result.
+A shingle is *known* if an item of the window's size has it. A window in which less than
+``min_similarity`` of the shingles are known cannot reach that similarity, and one with an unknown
+shingle at its edge is no more similar than its neighbour without it. Only the windows that these
+two bounds leave are fingerprinted. A most similar one is always among them.
 """
 
 from dataclasses import dataclass
@@ -26,13 +27,13 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 class MatchRules:
     """When a window counts as a copy of an item.
 
-    At similarity 0.8 two fingerprints differ in 10 bits on average, and in more than 15 about
-    once in 40 times; closer copies differ less, and literal ones not at all.
+    At similarity 0.8 two fingerprints differ in 10 bits on average, and in more than 17 about
+    once in 170 times; closer copies differ less, and literal ones not at all.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 15
+    radius: int = 17
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius <= 64:
@@ -53,10 +54,10 @@ def flag_contamination(
     """Add ``contaminated`` and ``matches``, the best window for each item that a text holds.
 
     ``benchmark`` has ``item_id`` and ``text``. A match is ``item_id, similarity, first_word,
-    n_words``, with words counted from 0; of equally good windows the first is given. Each row is
-    judged by its text alone, so ids may be null or repeat in both tables. A text shorter than an
-    item is one window. An item shorter than a shingle must occur literally; one without words
-    matches nothing.
+    n_words``, with words counted from 0; of equally good copies the first is given. Each row is
+    judged by its text alone, so ids may be null or repeat in both tables. Texts and items of any
+    length are read whole, and a text shorter than an item is one window. An item shorter than a
+    shingle must occur literally. A null or wordless text or item matches nothing.
     """
     no_matches = F.array().cast(
         "array<struct<item_id: long, similarity: double, first_word: int, n_words: int>>"
@@ -156,7 +157,7 @@ def _windows(texts: DataFrame, items: DataFrame, width: int, min_similarity: flo
         .groupBy("key", "size")
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
-    starts = _dense_starts(F.col("places"), F.col("size"), min_similarity)
+    starts = _promising_starts(F.col("places"), F.col("size"), min_similarity)
     wanted = broadcast_if_small(
         places.select("key", "size", F.explode(starts).alias("first_word"))
         .groupBy("key")
@@ -165,24 +166,32 @@ def _windows(texts: DataFrame, items: DataFrame, width: int, min_similarity: flo
     copies = lookup_join(texts, wanted.select("key"), ["key"], "left_semi")
     suspects = copies.dropDuplicates(["key"]).join(wanted, "key")
     hashes = let(words_of(F.col("text")), lambda words: _shingle_hashes(words, width))
+
+    def inside_text(window: Column) -> Column:
+        latest = F.greatest(F.size("hashes") - window["size"], F.lit(0))
+        return window.withField("first_word", F.least(window["first_word"], latest))
+
     return (
         suspects.select("key", "wanted", hashes.alias("hashes"))
-        .select("key", "hashes", F.inline("wanted"))
-        .where("first_word <= greatest(size(hashes) - size, 0)")
+        .select("key", "hashes", F.inline(F.array_distinct(F.transform("wanted", inside_text))))
         .selectExpr("key", "size", "first_word", "slice(hashes, first_word + 1, size) AS window")
     )
 
 
-def _dense_starts(places: Column, size: Column, share: float) -> Column:
-    """The starts of all windows of ``size`` that are filled to ``share`` by the sorted places."""
+def _promising_starts(places: Column, size: Column, share: float) -> Column:
+    """Those sorted places of known shingles from which a window of ``size`` is filled to ``share``.
+
+    A window is left out if one step back would trade an unknown last shingle for a known first.
+    """
     needed = F.greatest(F.ceil(size * share - 1e-9).cast("int"), F.lit(1))
 
-    def opened_by(place: Column, index: Column) -> Column:
-        last_needed = F.get(places, index + needed - 1)
-        earliest = F.greatest(last_needed - size + 1, F.get(places, index - 1) + 1, F.lit(0))
-        return F.when(last_needed - place < size, F.sequence(earliest, place))
+    def promising(place: Column, index: Column) -> Column:
+        filled = F.coalesce(F.get(places, index + needed - 1) - place < size, F.lit(False))
+        follows_known = F.get(places, index - 1).eqNullSafe(place - 1)
+        last_places = F.slice(places, index + needed, size - needed + 1)
+        return filled & (~follows_known | F.array_contains(last_places, place + size - 1))
 
-    return F.flatten(F.array_compact(F.transform(places, opened_by)))
+    return F.filter(places, promising)
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
@@ -247,9 +256,11 @@ def _weighted_jaccard(left: Column, right: Column) -> Column:
     """The sum over shingles of the smaller count, divided by the sum of the larger."""
 
     def occurrences(ordered: Column) -> Column:
-        return F.transform(
-            ordered, lambda value, at: F.xxhash64(value, at - F.array_position(ordered, value))
-        )
+        def with_number(value: Column, at: Column) -> Column:
+            earlier = at + 1 - F.array_position(ordered, value)
+            return F.xxhash64(value, F.when(F.get(ordered, at - 1) == value, earlier).otherwise(0))
+
+        return F.transform(ordered, with_number)
 
     numbered = [let(F.sort_array(hashes), occurrences) for hashes in (left, right)]
     return let(
