@@ -6,8 +6,10 @@ explains it far better than the second.
 """
 
 import math
+import operator
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -117,7 +119,7 @@ def scan_secrets(
     A finding is a whole match; to redact only the secret in it, cut from its ``value_start``.
     Each rule matches leftmost and without overlap, but findings of different kinds may overlap.
     They are ordered by start and then as in ``BASE_RULES``. The model adds findings of the kind
-    ``random``, except where the finding before covers them. Each row is scanned on its own, and
+    ``random``, except where an earlier finding covers them. Each row is scanned on its own, and
     a null or empty text has no findings.
     """
     text = text_of(text_col)
@@ -140,10 +142,13 @@ def scan_secrets(
         )
 
     def without_echoes(spans: Column) -> Column:
-        return F.filter(
-            spans,
-            lambda span, at: (span["kind"] != CANDIDATE.kind)
-            | (span["end"] > F.coalesce(F.get(spans, at - 1)["end"], F.lit(0))),
+        return let(
+            _running(F.greatest, spans["end"], F.size(spans)),
+            lambda covered: F.filter(
+                spans,
+                lambda span, at: (span["kind"] != CANDIDATE.kind)
+                | (span["end"] > F.zeroifnull(F.get(covered, at - 1))),
+            ),
         )
 
     by_rule = [findings(order, rule) for order, rule in enumerate((*BASE_RULES, CANDIDATE))]
@@ -163,7 +168,7 @@ def _matches(text: Column, rule: Rule) -> Column:
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else whole
         spans = F.zip_with(
             whole,
-            _running_sums(strides, F.size(whole)),
+            _running(operator.add, strides, F.size(whole)),
             lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end")),
         )
         valued = F.zip_with(spans, values, lambda span, value: span.withField("value", value))
@@ -173,12 +178,14 @@ def _matches(text: Column, rule: Rule) -> Column:
     return let(F.regexp_extract_all(text, pattern, 0), located)
 
 
-def _running_sums(values: Column, count: Column) -> Column:
-    """Running sums by doubling, since appending to an array one by one takes quadratic time."""
+def _running(combine: Callable[[Column, Column], Column], values: Column, count: Column) -> Column:
+    """Running sums or maxima by doubling, as appending one by one would take quadratic time."""
 
-    def doubled(sums: Column, level: Column) -> Column:
+    def doubled(so_far: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+        return F.transform(
+            so_far, lambda own, at: combine(own, F.zeroifnull(F.get(so_far, at - reach)))
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, doubled)
 

@@ -58,6 +58,13 @@ def test_the_model_adds_bare_keys_and_spares_identifiers(corpus, collected, mode
     assert found[200] == [("assign", 0, 6 + len(keys[0]), 6)]
 
 
+def test_the_model_repeats_no_part_of_an_assigned_value(corpus, collected, model):
+    rng = random.Random(4)
+    assigned, bare = "token=" + ".".join(random_key(rng) for _ in range(3)), random_key(rng)
+    (row,) = collected(scan_secrets(corpus([(1, f"{assigned} {bare}")]), model))
+    assert [row.text[span.start : span.end] for span in row.secrets] == [assigned, bare]
+
+
 def test_held_out_accuracy_on_labelled_samples(frame):
     rng = random.Random(3)
     samples = [(random_key(rng), True) if n % 2 else (identifier(rng), False) for n in range(900)]
