@@ -41,7 +41,10 @@ _NOISE_WORDS = frozenset(
     reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
-_STATE_NAME = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]", re.IGNORECASE)
+# A header with one of these words in its names heads the article, not the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Names such as "layout-with-sidebar", which say what an element has and not what it is.
+_STATE_NAME = re.compile(r"(?i)(?:(?:.*[-_])?(?:has|with|without|no)|is|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED = re.compile(r"[a-zA-Z]*\d+[a-zA-Z][a-zA-Z\d]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -118,7 +121,8 @@ class PageLayout(HTMLParser):
 
         named = {name: value or "" for name, value in attrs}
         outer = self._open[-1]
-        noise = outer.noise and tag != "main" or self._is_noise(tag, named)
+        is_main = "main" in (tag, named.get("role"))
+        noise = outer.noise and not is_main or self._is_noise(tag, named)
         container = outer.container
         if tag in _CONTAINERS and not noise and (step := _step(tag, named)) != "section":
             container = len(self._containers)
@@ -186,7 +190,7 @@ class PageLayout(HTMLParser):
         }
         return bool(
             words & _NOISE_WORDS
-            or ("header" in words and not in_article)
+            or ("header" in words and not in_article and not words & _ARTICLE_WORDS)
             or named.get("role") in _NOISE_ROLES
             or "hidden" in named
             or named.get("aria-hidden") == "true"

@@ -40,11 +40,17 @@ SURROUNDINGS = """<!DOCTYPE html><html><head><title>Tab</title><style>p {{ margi
             "Kept a b",
         ),
         ("<form><main><p>Inside a page-wide form</p></main></form>", "Inside a page-wide form"),
+        ("<form><div role=main><p>Marked by its role</p></div></form>", "Marked by its role"),
+        ("<div class=layout-with-sidebar><p>Story</p><div class=sidebar>More</div></div>", "Story"),
+        (
+            f"<div class=site-header>Site</div><div><div class=post-header>Title</div><p>{STORY}",
+            f"Title {STORY}",
+        ),
         ("<div>" * 5_000 + "Deep", "Deep"),
         ("<p>a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
         ("", ""),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_one_page_on_its_own(body, expected):
     assert PageLayout(SURROUNDINGS.format(body)).text_under(()) == expected
