@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from farelens.llm import tiles
 from farelens.llm.batches import list_array, runs, text_function, utf8, whole_groups
 from farelens.llm.columns import column, constant_array, document_key, let, text_of, with_facts
 from farelens.llm.components import connected_components
@@ -67,7 +68,7 @@ def dedup_lines(
         document_key(id_col, text_col).alias("document"), text_of(text_col).alias("text")
     )
     lines = _distinct_lines(texts)
-    grouped = checkpoint(lines.join(connected_components(_links(texts, lines, rules)), "node"))
+    grouped = checkpoint(lines.join(_groups(texts, lines, rules), "node"))
     firsts = grouped.groupBy("root").agg(F.min("place").alias("first"))
     echoes = lookup_join(grouped, firsts, ["root"]).where("place != first").select("node")
     kept = (
@@ -136,12 +137,37 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     return checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _links(texts: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
-    """Enough of the verified pairs of nodes to connect every group."""
+def _groups(texts: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
+    """``node, root`` for each line that is linked to another."""
     masks = block_masks(rules.max_distance, lines.count())
+    masked = lines.select("*", F.posexplode(constant_array(masks, "long")).alias("mask_no", "mask"))
+    entries = masked.select(
+        "mask_no",
+        "fingerprint",
+        "node",
+        F.expr("xxhash64(mask_no, fingerprint & mask) AS bucket"),
+        F.greatest(F.lit(1 / TILE_LINES), F.col("bytes") / TILE_BYTES).alias("load"),
+    )
+    links_in = partial(_links, texts, lines, masks=masks, rules=rules)
+    crowded = tiles.crowded_buckets(entries)
+    groups = connected_components(links_in(tiles.ring_tiles(entries, crowded)))
+
+    unfinished = crowded.where(F.col("parts") > tiles.COMPLETE_RING)
+    if unfinished.isEmpty():
+        return groups
+    members = lookup_join(entries, unfinished, ["bucket"], "left_semi").join(groups, "node", "left")
+    rooted = checkpoint(members.withColumn("root", F.coalesce("root", "node")))
+    return connected_components(groups.union(links_in(tiles.outsider_tiles(rooted))))
+
+
+def _links(
+    texts: DataFrame, lines: DataFrame, tiled: DataFrame, masks: list[int], rules: LineRules
+) -> DataFrame:
+    """Enough of the verified pairs of nodes to connect all that is similar within a tile."""
+    entries = tiled.drop("bucket", "load")
     suspects = checkpoint(
-        _by_tile(_tiles(lines, masks)).mapInArrow(
-            partial(_suspects, masks=masks, rules=rules), "tile long, mask_no int, node long"
+        _by_tile(entries).mapInArrow(
+            partial(_suspects, masks=masks, rules=rules), entries.drop("fingerprint").schema
         )
     )
     wanted = (
@@ -159,32 +185,15 @@ def _links(texts: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
-def _tiles(lines: DataFrame, masks: list[int]) -> DataFrame:
-    """Deal the lines out to tiles of bounded size, so that any two of one bucket share a tile.
-
-    A crowded bucket is cut into parts, and each two parts make a tile.
-    """
-    entries = lines.select(
-        "*", F.posexplode(constant_array(masks, "long")).alias("mask_no", "mask")
-    ).withColumn("bucket", F.expr("xxhash64(mask_no, fingerprint & mask)"))
-    load = F.greatest(F.count("*") / TILE_LINES, F.sum("bytes") / TILE_BYTES)
-    sizes = entries.groupBy("bucket").agg(F.ceil(2 * load).cast("int").alias("parts"))
-    crowded = broadcast_if_small(sizes.where("parts > 2"))
-
-    own = F.pmod(F.hash("node"), "parts")
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return (
-        entries.join(crowded, "bucket", "left")
-        .withColumn("other", F.explode_outer(others))
-        .select(tile.alias("tile"), "mask_no", "fingerprint", "node")
-    )
-
-
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile")
 
 
+def _known_groups(batch: pa.RecordBatch) -> np.ndarray:
+    """Each row's ``root`` from an earlier pass; without one, every node stands alone."""
+    return batch["root" if "root" in batch.schema.names else "node"].to_numpy()
+
+
 def _close_pairs(
     fingerprints: np.ndarray, earlier_masks: list[int], max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -204,15 +213,16 @@ def _close_pairs(
 def _suspects(
     batches: Iterator[pa.RecordBatch], masks: list[int], rules: LineRules
 ) -> Iterator[pa.RecordBatch]:
-    """Keep the rows that are in a close pair of their tile."""
+    """Keep the rows that are close to a row of another group in their tile."""
     for batch in whole_groups(batches, "tile"):
         fingerprints, mask_nos = batch["fingerprint"].to_numpy(), batch["mask_no"].to_numpy()
-        paired = np.zeros(batch.num_rows, bool)
+        groups, paired = _known_groups(batch), np.zeros(batch.num_rows, bool)
         for tile in runs(batch["tile"].to_numpy()):
             earlier = masks[: mask_nos[tile.start]]
             for left, right in _close_pairs(fingerprints[tile], earlier, rules.max_distance):
-                paired[tile][left] = paired[tile][right] = True
-        yield batch.select(["tile", "mask_no", "node"]).filter(paired)
+                apart = groups[tile][left] != groups[tile][right]
+                paired[tile][left[apart]] = paired[tile][right[apart]] = True
+        yield batch.drop_columns("fingerprint").filter(paired)
 
 
 def _verified(
@@ -222,10 +232,10 @@ def _verified(
     for batch in whole_groups(batches, "tile"):
         fingerprints, mask_nos = batch["fingerprint"].to_numpy(), batch["mask_no"].to_numpy()
         normal = [b" ".join(words).decode() for (words,) in _words_by_line(batch["line"])]
-        links = []
+        groups, links = _known_groups(batch), []
         for tile in runs(batch["tile"].to_numpy()):
             lines, earlier = normal[tile], masks[: mask_nos[tile.start]]
-            tree = np.arange(len(lines))
+            tree = groups[tile].copy()
             for lefts, rights in _close_pairs(fingerprints[tile], earlier, rules.max_distance):
                 apart = tree[lefts] != tree[rights]
                 for one, other in zip(lefts[apart].tolist(), rights[apart].tolist()):
