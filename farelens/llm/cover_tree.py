@@ -11,6 +11,7 @@ import numpy as np
 LEAF_POINTS = 256
 FAN_OUT = 8
 MISSING = np.iinfo(np.int64).min
+NO_FLOOR = MISSING + 1
 
 _BASE = 2.0
 _ROUNDING = 1e-9
@@ -23,7 +24,7 @@ class Node:
         self.points, self.members, self._leaf_points = points, members, leaf_points
         self.centre = points[members[0]]
         self.norm = float(np.linalg.norm(self.centre))
-        self.radius = float(_distances(points[members], self.centre).max())
+        self.radius = float(distances(points[members], self.centre).max())
         self.is_leaf = len(members) <= leaf_points or self.radius == 0
 
     @cached_property
@@ -34,12 +35,12 @@ class Node:
         before it (separation), and every point goes to its nearest centre (covering).
         """
         own = self.points[self.members]
-        centres, nearest, owner = [0], _distances(own, own[0]), np.zeros(len(own), np.intp)
+        centres, nearest, owner = [0], distances(own, own[0]), np.zeros(len(own), np.intp)
         while len(centres) < FAN_OUT and nearest.max() > self.radius / _BASE:
             centres.append(int(nearest.argmax()))
-            distances = _distances(own, own[centres[-1]])
-            owner[distances < nearest] = centres[-1]
-            nearest = np.minimum(nearest, distances)
+            to_newest = distances(own, own[centres[-1]])
+            owner[to_newest < nearest] = centres[-1]
+            nearest = np.minimum(nearest, to_newest)
         owner[centres] = -1
         groups = (np.append(centre, np.flatnonzero(owner == centre)) for centre in centres)
         return [Node(self.points, self.members[group], self._leaf_points) for group in groups]
@@ -49,7 +50,8 @@ class DualTreeSearch:
     """Each query's ``k`` best rows of the data, by falling integer inner product, then rising id.
 
     ``scores`` and ``ids`` have a row per query, with the score ``MISSING`` where the candidates
-    ran out. A row with the query's own id is no candidate. ``products`` counts the pairs scored.
+    ran out. A row with the query's own id is no candidate, nor is one that scores less than the
+    query's entry in ``floors``. ``products`` counts the pairs scored.
     """
 
     def __init__(
@@ -60,8 +62,10 @@ class DualTreeSearch:
         data: np.ndarray,
         k: int,
         leaf_points: int = LEAF_POINTS,
+        floors: np.ndarray | int = NO_FLOOR,
     ) -> None:
-        self.scores = np.full((len(queries), k), MISSING)
+        too_low = np.reshape(floors, (-1, 1)) - 1
+        self.scores = np.full((len(queries), k), too_low)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.products = 0
         self._query_ids, self._data_ids = query_ids, data_ids
@@ -70,6 +74,7 @@ class DualTreeSearch:
         exact = _reach(roots[0]) * _reach(roots[1]) < 2**52
         self._queries, self._data = (root.points for root in roots) if exact else (queries, data)
         self._walk(*roots)
+        self.scores[self.scores == too_low] = MISSING
 
     def _walk(self, query_root: Node, data_root: Node) -> None:
         pending = [(query_root, data_root)]
@@ -88,8 +93,7 @@ class DualTreeSearch:
     def _hopeful(self, group: Node, region: Node) -> np.ndarray:
         """The queries of a leaf that the same bound, taken one by one, does not rule out."""
         points = group.points[group.members]
-        slack = region.radius + _ROUNDING * _reach(region)
-        bounds = points @ region.centre + np.linalg.norm(points, axis=1) * slack
+        bounds = product_bounds(points, region.centre[None], np.array([region.radius]))[:, 0]
         return group.members[bounds >= self.scores[group.members, -1]]
 
     def _multiply(self, rows: np.ndarray, columns: np.ndarray) -> None:
@@ -109,6 +113,18 @@ class DualTreeSearch:
             self.ids[some] = np.take_along_axis(ids, best, axis=1)
 
 
+def product_bounds(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Per point and ball, what no inner product of the point with a member of the ball exceeds."""
+    slack = radii + _ROUNDING * (np.linalg.norm(centres, axis=1) + radii)
+    return points @ centres.T + np.outer(np.linalg.norm(points, axis=1), slack)
+
+
+def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's distance from one common centre, or from its own."""
+    differences = points - centres
+    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
+
+
 def _bound(group: Node, region: Node) -> float:
     """No query of the group has a larger inner product with any point of the region."""
     spread = group.radius * region.norm + region.radius * group.norm + group.radius * region.radius
@@ -117,8 +133,3 @@ def _bound(group: Node, region: Node) -> float:
 
 def _reach(node: Node) -> float:
     return node.norm + node.radius
-
-
-def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    differences = points - centre
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences))

@@ -1,19 +1,20 @@
 """Exact top-k search by integer inner product.
 
-Queries and data are hashed into blocks of bounded size, and every block of queries meets every
-block of data. The task indexes both as cover trees and walks them together, so that it skips the
-pairs of nodes that cannot beat the worst k-th score of a query group. Spark merges the k best.
+The top level of the data's cover tree is a set of cells, which Spark prunes before it shuffles: a
+query first searches its most promising cells, and then goes only to those whose covering radius
+allows for its k-th score so far. In a cell, queries and data meet in blocks of bounded size. The
+task indexes both as cover trees and walks them together, so that it skips the pairs of nodes that
+cannot beat the worst k-th score of a query group. Spark merges the k best.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.columns import column
-from farelens.llm.cover_tree import MISSING, DualTreeSearch
+from farelens.llm.cells import Cells, as_matrix, cover, vector_function
+from farelens.llm.columns import column, constant_array
+from farelens.llm.cover_tree import MISSING, NO_FLOOR, DualTreeSearch
 from farelens.llm.shipping import ship_library
 from farelens.runtime import checkpoint
 
@@ -47,33 +48,32 @@ def top_k_search(
     is no candidate. Shorter vectors, the empty one too, count as padded with zeros. A row takes no
     part if its id, its vector or a component is null, or if its norm is 2 ** 31 or more, where
     scores could overflow. Of rows with the same id, that with the smallest vector stands for all.
+    An empty table gives no rows. ``block_components`` bounds the numbers in a block of vectors
+    and changes no result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     ship_library(data.sparkSession)
     asking, offered = (_usable(rows, id_col, vector_col) for rows in (queries, data))
     sizes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (asking, offered)]
-    width = max(k, *(longest or 0 for _, longest in sizes))
-    query_blocks, data_blocks = (max(1, math.ceil(n * width / block_components)) for n, _ in sizes)
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        return (
-            rows.withColumn(own, F.pmod(F.hash("id"), F.lit(own_blocks)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            .groupBy("query_block", "data_block")
-        )
+    width = max(1, *(longest or 0 for _, longest in sizes))
+    block_rows = max(1, block_components // max(k, width))
+    placed, cells = cover(offered, sizes[1][0], width, block_rows)
+    opening, remaining = (
+        vector_function(choose, "array<int>", block_rows)
+        for choose in (cells.opening, cells.remaining)
+    )
 
-    found = (
-        dealt(asking, "query_block", query_blocks, "data_block", data_blocks)
-        .cogroup(dealt(offered, "data_block", data_blocks, "query_block", query_blocks))
-        .applyInArrow(
-            lambda left, right: _search_blocks(left, right, k),
-            "query_id long, vec_id long, score long",
-        )
+    setting_out = asking.withColumns({"floor": F.lit(NO_FLOOR), "cells": opening("vector")})
+    so_far = checkpoint(_best(_search_cells(setting_out, placed, cells, k, block_rows), k))
+    floors = so_far.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    going_on = (
+        asking.join(floors, "id", "left")
+        .withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+        .withColumn("cells", remaining("vector", "floor"))
     )
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    challengers = _search_cells(going_on, placed, cells, k, block_rows)
+    return _best(so_far.drop("rank").unionByName(challengers), k)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -86,15 +86,54 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return checkpoint(valid.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
+def _search_cells(
+    queries: DataFrame, data: DataFrame, cells: Cells, k: int, block_rows: int
+) -> DataFrame:
+    """Each query's best rows that reach its ``floor``, from every block of its ``cells``.
+
+    Both sides of a cell are cut into blocks by id, so a huge group of equal vectors is spread too.
+    """
+    visits = checkpoint(queries).withColumn("cell", F.explode("cells")).drop("cells")
+    visitors = np.zeros_like(cells.sizes)
+    for cell, count in visits.groupBy("cell").count().collect():
+        visitors[cell] = count
+    blocks = {
+        name: constant_array((-(-rows // block_rows)).tolist(), "int")[F.col("cell")]
+        for name, rows in (("query_block", visitors), ("data_block", cells.sizes))
+    }
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.where(blocks[other] > 0)
+            .withColumn(own, F.pmod(F.hash("id"), blocks[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+            .groupBy("cell", *blocks)
+        )
+
+    return (
+        dealt(visits, "query_block", "data_block")
+        .cogroup(dealt(data, "data_block", "query_block"))
+        .applyInArrow(
+            lambda left, right: _search_blocks(left, right, k),
+            "query_id long, vec_id long, score long",
+        )
+    )
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
 def _search_blocks(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     if not queries.num_rows or not data.num_rows:
         return _FOUND.empty_table()
     vectors = pa.chunked_array(queries["vector"].chunks + data["vector"].chunks).combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    matrix = as_matrix(vectors, vectors.value_lengths().to_numpy().max())
+    asking, offered = np.split(matrix, [queries.num_rows])
 
-    query_ids, split = queries["id"].to_numpy(), queries.num_rows
-    search = DualTreeSearch(query_ids, matrix[:split], data["id"].to_numpy(), matrix[split:], k)
+    query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy()
+    search = DualTreeSearch(query_ids, asking, data["id"].to_numpy(), offered, k, floors=floors)
     rows, ranks = np.nonzero(search.scores != MISSING)
     return pa.table([query_ids[rows], search.ids[rows, ranks], search.scores[rows, ranks]], _FOUND)

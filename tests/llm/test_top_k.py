@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.llm.cover_tree import DualTreeSearch, Node
+from farelens.llm.cells import cover
+from farelens.llm.cover_tree import MISSING, DualTreeSearch, Node
 from farelens.llm.top_k import quantise, top_k_search
 from tests.llm import brute_force
 
@@ -51,6 +53,27 @@ def test_many_blocks_and_heavy_ties(corpus):
     assert sorted(found) == brute_force.top_k({n: data[n] for n in range(0, 1_000, 3)}, data, 5)
 
 
+def test_a_floor_admits_its_ties_and_nothing_lower():
+    data = np.arange(1, 7)[:, None]
+    search = DualTreeSearch(np.array([9]), np.array([[1]]), data[:, 0], data, 3, floors=[5])
+    assert search.scores.tolist() == [[6, 5, MISSING]]
+
+
+def test_clustered_queries_travel_to_few_cells_and_lose_nothing(corpus):
+    data = dict(enumerate(clustered(np.random.default_rng(5), 2_000).tolist()))
+    asked, table = {n: data[n] for n in range(0, 2_000, 20)}, corpus(data.items(), VECTORS)
+    expected = brute_force.top_k(asked, data, 5)
+    found = top_k_search(table.where("vec_id % 20 = 0"), table, 5, block_components=400)
+    assert sorted(found.collect()) == expected
+
+    _, cells = cover(table.selectExpr("vec_id AS id", "vector"), 2_000, width=4, block_rows=80)
+    vectors = pa.array(list(asked.values()))
+    floors = pa.array([score for _, rank, _, score in expected if rank == 5])
+    visits = pa.concat_arrays([cells.opening(vectors), cells.remaining(vectors, floors)]).flatten()
+    assert cells.sizes.sum() == 2_000
+    assert cells.sizes[visits.to_numpy()].sum() < 0.1 * len(asked) * 2_000
+
+
 def test_odd_rows_and_too_few_candidates(corpus):
     usable = {1: [1, 2], 2: [3], 3: [], 4: [-1, 0, 5]}
     odd = [(1, [1, 2]), (2, [4]), (5, None), (6, [1, None]), (7, [2**40]), (None, [9, 9])]
