@@ -42,7 +42,7 @@ def text_function(
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def list_array(values: pa.Array, lengths: Iterable[int]) -> pa.ListArray:

@@ -6,7 +6,6 @@ their text fetched, to verify the edit similarity. Of each connected group one o
 """
 
 import math
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +20,15 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from farelens.llm import tiles
 from farelens.llm.batches import list_array, runs, text_function, utf8, whole_groups
-from farelens.llm.columns import column, constant_array, document_key, let, text_of, with_facts
+from farelens.llm.columns import (
+    column,
+    constant_array,
+    document_key,
+    let,
+    spare_name,
+    text_of,
+    with_facts,
+)
 from farelens.llm.components import connected_components
 from farelens.llm.edit_distance import similar
 from farelens.llm.fingerprints import majority_bits
@@ -34,7 +41,7 @@ TILE_BYTES = 8 << 20
 _LINES_PER_BUCKET = 512
 _COMPARED_AT_ONCE = 64
 _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]+"
-_ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte != 10)
+_ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 
 
@@ -76,8 +83,11 @@ def dedup_lines(
         .groupBy(F.col("place.document").alias("key"))
         .agg(F.collect_list("place.line_no").alias("line_nos"))
     )
-    rewrite = partial(_rewritten, text_col)
-    return with_facts(documents, document_key(id_col, text_col), kept, rewrite)
+    key, result = document_key(id_col, text_col), spare_name(documents, "result")
+    rewritten = with_facts(documents, key, kept, lambda own: {result: _rewritten(text_col, own)})
+    fields = {text_col: "text", "n_lines": "n_lines", "n_removed": "n_removed"}
+    unpacked = {name: F.col(result)[field] for name, field in fields.items()}
+    return rewritten.withColumns(unpacked).drop(result)
 
 
 def block_masks(max_distance: int, lines: int) -> list[int]:
@@ -97,34 +107,36 @@ def block_masks(max_distance: int, lines: int) -> list[int]:
 
 def describe_lines(texts: pa.Array) -> pa.Array:
     """Per text, each non-blank line's number, bytes, digest and fingerprint of distinct words."""
-    numbers, sizes, digests, per_text = [], [], [], []
-    hashes, ends = array("Q"), [0]
-    for lines in _words_by_line(texts):
-        before = len(numbers)
-        for number, words in enumerate(lines):
-            if words:
-                normal = b" ".join(words)
-                numbers.append(number)
-                sizes.append(len(normal))
-                digests.append(xxh3_128_digest(normal))
-                hashes.extend(map(xxh3_64_intdigest, set(words)))
-                ends.append(len(hashes))
-        per_text.append(len(numbers) - before)
+    lines = pc.split_pattern(texts, "\n")
+    words = _normal_words(lines.flatten())
+    normal, text_nos = pc.binary_join(words, " "), pc.list_parent_indices(lines).to_numpy()
+    sizes = pc.binary_length(normal).to_numpy()
     described = {
-        "line_no": pa.array(numbers, pa.int32()),
-        "bytes": pa.array(sizes, pa.int32()),
-        "digest": pa.array(digests, pa.binary()),
-        "fingerprint": pa.array(majority_bits(np.asarray(hashes, np.uint64), np.diff(ends))),
+        "line_no": pa.array(np.arange(len(words)) - lines.offsets.to_numpy()[text_nos], pa.int32()),
+        "bytes": sizes,
+        "digest": pa.array(map(xxh3_128_digest, utf8(normal)), pa.binary()),
+        "fingerprint": _fingerprints(words),
     }
-    return list_array(pa.record_batch(described).to_struct_array(), per_text)
+    filled = pa.record_batch(described).filter(sizes > 0).to_struct_array()
+    return list_array(filled, np.bincount(text_nos[sizes > 0], minlength=len(texts)))
 
 
-def _words_by_line(texts: pa.Array) -> Iterator[list[list[bytes]]]:
-    """Per text and line, the words of the normalised line."""
-    folded = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
-    for original, text in zip(utf8(texts), utf8(folded)):
-        pairs = zip(text.translate(_TO_SPACES).split(b"\n"), original.split(b"\n"))
-        yield [line.split() or raw.split() for line, raw in pairs]
+def _normal_words(lines: pa.Array) -> pa.ListArray:
+    """The words of each normalised line; a blank line has one empty word."""
+    lines = lines.cast(pa.string())
+    folded = pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_SEPARATORS, " ")
+    plain = pa.array([line.translate(_TO_SPACES).strip() for line in utf8(folded)], pa.string())
+    chosen = pc.if_else(pc.equal(plain, ""), pc.ascii_trim_whitespace(lines), plain)
+    return pc.ascii_split_whitespace(chosen)
+
+
+def _fingerprints(words: pa.ListArray) -> np.ndarray:
+    """The SimHash of each list's distinct words. A word is hashed once for all lists."""
+    coded = words.flatten().dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, utf8(coded.dictionary)), np.uint64)
+    uses = np.sort(pc.list_parent_indices(words).to_numpy() << 32 | coded.indices.to_numpy())
+    uses = uses[np.diff(uses, prepend=-1) != 0]
+    return majority_bits(hashes[uses & 0xFFFFFFFF], np.bincount(uses >> 32, minlength=len(words)))
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -231,7 +243,7 @@ def _verified(
     """A spanning forest of each tile's similar pairs. Lines already connected are not compared."""
     for batch in whole_groups(batches, "tile"):
         fingerprints, mask_nos = batch["fingerprint"].to_numpy(), batch["mask_no"].to_numpy()
-        normal = [b" ".join(words).decode() for (words,) in _words_by_line(batch["line"])]
+        normal = pc.binary_join(_normal_words(batch["line"]), " ").to_pylist()
         groups, links = _known_groups(batch), []
         for tile in runs(batch["tile"].to_numpy()):
             lines, earlier = normal[tile], masks[: mask_nos[tile.start]]
@@ -248,20 +260,21 @@ def _verified(
         yield pa.record_batch({"left": ends[:, 0], "right": ends[:, 1]})
 
 
-def _rewritten(text_col: str, kept: Column) -> dict[str, Column]:
+def _rewritten(text_col: str, kept: Column) -> Column:
+    """``text, n_lines, n_removed`` of a document that keeps these lines and its blank ones."""
     line_nos = F.coalesce(kept["line_nos"], F.array())
 
-    def blank(line: Column) -> Column:
-        return ~line.rlike(r"\S")
+    def result(lines: Column, blanks: Column) -> Column:
+        staying = F.transform(F.sort_array(F.concat(line_nos, blanks)), lambda at: lines[at])
+        counted = F.size(lines) - F.size(blanks)
+        return F.struct(
+            F.when(column(text_col).isNotNull(), F.array_join(staying, "\n")).alias("text"),
+            counted.alias("n_lines"),
+            (counted - F.size(line_nos)).alias("n_removed"),
+        )
 
-    def joined(lines: Column) -> Column:
-        blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(blank(line), at)))
-        staying = F.sort_array(F.concat(line_nos, blanks))
-        return F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
+    def of_lines(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
+        return let(F.filter(others, lambda at: ~lines[at].rlike(r"\S")), partial(result, lines))
 
-    counted = F.size(F.filter(F.split(text_of(text_col), "\n"), lambda line: ~blank(line)))
-    return {
-        text_col: let(F.split(column(text_col), "\n"), joined),
-        "n_lines": counted,
-        "n_removed": counted - F.size(line_nos),
-    }
+    return let(F.split(text_of(text_col), "\n"), of_lines)

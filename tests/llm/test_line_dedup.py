@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -23,6 +25,22 @@ def test_edit_similarity(left, right, shared, least):
     assert edit_distance.similar(left, right, least) == close
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("aB1 .\n\t\r\x0b\x00\x1c\xa0É—🙂", max_size=30), min_size=1, max_size=5))
+def test_lines_described_in_bulk_are_as_if_described_one_by_one(texts):
+    def described(text):
+        for number, line in enumerate(text.split("\n")):
+            if words := brute_force.plain_words(line) or brute_force.words(line):
+                normal = " ".join(words).encode()
+                votes = [xxhash.xxh3_64_intdigest(word) for word in set(words)]
+                fingerprint = brute_force.majority(votes)
+                yield number, len(normal), xxhash.xxh3_128_digest(normal), fingerprint
+
+    for text, lines in zip(texts, line_dedup.describe_lines(pa.array(texts)).to_pylist()):
+        found = [(*facts, bits % 2**64) for *facts, bits in map(dict.values, lines)]
+        assert found == list(described(text))
+
+
 @pytest.mark.parametrize("lines, tables", [(0, 5), (10**6, 5), (10**9, 15), (10**10, 35)])
 def test_close_fingerprints_share_a_block_at_any_size(lines, tables):
     masks, rng = line_dedup.block_masks(4, lines), random.Random(1)
