@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.columns import column, let, spare_name, text_of
-from farelens.llm.lookups import lookup_join, with_shared_facts
+from farelens.llm.lookups import lookup_join, sparse_join, with_shared_facts
 from farelens.runtime import broadcast_if_small, checkpoint, union_all
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -148,12 +148,14 @@ def _search(texts: DataFrame, items: DataFrame, width: int, rules: MatchRules) -
 
 def _windows(texts: DataFrame, items: DataFrame, width: int, min_similarity: float) -> DataFrame:
     """``key, size, first_word, window``: item-sized runs of shingles that could be similar."""
-    known = broadcast_if_small(items.select(F.explode("item").alias("shingle"), "size").distinct())
-    places = (
+    known = items.select(F.explode("item").alias("shingle"), "size").distinct()
+    shingles = (
         texts.select("key", words_of(F.col("text")).alias("words"))
         .select("key", F.posexplode(_shingles(F.col("words"), width)).alias("place", "words"))
         .select("key", "place", F.xxhash64("words").alias("shingle"))
-        .join(known, "shingle")
+    )
+    places = (
+        sparse_join(shingles, known, ["shingle"], hot_keys=True)
         .groupBy("key", "size")
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
@@ -163,7 +165,7 @@ def _windows(texts: DataFrame, items: DataFrame, width: int, min_similarity: flo
         .groupBy("key")
         .agg(F.collect_list(F.struct("size", "first_word")).alias("wanted"))
     )
-    copies = lookup_join(texts, wanted.select("key"), ["key"], "left_semi")
+    copies = sparse_join(texts, wanted.select("key"), ["key"], hot_keys=True)
     suspects = copies.dropDuplicates(["key"]).join(wanted, "key")
     hashes = let(words_of(F.col("text")), lambda words: _shingle_hashes(words, width))
 

@@ -32,7 +32,7 @@ from farelens.llm.columns import (
 from farelens.llm.components import connected_components
 from farelens.llm.edit_distance import similar
 from farelens.llm.fingerprints import majority_bits
-from farelens.llm.lookups import lookup_join
+from farelens.llm.lookups import lookup_join, sparse_join
 from farelens.runtime import broadcast_if_small, checkpoint
 
 TILE_LINES = 2_048
@@ -191,7 +191,7 @@ def _links(
         F.split("text", "\n"),
         lambda parts: F.transform("wanted", lambda at: at.withField("line", parts[at["line_no"]])),
     )
-    fetched = texts.join(broadcast_if_small(wanted), "document").select(F.inline(with_text))
+    fetched = sparse_join(texts, wanted, ["document"]).select(F.inline(with_text))
     return _by_tile(suspects.join(fetched.dropDuplicates(["node"]), "node")).mapInArrow(
         partial(_verified, masks=masks, rules=rules), "left long, right long"
     )

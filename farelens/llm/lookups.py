@@ -5,6 +5,7 @@ They use DataFrame functions alone and do not count on adaptive execution to spl
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from farelens.llm.columns import Derive, spare_name
 from farelens.runtime import checkpoint, fits_broadcast
 
+# The most rows of a Bloom filter, each with 64 of its bits; this bounds its broadcast.
+SIEVE_WORDS = 1 << 21
+
 
 def lookup_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
@@ -23,6 +27,41 @@ def lookup_join(
     return salted_join(rows, stored, on, how)
 
 
+def sparse_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], hot_keys: bool = False
+) -> DataFrame:
+    """An inner join in which few of the rows find a fact, so that the others should stay put.
+
+    Facts too many to broadcast meet only the ``sieved`` rows, with salt if there are ``hot_keys``.
+    """
+    stored = checkpoint(facts)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(on))
+    likely = sieved(rows, stored, on)
+    if hot_keys:
+        return salted_join(checkpoint(likely), stored, on)
+    return likely.join(stored, list(on))
+
+
+def sieved(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that have a fact and some that have none, by a Bloom filter of bounded size.
+
+    The keys must have the same types on both sides. With ten million facts about one in a hundred
+    of the other rows passes; with billions, all of them do.
+    """
+    word, bits, digest = spare_name(rows, "word"), spare_name(rows, "bits"), F.xxhash64(*on)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    own_word = F.pmod(digest, F.lit(SIEVE_WORDS))
+    own_bits = reduce(Column.bitwiseOR, map(bit, (40, 46, 52, 58)))
+    sieve = facts.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    passes = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

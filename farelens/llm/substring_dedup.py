@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from farelens.llm.batches import pieces, utf8
 from farelens.llm.columns import column, spare_name, text_of, with_derived
-from farelens.llm.lookups import salted_join
+from farelens.llm.lookups import salted_join, sparse_join
 from farelens.llm.window_index import reference_links
-from farelens.runtime import broadcast_if_small, checkpoint
+from farelens.runtime import checkpoint
 
 MIN_WORDS = 13
 BLOCK_WORDS = 64
@@ -74,7 +74,7 @@ def remove_repeated_spans(
 
     wanted = links.groupBy(F.col("source").alias("id")).agg(F.collect_set("block").alias("blocks"))
     cut = partial(_cut_blocks, block_words=block_words, overlap=min_words - 1)
-    blocks = texts.join(broadcast_if_small(wanted), "id").mapInArrow(
+    blocks = sparse_join(texts, wanted, ["id"]).mapInArrow(
         cut, "source long, block long, words binary"
     )
     key, found = spare_name(documents, "id"), spare_name(documents, "reference")

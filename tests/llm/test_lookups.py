@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.llm.lookups import salted_join
+from farelens import runtime
+from farelens.llm import lookups
+from farelens.llm.lookups import salted_join, sieved, sparse_join
 from tests.harness import setting, with_lost_shuffle_output
 
 FACTS = "doc_id long, fact string"
@@ -20,6 +22,22 @@ def test_hot_missing_and_null_keys_join_as_usual(corpus, frame, how):
     assert Counter(salted.collect()) == Counter(plain.collect())
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_a_sparse_join_too_large_to_broadcast_is_a_plain_one(corpus, frame, monkeypatch, hot_keys):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
+    rows = corpus([(key, "same") for key in [1] * 20 + [2] * 20 + [None, 3, 4]])
+    facts = frame([(1, "hot"), (1, "twice"), (3, "rare"), (5, "unused"), (None, "null")], FACTS)
+    joined = sparse_join(rows, facts, ["doc_id"], hot_keys)
+    assert Counter(joined.collect()) == Counter(rows.join(facts, "doc_id").collect())
+
+
+def test_a_sieve_passes_every_wanted_row_and_few_others(spark, monkeypatch):
+    # As full as the real sieve is with ten million keys.
+    monkeypatch.setattr(lookups, "SIEVE_WORDS", 210)
+    passed = {row.id for row in sieved(spark.range(101_000), spark.range(1_000), ["id"]).collect()}
+    assert passed >= set(range(1_000)) and len(passed) < 1_000 + 0.02 * 100_000
+
+
 def test_no_rows(corpus, frame):
     assert salted_join(corpus([]), frame([(1, "unused")], FACTS), ["doc_id"]).collect() == []
 
