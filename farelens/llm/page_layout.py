@@ -66,6 +66,7 @@ class _Element:
     tag: str
     container: int
     noise: bool
+    position: tuple[int, int] = (0, 0)
 
 
 class PageLayout(HTMLParser):
@@ -73,10 +74,21 @@ class PageLayout(HTMLParser):
 
     A container scores the characters of its own text outside links, and inherits a share of the
     score of each container inside it; an ``article`` inherits all of it.
+
+    A page-wide form or a name such as "sidebar-right" can make a whole article look like
+    boilerplate. If that leaves a page with no article and no headline, it is read again without
+    such doubts about the elements around the first article that has a headline.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__()
+        self._read(html, wrappers=frozenset())
+        if self._around_headline and not self._has_article:
+            self._read(html, wrappers=self._around_headline)
+
+    def _read(self, html: str, wrappers: frozenset[tuple[int, int]]) -> None:
+        self.reset()
+        self._wrappers, self._around_headline, self._has_article = wrappers, frozenset(), False
         self._containers = [_Container(-1, "body")]
         self._blocks: list[tuple[int, str]] = []
         self._open = [_Element("body", 0, False)]
@@ -123,12 +135,15 @@ class PageLayout(HTMLParser):
         outer = self._open[-1]
         is_main = "main" in (tag, named.get("role"))
         noise = outer.noise and not is_main or self._is_noise(tag, named)
+        noise = noise and self.getpos() not in self._wrappers
+        if tag in ("article", "h1"):
+            self._note_article(tag, noise)
         container = outer.container
         if tag in _CONTAINERS and not noise and (step := _step(tag, named)) != "section":
             container = len(self._containers)
             self._containers.append(_Container(outer.container, step))
         if tag in _BLOCKS or tag == "a" or noise:
-            self._open.append(_Element(tag, container, noise))
+            self._open.append(_Element(tag, container, noise, self.getpos()))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -152,6 +167,13 @@ class PageLayout(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do; the base class raises on most of them."""
         return self.parse_bogus_comment(i)
 
+    def _note_article(self, tag: str, noise: bool) -> None:
+        if not noise:
+            self._has_article = True
+        elif tag == "h1" and self._open_tags.get("article") and not self._around_headline:
+            if not any(self._open_tags.get(other) for other in _NOISE_TAGS - {"form"}):
+                self._around_headline = frozenset(element.position for element in self._open)
+
     def _on_path(self, path: str) -> set[int]:
         """The containers at the end of a path; of bare tags, which look alike, the substantial."""
         steps, depth = path.split(" "), {0: 1}

@@ -46,11 +46,19 @@ SURROUNDINGS = """<!DOCTYPE html><html><head><title>Tab</title><style>p {{ margi
             f"<div class=site-header>Site</div><div><div class=post-header>Title</div><p>{STORY}",
             f"Title {STORY}",
         ),
+        (
+            "<div class='page sidebar-right'><article class=comments-open><h1>Title</h1><p>Story"
+            "<div class=comments>Hi</div></article><div class=sidebar>More</div></div>",
+            "Title Story",
+        ),
+        ("<form><article><h1>Title</h1><button>Send</button></article></form>", "Title"),
+        ("<aside><article><h1>Teaser</h1></article></aside>", ""),
+        ("<div class=related><article><h1>Next</h1></article></div><article>Own</article>", "Own"),
         ("<div>" * 5_000 + "Deep", "Deep"),
         ("<p>a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
         ("", ""),
     ],
-    ids=range(13),
+    ids=range(17),
 )
 def test_one_page_on_its_own(body, expected):
     assert PageLayout(SURROUNDINGS.format(body)).text_under(()) == expected
