@@ -33,6 +33,8 @@ def text_function(
 
     def by_piece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            # Workers outlive their tasks, and Arrow would hoard what earlier ones have freed.
+            pa.default_memory_pool().release_unused()
             for piece in pieces(texts):
                 yield compute(texts[piece])
 

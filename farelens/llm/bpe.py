@@ -25,7 +25,8 @@ from farelens.llm.utf8_stream import Utf8Stream
 # The pieces that the 50,000-token byte-level vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1_000_000
+# About 25 MB in each Python worker.
+_REMEMBERED_PIECES = 170_000
 _REMEMBERED_LENGTH = 40
 _DECODED_IDS_AT_ONCE = 16_384
 _DECODED_ROWS_AT_ONCE = 256

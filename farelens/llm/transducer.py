@@ -90,12 +90,12 @@ class Transducer:
         return self._states[pending]
 
     def _run_to(self, stop: int, ends: Tokens) -> Tokens:
-        """The encoding of the first ``stop`` pending bytes."""
+        """The encoding of the first ``stop`` pending bytes; equal runs share one tuple."""
         run = ()
         while stop:
             run = (ends[stop - 1], *run)
             stop -= len(self._tokens[run[0]])
-        return run
+        return self._runs.setdefault(run, run)
 
     def _can_follow(self, previous: int | None, token: bytes) -> bool:
         """Whether merging the bytes of both tokens, or of a first one alone, gives just those."""
@@ -125,4 +125,5 @@ class Transducer:
         self._states = {b"": START}
         self._pending, self._ends, self._finals = [b""], [()], [()]
         self._transitions: dict[int, tuple[int, Tokens]] = {}
+        self._runs: dict[Tokens, Tokens] = {}
         self._followers: dict[int | None, dict[int, bool]] = {}
