@@ -1,5 +1,6 @@
 """Edit similarity of two lines."""
 
+import math
 from itertools import zip_longest
 from os.path import commonprefix
 
@@ -14,22 +15,30 @@ def similar(left: str, right: str, min_similarity: float) -> bool:
     for _ in range(2):
         shared = len(commonprefix([left, right]))
         left, right = left[shared:][::-1], right[shared:][::-1]
-    return max(len(left), len(right)) <= allowed or levenshtein(left, right) <= allowed
+    return max(len(left), len(right)) <= allowed or levenshtein(left, right, allowed) <= allowed
 
 
-def levenshtein(left: str, right: str) -> int:
-    """The edit distance in code points, by the bit-vector algorithm of Myers (1999)."""
+def levenshtein(left: str, right: str, limit: float = math.inf) -> int:
+    """The edit distance in code points, by the bit-vector algorithm of Myers (1999).
+
+    Once the distance is sure to exceed ``limit``, some number above that is returned instead.
+    """
     places = {}
     for at, character in enumerate(left):
         places[character] = places.get(character, 0) | 1 << at
     everywhere = (1 << len(left)) - 1
     rises, falls = everywhere, 0
-    for character in right:
+    for done, character in enumerate(right, 1):
         matches = places.get(character, 0) | falls
         diagonal = ((matches & rises) + rises) ^ rises | matches
         up = (falls | everywhere ^ (diagonal | rises)) << 1 | 1
         down = (rises & diagonal) << 1
         rises, falls = (down | ~(diagonal | up)) & everywhere, up & diagonal & everywhere
+        # Distances never fall along the diagonal of the table that ends in the result.
+        if not done % 16 and (row := done + len(left) - len(right)) > 0:
+            above = (1 << row) - 1
+            if (least := done + (rises & above).bit_count() - (falls & above).bit_count()) > limit:
+                return least
     return len(right) + rises.bit_count() - falls.bit_count()
 
 

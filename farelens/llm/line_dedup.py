@@ -1,12 +1,14 @@
 """Removing repeated and nearly repeated lines from a whole corpus.
 
 Equal lines are merged first, so a line of any frequency is one row. The distinct lines are joined
-on pigeonhole blocks of their SimHash fingerprints. Only those that meet a close fingerprint have
-their text fetched, to verify the edit similarity. Of each connected group one occurrence stays.
+on pigeonhole blocks of their SimHash fingerprints, which cheaply connects the closest copies. A few
+edits can move a fingerprint far, so the lines are then joined on character n-grams, to link the
+groups that are still apart (see ``line_anchors``). Only candidates have their text fetched, to
+verify the edit similarity. Of each connected group one occurrence stays.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from farelens.llm import tiles
+from farelens.llm import line_anchors, tiles
 from farelens.llm.batches import list_array, runs, text_function, utf8, whole_groups
 from farelens.llm.columns import (
     column,
@@ -40,14 +42,19 @@ TILE_BYTES = 8 << 20
 
 _LINES_PER_BUCKET = 512
 _COMPARED_AT_ONCE = 64
+_PAIRS_PER_ROW = 4
+_LINK = "left long, right long"
 _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]+"
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 
+type _Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+type _Candidates = Callable[[pa.RecordBatch], _Pairs]
+
 
 @dataclass(frozen=True)
 class LineRules:
-    """Two lines link if their fingerprints are this close and their texts this similar."""
+    """Lines this similar link. Those whose fingerprints are this close are always compared."""
 
     max_distance: int = 4
     min_similarity: float = 0.8
@@ -74,8 +81,9 @@ def dedup_lines(
     texts = documents.select(
         document_key(id_col, text_col).alias("document"), text_of(text_col).alias("text")
     )
-    lines = _distinct_lines(texts)
-    grouped = checkpoint(lines.join(_groups(texts, lines, rules), "node"))
+    spelled = _distinct_lines(texts)
+    lines = checkpoint(spelled.drop("line"))
+    grouped = checkpoint(lines.join(_groups(spelled, lines, rules), "node"))
     firsts = grouped.groupBy("root").agg(F.min("place").alias("first"))
     echoes = lookup_join(grouped, firsts, ["root"]).where("place != first").select("node")
     kept = (
@@ -130,6 +138,10 @@ def _normal_words(lines: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(chosen)
 
 
+def _normal(lines: pa.Array) -> pa.Array:
+    return pc.binary_join(_normal_words(lines), " ")
+
+
 def _fingerprints(words: pa.ListArray) -> np.ndarray:
     """The SimHash of each list's distinct words. A word is hashed once for all lists."""
     coded = words.flatten().dictionary_encode()
@@ -140,61 +152,97 @@ def _fingerprints(words: pa.ListArray) -> np.ndarray:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised line as a numbered ``node``: first ``place``, ``bytes``, ``fingerprint``."""
+    """A ``node`` per normalised line: ``bytes``, ``fingerprint``, first ``place`` and ``line``."""
     line = "struct<line_no: int, bytes: int, digest: binary, fingerprint: long>"
     describe = text_function(describe_lines, f"array<{line}>")
-    occurrences = texts.select("document", F.inline(describe(F.make_valid_utf8("text"))))
-    first = F.min(F.struct("document", "line_no")).alias("place")
-    distinct = occurrences.groupBy("digest", "fingerprint", "bytes").agg(first).drop("digest")
+    valid = texts.withColumn("text", F.make_valid_utf8("text"))
+    with_text = let(
+        F.split("text", "\n"),
+        lambda parts: F.transform("found", lambda at: at.withField("line", parts[at["line_no"]])),
+    )
+    described = valid.withColumn("found", describe(F.col("text")))
+    first = F.min(F.struct(F.struct("document", "line_no").alias("place"), "line")).alias("first")
+    distinct = (
+        described.select("document", F.inline_outer(with_text))
+        .where("digest IS NOT NULL")
+        .groupBy("digest", "fingerprint", "bytes")
+        .agg(first)
+        .select("fingerprint", "bytes", "first.*")
+    )
     return checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _groups(texts: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
+def _groups(spelled: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
     """``node, root`` for each line that is linked to another."""
+    load = F.greatest(F.lit(1 / TILE_LINES), F.col("bytes") / TILE_BYTES).alias("load")
     masks = block_masks(rules.max_distance, lines.count())
     masked = lines.select("*", F.posexplode(constant_array(masks, "long")).alias("mask_no", "mask"))
-    entries = masked.select(
-        "mask_no",
-        "fingerprint",
-        "node",
-        F.expr("xxhash64(mask_no, fingerprint & mask) AS bucket"),
-        F.greatest(F.lit(1 / TILE_LINES), F.col("bytes") / TILE_BYTES).alias("load"),
+    block = F.expr("xxhash64(mask_no, fingerprint & mask) AS bucket")
+    close = _connect(
+        spelled,
+        masked.select("mask_no", "fingerprint", "node", block, load),
+        partial(_close_in_tiles, masks=masks, max_distance=rules.max_distance),
+        rules,
+    )
+
+    describe = text_function(
+        lambda raw: line_anchors.describe(_normal(raw), rules.min_similarity),
+        line_anchors.DESCRIPTION,
     )
-    links_in = partial(_links, texts, lines, masks=masks, rules=rules)
+    rooted = spelled.join(broadcast_if_small(close), "node", "left")
+    scales = checkpoint(rooted.select("node", "root", load, F.inline(describe(F.col("line")))))
+    anchor = F.inline(F.arrays_zip("anchors", "places")).alias("bucket", "at")
+    return _connect(
+        spelled,
+        scales.select("node", "root", "length", "letters", "sketch", "load", anchor),
+        partial(line_anchors.likely_pairs, min_similarity=rules.min_similarity),
+        rules,
+        known=close,
+    )
+
+
+def _connect(
+    spelled: DataFrame,
+    entries: DataFrame,
+    candidates: _Candidates,
+    rules: LineRules,
+    known: DataFrame | None = None,
+) -> DataFrame:
+    """``node, root`` for the ``known`` groups and each bucket's candidates that are similar."""
     crowded = tiles.crowded_buckets(entries)
-    groups = connected_components(links_in(tiles.ring_tiles(entries, crowded)))
+    links = _links(spelled, tiles.ring_tiles(entries, crowded), candidates, rules)
+    groups = connected_components(links if known is None else known.union(links))
 
     unfinished = crowded.where(F.col("parts") > tiles.COMPLETE_RING)
     if unfinished.isEmpty():
         return groups
-    members = lookup_join(entries, unfinished, ["bucket"], "left_semi").join(groups, "node", "left")
-    rooted = checkpoint(members.withColumn("root", F.coalesce("root", "node")))
-    return connected_components(groups.union(links_in(tiles.outsider_tiles(rooted))))
+    members = lookup_join(entries.drop("root"), unfinished, ["bucket"], "left_semi")
+    rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = _links(spelled, tiles.outsider_tiles(checkpoint(rooted)), candidates, rules)
+    return connected_components(groups.union(links))
 
 
 def _links(
-    texts: DataFrame, lines: DataFrame, tiled: DataFrame, masks: list[int], rules: LineRules
+    spelled: DataFrame, tiled: DataFrame, candidates: _Candidates, rules: LineRules
 ) -> DataFrame:
-    """Enough of the verified pairs of nodes to connect all that is similar within a tile."""
+    """Enough of the verified pairs of nodes to connect all similar candidates within a tile."""
     entries = tiled.drop("bucket", "load")
+    schema = entries.withColumn("partner", F.lit(None).cast("long")).schema
     suspects = checkpoint(
-        _by_tile(entries).mapInArrow(
-            partial(_suspects, masks=masks, rules=rules), entries.drop("fingerprint").schema
-        )
+        _by_tile(entries).mapInArrow(partial(_suspects, candidates=candidates), schema)
     )
-    wanted = (
-        lines.join(broadcast_if_small(suspects.select("node").distinct()), "node", "left_semi")
-        .groupBy("place.document")
-        .agg(F.collect_list(F.struct("node", "fingerprint", "place.line_no")).alias("wanted"))
-    )
-    with_text = let(
-        F.split("text", "\n"),
-        lambda parts: F.transform("wanted", lambda at: at.withField("line", parts[at["line_no"]])),
-    )
-    fetched = sparse_join(texts, wanted, ["document"]).select(F.inline(with_text))
-    return _by_tile(suspects.join(fetched.dropDuplicates(["node"]), "node")).mapInArrow(
-        partial(_verified, masks=masks, rules=rules), "left long, right long"
+    # Two lines can meet in many tiles, and are compared once unless those are full of candidates.
+    ends = F.least("node", "partner").alias("left"), F.greatest("node", "partner").alias("right")
+    pairs = checkpoint(suspects.where("partner IS NOT NULL").select(*ends).distinct())
+    families = suspects.where("partner IS NULL")
+    wanted = families.select("node").union(pairs.select(F.explode(F.array("left", "right"))))
+    fetched = checkpoint(sparse_join(spelled.select("node", "line"), wanted.distinct(), ["node"]))
+    for end in ("left", "right"):
+        pairs = pairs.join(fetched.toDF(end, f"{end}_line"), end)
+    in_families = _by_tile(families.join(fetched, "node")).mapInArrow(
+        partial(_verified, candidates=candidates, rules=rules), _LINK
     )
+    return in_families.union(pairs.mapInArrow(partial(_similar_pairs, rules=rules), _LINK))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -203,12 +251,11 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 def _known_groups(batch: pa.RecordBatch) -> np.ndarray:
     """Each row's ``root`` from an earlier pass; without one, every node stands alone."""
-    return batch["root" if "root" in batch.schema.names else "node"].to_numpy()
+    known = [batch[name] for name in ("root", "node") if name in batch.schema.names]
+    return pc.coalesce(*known).to_numpy()
 
 
-def _close_pairs(
-    fingerprints: np.ndarray, earlier_masks: list[int], max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_pairs(fingerprints: np.ndarray, earlier_masks: list[int], max_distance: int) -> _Pairs:
     """The close pairs of a tile, a few rows at a time, except those that an earlier mask joins."""
     for start in range(0, len(fingerprints) - 1, _COMPARED_AT_ONCE):
         rest = fingerprints[start:]
@@ -222,40 +269,61 @@ def _close_pairs(
             yield start + left[fresh], start + right[fresh]
 
 
+def _close_in_tiles(batch: pa.RecordBatch, masks: list[int], max_distance: int) -> _Pairs:
+    """The rows of a batch that share a tile and have close fingerprints."""
+    fingerprints, mask_nos = batch["fingerprint"].to_numpy(), batch["mask_no"].to_numpy()
+    for tile in runs(batch["tile"].to_numpy()):
+        earlier = masks[: mask_nos[tile.start]]
+        for left, right in _close_pairs(fingerprints[tile], earlier, max_distance):
+            yield tile.start + left, tile.start + right
+
+
 def _suspects(
-    batches: Iterator[pa.RecordBatch], masks: list[int], rules: LineRules
+    batches: Iterator[pa.RecordBatch], candidates: _Candidates
 ) -> Iterator[pa.RecordBatch]:
-    """Keep the rows that are close to a row of another group in their tile."""
+    """The rows that are a candidate with a row of another group in their tile.
+
+    A tile with few such pairs gives one row for each, naming the ``partner``. Any other gives each
+    of the rows once and without a partner, so the output never grows with the square of a tile.
+    """
     for batch in whole_groups(batches, "tile"):
-        fingerprints, mask_nos = batch["fingerprint"].to_numpy(), batch["mask_no"].to_numpy()
         groups, paired = _known_groups(batch), np.zeros(batch.num_rows, bool)
-        for tile in runs(batch["tile"].to_numpy()):
-            earlier = masks[: mask_nos[tile.start]]
-            for left, right in _close_pairs(fingerprints[tile], earlier, rules.max_distance):
-                apart = groups[tile][left] != groups[tile][right]
-                paired[tile][left[apart]] = paired[tile][right[apart]] = True
-        yield batch.drop_columns("fingerprint").filter(paired)
+        _, tile_nos, sizes = np.unique(batch["tile"], return_inverse=True, return_counts=True)
+        room, listed = sizes * _PAIRS_PER_ROW, [np.empty((2, 0), np.int64)]
+        for left, right in candidates(batch):
+            pairs = np.stack([left, right])[:, groups[left] != groups[right]]
+            paired[pairs] = True
+            np.subtract.at(room, tile_nos[pairs[0]], 1)
+            listed.append(pairs[:, room[tile_nos[pairs[0]]] >= 0])
+        pairs, full = np.hstack(listed), room[tile_nos] < 0
+        left, right = pairs[:, ~full[pairs[0]]]
+        yield batch.take(left).append_column("partner", batch["node"].take(right))
+        families = batch.filter(paired & full)
+        yield families.append_column("partner", pa.nulls(families.num_rows, pa.int64()))
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch], rules: LineRules) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sides = (_normal(batch[name]).to_pylist() for name in ("left_line", "right_line"))
+        linked = [similar(one, other, rules.min_similarity) for one, other in zip(*sides)]
+        yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _verified(
-    batches: Iterator[pa.RecordBatch], masks: list[int], rules: LineRules
+    batches: Iterator[pa.RecordBatch], candidates: _Candidates, rules: LineRules
 ) -> Iterator[pa.RecordBatch]:
-    """A spanning forest of each tile's similar pairs. Lines already connected are not compared."""
+    """A spanning forest of the similar candidates. Lines already connected are not compared."""
     for batch in whole_groups(batches, "tile"):
-        fingerprints, mask_nos = batch["fingerprint"].to_numpy(), batch["mask_no"].to_numpy()
-        normal = pc.binary_join(_normal_words(batch["line"]), " ").to_pylist()
-        groups, links = _known_groups(batch), []
-        for tile in runs(batch["tile"].to_numpy()):
-            lines, earlier = normal[tile], masks[: mask_nos[tile.start]]
-            tree = groups[tile].copy()
-            for lefts, rights in _close_pairs(fingerprints[tile], earlier, rules.max_distance):
-                apart = tree[lefts] != tree[rights]
-                for one, other in zip(lefts[apart].tolist(), rights[apart].tolist()):
-                    if tree[one] == tree[other]:
-                        continue
-                    if similar(lines[one], lines[other], rules.min_similarity):
-                        tree[tree == tree[other]] = tree[one]
-                        links.append((tile.start + one, tile.start + other))
+        lines = _normal(batch["line"]).to_pylist()
+        tree, links = _known_groups(batch).copy(), []
+        for lefts, rights in candidates(batch):
+            apart = tree[lefts] != tree[rights]
+            for one, other in zip(lefts[apart].tolist(), rights[apart].tolist()):
+                if tree[one] == tree[other]:
+                    continue
+                if similar(lines[one], lines[other], rules.min_similarity):
+                    tree[tree == tree[other]] = tree[one]
+                    links.append((one, other))
         ends = batch["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
         yield pa.record_batch({"left": ends[:, 0], "right": ends[:, 1]})
 

@@ -87,21 +87,46 @@ def levenshtein(left, right):
     return int(row[-1])
 
 
-def without_repeated_lines(documents, distance=4, similarity=0.8):
+def common_subsequence_lengths(text, others):
+    places, everywhere = Counter(), (1 << len(text)) - 1
+    for at, character in enumerate(text):
+        places[character] |= 1 << at
+    for other in others:
+        unused = everywhere
+        for character in other:
+            matched = unused & places[character]
+            unused = (unused + matched) | (unused - matched)
+        yield len(text) - (unused & everywhere).bit_count()
+
+
+def similar_pairs(lines, similarity=0.8):
+    """All pairs of lines with this edit similarity.
+
+    The shortcuts lose no pair: an edit changes the length by at most one, spoils at most two
+    pairs of neighbouring characters, and takes at most one character from a common subsequence.
+    """
+    lines = sorted(lines, key=len)
+    lengths, bigrams = np.array([len(line) for line in lines]), np.zeros((len(lines), 509), "i4")
+    for at, line in enumerate(lines):
+        for one, other in windows(line, 2):
+            bigrams[at, (ord(one) * 31 + ord(other)) % 509] += 1
+        allowed = int((1 - similarity) * len(line) + 1e-9)
+        start = np.searchsorted(lengths, len(line) - allowed)
+        shared = np.minimum(bigrams[start:at], bigrams[at]).sum(axis=1)
+        others = [lines[start + n] for n in np.flatnonzero(shared >= len(line) - 1 - 2 * allowed)]
+        for other, common in zip(others, common_subsequence_lengths(line, others)):
+            if common >= len(line) - allowed and levenshtein(line, other) <= allowed:
+                yield line, other
+
+
+def without_repeated_lines(documents, similarity=0.8):
     """{id: text} for (id, text) rows with distinct ids."""
     first = {}
     for number, text in sorted(documents):
         for at, line in enumerate(text.split("\n")):
             if words(line):
                 first.setdefault(" ".join(plain_words(line) or words(line)), (number, at))
-    lines = list(first)
-    prints = [majority([xxhash.xxh3_64_intdigest(w) for w in set(words(line))]) for line in lines]
-    pairs = [(lines[a], lines[b]) for a, b in close_pairs(prints, distance)]
-    links = [
-        (first[a], first[b])
-        for a, b in pairs
-        if 1 - levenshtein(a, b) / max(len(a), len(b)) >= similarity - 1e-12
-    ]
+    links = [(first[a], first[b]) for a, b in similar_pairs(first, similarity)]
     kept = set(smallest_reachable(first.values(), links).values())
     return {
         number: "\n".join(

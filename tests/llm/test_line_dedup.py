@@ -70,6 +70,36 @@ def test_groups_are_exact_however_buckets_are_cut(corpus, collected, monkeypatch
     assert sum(line in reordered for line in left) == 4
 
 
+def test_similar_lines_are_grouped_whatever_their_fingerprints(corpus, collected):
+    # Made up for the test: lines, and copies with a word replaced, typing errors or lost spaces.
+    lines = ["house", "horse", "hose", "漢字🙂漢字", "漢字x漢字", "=" * 200, ("=" * 19 + "-") * 10]
+    for seed in range(120):
+        size = 2 + seed
+        line = prose(seed, size)
+        words = line.split()
+        words[size // 2] = prose(-1 - seed, 1)
+        copies = [" ".join(words), edited(line, *range(0, size, 3)), line.replace(" ", "", 4)]
+        lines += [line, copies[seed % 3]]
+    rows = list(enumerate(lines))
+
+    expected = brute_force.without_repeated_lines(rows)
+    assert sum(not text for text in expected.values()) > 110
+    found = collected(line_dedup.dedup_lines(corpus(rows)))
+    assert {row.doc_id: row.text for row in found} == expected
+
+
+@pytest.mark.parametrize("least", [0.6, 0.8])
+def test_lines_at_the_minimum_similarity_link_and_none_below(corpus, collected, least):
+    rows = []
+    for length in range(10, 520, 15):
+        for missing in (0, 1):
+            line = prose(2 * length + missing, length).replace(" ", "")[:length]
+            rows += [(len(rows), line), (len(rows) + 1, line[: round(least * length) - missing])]
+    rules = line_dedup.LineRules(min_similarity=least)
+    found = collected(line_dedup.dedup_lines(corpus(rows), rules=rules))
+    assert [row.n_removed for row in found] == [0, 1, 0, 0] * (len(rows) // 4)
+
+
 def test_odd_texts_null_ids_and_repeated_rows(corpus, collected):
     lines = [prose(number, 6) for number in range(9_000)]
     many = "\n".join(lines + lines[:1_000])
