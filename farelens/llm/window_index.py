@@ -5,17 +5,13 @@ within them, and sends each remaining window to the bucket that its hash names,
 others for that bucket at about seven bytes a window. So a passage of any frequency is shuffled
 once per piece of input, and the buckets, whose number grows with the corpus, are evenly filled.
 
-A piece dealt over millions of buckets would leave nothing to pack. Beyond ``FAN_OUT`` buckets the
-windows therefore travel in hops, as in a radix sort: each hop fixes one digit of the bucket, and
-merges the lanes in which the pieces started.
+One shuffle brings equal windows together at every size. The more buckets there are, the fewer
+windows share a packed row, and the more bytes each of them takes.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from itertools import count
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,34 +24,13 @@ from farelens.llm.batches import pieces, runs, utf8
 from farelens.llm.shipping import ship_library
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
-FAN_OUT = 8_192
 
+_DIGEST_BYTES = 6
 _DIGEST_FACTOR, _ROUTE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
-_PACKED = "stop int, digests binary, places binary, links binary"
+_PACKED = "bucket int, digests binary, places binary, links binary"
 _LINKS = "id long, source long, block long"
 
 
-@dataclass(frozen=True)
-class _Network:
-    """``fan_out ** hops`` stops per hop, each numbered by its bucket digits and then its lane."""
-
-    fan_out: int
-    hops: int
-
-    @classmethod
-    def reaching(cls, buckets: int) -> Self:
-        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
-        return cls(math.ceil(buckets ** (1 / hops)), hops)
-
-    @property
-    def digest_bytes(self) -> int:
-        """The first digit comes from another hash. A digest carries the rest, and 48 bits or so."""
-        return 6 if self.hops == 1 else 8
-
-    def lanes(self, hop: int) -> int:
-        return self.fan_out ** (self.hops - hop)
-
-
 def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     """Distinct rows ``id, source, block``: a block of ``source``, which is below ``id``.
 
@@ -66,26 +41,20 @@ def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFram
     ship_library(spark)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    network = _Network.reaching(tasks * math.ceil(size / TEXT_BYTES_PER_BUCKET / tasks))
-
-    def at_each_stop(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str):
-        stops = rows.repartitionById(tasks, "stop").groupBy("stop")
-        return stops.applyInArrow(lambda arrived: step(arrived), schema)
+    buckets = tasks * math.ceil(size / TEXT_BYTES_PER_BUCKET / tasks)
 
     # In a fixed order, a task that is run again cuts the same pieces and sends the same rows.
     ordered = texts.select("id", "text").sortWithinPartitions("id", "text")
-    send = partial(_send, window, block_words, TEXT_BYTES_PER_BUCKET, network)
-    packed = ordered.mapInArrow(send, _PACKED)
-    for hop in range(1, network.hops):
-        packed = at_each_stop(packed, partial(_relay, network, hop), _PACKED)
-    return at_each_stop(packed, partial(_link, network), _LINKS).distinct()
+    send = partial(_send, window, block_words, TEXT_BYTES_PER_BUCKET, buckets)
+    packed = ordered.mapInArrow(send, _PACKED).repartitionById(tasks, "bucket")
+    return packed.groupBy("bucket").applyInArrow(_link, _LINKS).distinct()
 
 
 def _send(
     window: int,
     block_words: int,
     piece_bytes: int,
-    network: _Network,
+    buckets: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -93,24 +62,7 @@ def _send(
             digests, routes, places = _windows(batch[piece], window, block_words)
             if len(digests):
                 firsts, links = _first_occurrences(digests, places)
-                lanes = network.lanes(1)
-                lane = xxh3_64_intdigest(places[0, :1].tobytes()) % lanes
-                stops = routes[firsts] % network.fan_out * lanes + lane
-                yield _pack(network, stops, digests[firsts], places[:, firsts], links)
-
-
-def _relay(network: _Network, hop: int, packed: pa.Table) -> pa.Table:
-    """Settle the repeats that met after this hop, and send the rest on."""
-    digests, places, links = _settle(network, packed)
-    bucket, lane = divmod(packed["stop"][0].as_py(), network.lanes(hop))
-    digits = digests // network.fan_out ** (hop - 1) % network.fan_out
-    stops = (bucket * network.fan_out + digits) * network.lanes(hop + 1) + lane // network.fan_out
-    return pa.Table.from_batches([_pack(network, stops, digests, places, links)])
-
-
-def _link(network: _Network, packed: pa.Table) -> pa.Table:
-    *_, links = _settle(network, packed)
-    return pa.table(list(links.T), ["id", "source", "block"])
+                yield _pack(routes[firsts] % buckets, digests[firsts], places[:, firsts], links)
 
 
 def _windows(
@@ -155,16 +107,16 @@ def _first_occurrences(digests: np.ndarray, places: np.ndarray) -> tuple[np.ndar
 
 
 def _pack(
-    network: _Network, stops: np.ndarray, digests: np.ndarray, places: np.ndarray, links: np.ndarray
+    buckets: np.ndarray, digests: np.ndarray, places: np.ndarray, links: np.ndarray
 ) -> pa.RecordBatch:
-    """One row per stop. Links that are settled already ride along, spread over all of them."""
-    order = np.argsort(stops.astype(np.min_scalar_type(stops.max())), kind="stable")
-    stops, places = stops[order], places[:, order]
-    short = digests[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : network.digest_bytes]
-    shares = list(runs(stops))
+    """One row per bucket. Links that are settled already ride along, spread over all of them."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    buckets, places = buckets[order], places[:, order]
+    short = digests[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_DIGEST_BYTES]
+    shares = list(runs(buckets))
     return pa.record_batch(
         {
-            "stop": stops[[share.start for share in shares]].astype(np.int32),
+            "bucket": buckets[[share.start for share in shares]].astype(np.int32),
             "digests": [short[share].tobytes() for share in shares],
             "places": [_squeeze(places[:, share]) for share in shares],
             "links": [links[at :: len(shares)].tobytes() for at in range(len(shares))],
@@ -172,15 +124,14 @@ def _pack(
     )
 
 
-def _settle(network: _Network, packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct digests at one stop, their first places, and all links."""
-    width = network.digest_bytes
-    short = np.frombuffer(b"".join(packed["digests"].to_pylist()), np.uint8).reshape(-1, width)
-    digests = np.pad(short, ((0, 0), (0, 8 - width))).view("<u8").ravel()
+def _link(packed: pa.Table) -> pa.Table:
+    """The links among the windows of one bucket, and those that rode along."""
+    short = np.frombuffer(b"".join(packed["digests"].to_pylist()), np.uint8)
+    padded = np.pad(short.reshape(-1, _DIGEST_BYTES), ((0, 0), (0, 8 - _DIGEST_BYTES)))
     places = np.hstack([_unsqueeze(share) for share in packed["places"].to_pylist()])
-    firsts, links = _first_occurrences(digests, places)
+    _, links = _first_occurrences(padded.view("<u8").ravel(), places)
     earlier = np.frombuffer(b"".join(packed["links"].to_pylist()), np.int64).reshape(-1, 3)
-    return digests[firsts], places[:, firsts], np.vstack([links, earlier])
+    return pa.table(list(np.vstack([links, earlier]).T), ["id", "source", "block"])
 
 
 def _squeeze(places: np.ndarray) -> bytes:

@@ -27,10 +27,17 @@ def test_a_match_across_a_factor_boundary_is_not_lost():
     assert long_factors(b"a b c d e f".split(), reference, 3) == [(0, 4, 1, 0), (2, 3, 2, 11)]
 
 
-@pytest.mark.parametrize("fan_out", [8_192, 3, 2])
-def test_dense_overlaps_across_pieces_blocks_and_hops(corpus, collected, monkeypatch, fan_out):
-    monkeypatch.setattr(window_index, "TEXT_BYTES_PER_BUCKET", 2_000)
-    monkeypatch.setattr(window_index, "FAN_OUT", fan_out)
+def test_windows_meet_in_one_step_however_many_buckets(frame, monkeypatch):
+    monkeypatch.setattr(window_index, "TEXT_BYTES_PER_BUCKET", 1)
+    texts = frame([(number, prose(1, 1_000)) for number in (1, 2)], "id long, text string")
+    links = window_index.reference_links(texts, 13, 64)
+    assert links._jdf.queryExecution().sparkPlan().toString().count("FlatMapGroupsInArrow") == 1
+    assert sorted(links.collect()) == [(2, 1, block) for block in range(16)]
+
+
+@pytest.mark.parametrize("size", [2_000, 500, 1])
+def test_dense_overlaps_across_pieces_blocks_and_buckets(corpus, collected, monkeypatch, size):
+    monkeypatch.setattr(window_index, "TEXT_BYTES_PER_BUCKET", size)
     rng = random.Random(1)
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(-500, 500), 120)]
     rows = [(number, " ".join(rng.choices("abcd", k=rng.randrange(70)))) for number in ids]
