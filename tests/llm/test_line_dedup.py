@@ -2,13 +2,14 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelens.llm import edit_distance, line_dedup
+from farelens.llm import edit_distance, line_dedup, tiles
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, edited, prose
 
@@ -100,6 +101,59 @@ def test_lines_at_the_minimum_similarity_link_and_none_below(corpus, collected,
     assert [row.n_removed for row in found] == [0, 1, 0, 0] * (len(rows) // 4)
 
 
+def test_lines_outside_families_are_not_shuffled_row_by_row(corpus, collected, monkeypatch):
+    # Made up for the test: lines, and copies in which every fifth character on average is spoilt.
+    rng, lines = random.Random(1), [prose(seed, 50) for seed in range(200)]
+    for line in lines[:]:
+        spoilt = set(rng.sample(range(len(line)), len(line) // 5))
+        lines.append("".join("0" if at in spoilt else old for at, old in enumerate(line)))
+    tiled, ring_tiles = [], tiles.ring_tiles
+
+    def counting(entries, crowded):
+        tiled.append(entries.count())
+        return ring_tiles(entries, crowded)
+
+    monkeypatch.setattr(tiles, "ring_tiles", counting)
+    removed = [row.n_removed for row in collected(line_dedup.dedup_lines(corpus(enumerate(lines))))]
+    assert sum(tiled) < len(lines)
+    assert sum(removed[:200]) == 0 and sum(removed[200:]) >= 170
+
+
+def test_lines_with_a_common_passage_link_only_if_similar(corpus, collected):
+    # Made up for the test: lines that begin or end alike, with a passage or a repeated phrase.
+    passage, chant = prose(-1, 30), "buy it now " * 15
+    lines = [f"{prose(seed, 4 + seed % 12)} {passage}" for seed in range(40)]
+    lines += [f"{chant}{prose(seed, 4 + seed % 12)}" for seed in range(40, 80)]
+    rows = list(enumerate(lines))
+
+    expected = brute_force.without_repeated_lines(rows)
+    assert 15 < sum(not text for text in expected.values()) < 65
+    found = collected(line_dedup.dedup_lines(corpus(rows)))
+    assert {row.doc_id: row.text for row in found} == expected
+
+
+@pytest.mark.parametrize("longest, least", [(6, 0.5), (70, 0.5), (140, 0.55), (200, 0.55)])
+def test_screening_in_bulk_passes_the_similar_pairs(longest, least):
+    rng, (lefts, rights) = random.Random(1), np.triu_indices(30, 1)
+    lines = ["".join(rng.choices("aé🙂", k=rng.randint(longest // 2, longest))) for _ in range(30)]
+    close = [
+        brute_force.levenshtein(one, other) <= (1 - least) * max(len(one), len(other)) + 1e-9
+        for one, other in ((lines[left], lines[right]) for left, right in zip(lefts, rights))
+    ]
+    assert any(close) and not all(close)
+    passed = edit_distance.Screen(lines, least).passes(np.tile(lefts, 30), np.tile(rights, 30))
+    assert passed.tolist() == close * 30
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(LINES, LINES, st.integers(1, 9))
+def test_common_subsequences(left, right, repeats):
+    left, right = left * repeats, right * repeats
+    longest = next(brute_force.common_subsequence_lengths(left, [right]))
+    assert edit_distance.share_subsequence(left, right, longest)
+    assert not edit_distance.share_subsequence(left, right, longest + 1)
+
+
 def test_odd_texts_null_ids_and_repeated_rows(corpus, collected):
     lines = [prose(number, 6) for number in range(9_000)]
     many = "\n".join(lines + lines[:1_000])
