@@ -145,6 +145,46 @@ def test_screening_in_bulk_passes_the_similar_pairs(longest, least):
     assert passed.tolist() == close * 30
 
 
+def test_pairs_settled_in_bulk_are_not_compared_again(monkeypatch):
+    lines = [prose(seed, 40)[:120] for seed in range(400)]
+    others = [edited(line, 3) if at % 2 else lines[at - 1] for at, line in enumerate(lines)]
+    nodes = list(range(len(lines)))
+    pairs = pa.record_batch(
+        {"left": nodes, "right": nodes, "left_line": lines, "right_line": others}
+    )
+    singly, cost = [], edit_distance._word_by_word_cost
+
+    def counting(left, right, limit):
+        singly.append(left)
+        return cost(left, right, limit)
+
+    monkeypatch.setattr(edit_distance, "_word_by_word_cost", counting)
+    (linked,) = line_dedup._similar_pairs(iter([pairs]), line_dedup.LineRules())
+    assert linked["left"].to_pylist() == nodes[1::2]
+    assert singly == []
+
+
+@pytest.mark.parametrize("letters", [3, 60, 400])
+def test_bulk_similarity_is_exact_for_any_alphabet(letters):
+    # Made up for the test: random characters, and copies edited to about the minimum similarity.
+    rng, alphabet, lines = random.Random(1), [chr(0x4E00 + at) for at in range(letters)], []
+    for length in [*range(1, 200, 3), 63, 64, 65, 128]:
+        used = alphabet[: rng.choice([3, letters])]
+        line = rng.choices(used, k=length)
+        lines.append("".join(line))
+        for _ in range(length // 4 + rng.randint(0, 3)):
+            at, (dropped, added) = rng.randrange(length), rng.choice([(0, 1), (1, 0), (1, 1)])
+            line[at : at + dropped] = rng.choices(alphabet, k=added)
+        lines.append("".join(line))
+    close = [
+        brute_force.levenshtein(one, other) <= 0.2 * max(len(one), len(other)) + 1e-9
+        for one, other in zip(lines[::2], lines[1::2])
+    ]
+    assert any(close) and not all(close)
+    lefts = np.tile(np.arange(0, len(lines), 2), 30)
+    assert edit_distance.Screen(lines, 0.8).links(lefts, lefts + 1).tolist() == close * 30
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(LINES, LINES, st.integers(1, 9))
 def test_common_subsequences(left, right, repeats):
