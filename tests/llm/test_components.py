@@ -24,3 +24,14 @@ def test_a_long_chain_a_large_star_and_stray_pairs(frame, links_per_task):
 
 def test_no_links(frame):
     assert connected_components(frame([], "a long, b long")).collect() == []
+
+
+def test_each_node_has_one_root_however_widely_keys_are_spread(spark, monkeypatch):
+    links = spark.range(60).selectExpr("id", "id + 1 AS next")
+    repartition = type(links).repartition
+
+    def widened(rows, count, *keys):
+        return repartition(rows, max(count, 7) if keys else count, *keys)
+
+    monkeypatch.setattr(type(links), "repartition", widened)
+    assert sorted(connected_components(links).collect()) == [(node, 0) for node in range(61)]

@@ -119,6 +119,27 @@ def test_lines_outside_families_are_not_shuffled_row_by_row(corpus, collected, m
     assert sum(removed[:200]) == 0 and sum(removed[200:]) >= 170
 
 
+def test_strangers_do_not_bring_a_family_back_for_each_anchor(corpus, collected, monkeypatch):
+    # Made up for the test: near copies of a line, and other lines that hold a third of it.
+    rng, base = random.Random(1), prose(1, 90)
+    family = sorted({edited(base, *rng.sample(range(90), 2)) for _ in range(400)})
+    strangers = []
+    for start in range(0, 61, 10):
+        words = prose(-2 - start, 90).split()
+        words[start : start + 30] = base.split()[start : start + 30]
+        strangers.append(" ".join(words))
+    tiled, ring_tiles = [], tiles.ring_tiles
+
+    def counting(entries, crowded):
+        tiled.append(entries.count())
+        return ring_tiles(entries, crowded)
+
+    monkeypatch.setattr(tiles, "ring_tiles", counting)
+    found = collected(line_dedup.dedup_lines(corpus(enumerate(family + strangers))))
+    assert [row.text for row in found if row.text] == [family[0], *strangers]
+    assert sum(tiled) < 5 * len(family)
+
+
 def test_lines_with_a_common_passage_link_only_if_similar(corpus, collected):
     # Made up for the test: lines that begin or end alike, with a passage or a repeated phrase.
     passage, chant = prose(-1, 30), "buy it now " * 15
