@@ -185,6 +185,37 @@ def test_pairs_settled_in_bulk_are_not_compared_again(monkeypatch):
     assert singly == []
 
 
+def test_near_copies_are_linked_without_a_table_of_distances(monkeypatch):
+    lines = [prose(seed, 30 + 40 * seed) for seed in range(50)]
+    copies = [edited(line, 0, 11, -1).replace(" ", " né ", 2) for line in lines]
+    nodes = list(range(len(lines)))
+    pairs = pa.record_batch(
+        {"left": nodes, "right": nodes, "left_line": lines, "right_line": copies}
+    )
+    monkeypatch.setattr(line_dedup, "Screen", lambda *_: pytest.fail("compared in full"))
+    (linked,) = line_dedup._similar_pairs(iter([pairs]), line_dedup.LineRules())
+    assert linked["left"].to_pylist() == nodes
+
+
+@pytest.mark.parametrize("least", [0.3, 0.8, 1.0])
+def test_only_similar_lines_are_plainly_similar(least):
+    # Made up for the test: characters that share some of their bytes, and randomly edited copies.
+    rng, lefts, rights = random.Random(1), [], []
+    for _ in range(1_500):
+        alphabet = rng.choice(["ab", "abcdefgh ", "aéèũ漢湢🙂🙃\x00"])
+        line = rng.choices(alphabet, k=rng.randint(1, 150))
+        lefts.append("".join(line))
+        for _ in range(rng.randint(0, len(line) // 4 + 1)):
+            at = rng.randint(0, len(line))
+            line[at : at + rng.randint(0, 3)] = rng.choices(alphabet, k=rng.randint(0, 3))
+        rights.append("".join(line))
+    plain = edit_distance.plainly_similar(pa.array(lefts), pa.array(rights), least)
+    assert plain.any() and not plain.all()
+    for left, right in ((lefts[at], rights[at]) for at in np.flatnonzero(plain)):
+        allowed = (1 - least) * max(len(left), len(right)) + 1e-9
+        assert brute_force.levenshtein(left, right) <= allowed
+
+
 @pytest.mark.parametrize("letters", [3, 60, 400])
 def test_bulk_similarity_is_exact_for_any_alphabet(letters):
     # Made up for the test: random characters, and copies edited to about the minimum similarity.
