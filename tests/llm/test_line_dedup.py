@@ -9,7 +9,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelens.llm import edit_distance, line_dedup, tiles
+from farelens.llm import edit_distance, line_anchors, line_dedup, tiles
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, edited, prose
 
@@ -185,6 +185,68 @@ def test_pairs_settled_in_bulk_are_not_compared_again(monkeypatch):
     assert singly == []
 
 
+def test_pairs_of_many_lengths_are_compared_together(monkeypatch):
+    lines = [prose(seed, 250)[: 100 + 9 * (seed // 2)] for seed in range(200)]
+    singly, similar = [], edit_distance.similar
+
+    def counting(left, right, least):
+        singly.append(left)
+        return similar(left, right, least)
+
+    monkeypatch.setattr(edit_distance, "similar", counting)
+    lefts = np.arange(0, len(lines), 2)
+    assert not edit_distance.Screen(lines, 0.8).links(lefts, lefts + 1).any()
+    assert len(singly) < len(lefts) / 2
+
+
+def test_lines_that_begin_alike_are_told_apart_from_their_end():
+    # One pair that outlasts all others is left undecided, as it would be if read from its start.
+    lines = [prose(seed, 200)[:900] for seed in range(200)]
+    lines += [lines[0], lines[0][:600] + lines[1][600:]]
+    lefts = np.arange(0, len(lines), 2)
+    assert not edit_distance.Screen(lines, 0.8).passes(lefts, lefts + 1).any()
+
+
+def test_distances_are_exact_up_to_the_limit_wherever_lines_differ():
+    # Made up for the test: random characters, and copies with stretches dropped, added or replaced.
+    rng, lines, close = random.Random(1), [], []
+    for length in range(5, 600, 7):
+        line = rng.choices("abcdé🙂", k=length)
+        left = "".join(line)
+        for at in rng.sample([0, length // 2, length * 7 // 8, rng.randrange(length)], 2):
+            dropped, added = (rng.randint(0, length // 5) for _ in range(2))
+            line[at : at + dropped] = rng.choices("abcdé🙂", k=added)
+        right = "".join(line)
+        distance = brute_force.levenshtein(left, right)
+        assert edit_distance.levenshtein(left, right, distance) == distance
+        assert edit_distance.levenshtein(left, right, distance - 1) >= distance
+        lines += [left, right]
+        close.append(distance <= 0.2 * max(len(left), len(right)) + 1e-9)
+    assert any(close) and not all(close)
+    lefts = np.tile(np.arange(0, len(lines), 2), 40)
+    assert edit_distance.Screen(lines, 0.8).passes(lefts, lefts + 1).tolist() == close * 40
+
+
+def test_surroundings_are_ruled_out_early_only_if_they_differ_too_much():
+    def sides(words):
+        bits = words[:, None] >> np.arange(32) & 1
+        return ["".join(map(str, side)) for side in bits[:2] + 2 * bits[2:]]
+
+    def unmatched(one, other):
+        pairs = zip(sides(one), sides(other))
+        return 64 - sum(next(brute_force.common_subsequence_lengths(a, [b])) for a, b in pairs)
+
+    rng = np.random.default_rng(1)
+    ours, noise = rng.integers(-(2**31), 2**31, (2, 400, 4), np.int32)
+    noise[:200] &= (1 << rng.integers(8, 31, (200, 1), np.int32)) - 1
+    noise[200:] <<= rng.integers(0, 24, (200, 1), np.int32)
+    expected = np.array(list(map(unmatched, ours, ours ^ noise)))
+    close, missing = line_anchors._unmatched(ours, ours ^ noise, 14)
+    assert 50 < len(close) < 350
+    assert close.tolist() == np.flatnonzero(expected <= 14).tolist()
+    assert missing.tolist() == expected[close].tolist()
+
+
 def test_near_copies_are_linked_without_a_table_of_distances(monkeypatch):
     lines = [prose(seed, 30 + 40 * seed) for seed in range(50)]
     copies = [edited(line, 0, 11, -1).replace(" ", " né ", 2) for line in lines]
