@@ -308,6 +308,51 @@ def test_common_subsequences(left, right, repeats):
     assert not edit_distance.share_subsequence(left, right, longest + 1)
 
 
+def test_lines_with_few_candidates_are_verified_without_sketches(corpus, collected, monkeypatch):
+    # Made up for the test: lines, copies with typing errors, and lines that only begin alike.
+    lines = [prose(seed, 30) for seed in range(20)]
+    copies = [edited(line, *range(0, 30, 4)) for line in lines]
+    halves = [f"{line[:90]} {prose(-1 - seed, 16)}" for seed, line in enumerate(lines, 100)]
+    rows = list(enumerate(lines + copies + halves))
+    monkeypatch.setattr(line_dedup, "_sketched", lambda *_: pytest.fail("sketched"))
+    found = collected(line_dedup.dedup_lines(corpus(rows)))
+    assert [row.text for row in found] == lines + [""] * len(copies) + halves
+
+
+@pytest.mark.parametrize("distance", [1, 4, 7])
+def test_close_fingerprints_are_found_once_without_comparing_whole_buckets(monkeypatch, distance):
+    rng, masks = np.random.default_rng(1), line_dedup.block_masks(distance, 1)
+    # All of these share the bucket of the last mask, and the first has a family of copies.
+    originals = rng.integers(-(2**63), 2**63, 1_500) & ~masks[-1]
+    copies = np.append(originals, originals[[0] * 100])
+    for _ in range(distance + 1):
+        copies ^= (rng.random(len(copies)) < 0.7) << rng.integers(0, 64, len(copies))
+    fingerprints = np.append(originals, copies)
+    apart = np.bitwise_count((fingerprints[:, None] ^ fingerprints).view(np.uint64))
+    batch = pa.record_batch({"node": np.arange(len(apart)), "fingerprint": fingerprints})
+    blocks = np.sort(np.concatenate([*line_dedup._blocks(batch, masks)]), order="bucket")
+    compared, bitwise_count = [], np.bitwise_count
+
+    def counting(differences):
+        compared.append(differences.size)
+        return bitwise_count(differences)
+
+    monkeypatch.setattr(np, "bitwise_count", counting)
+    pairs = np.hstack([*line_dedup._close_by_strands(blocks, lambda _: True, masks, distance)])
+    found = np.sort(blocks["node"][pairs], axis=0).T.tolist()
+    assert sorted(found) == np.argwhere(np.triu(apart <= distance, 1)).tolist()
+    assert sum(compared) < len(originals) ** 2 / 2
+
+
+def test_shifted_lines_are_similar_only_as_far_as_their_edits_reach(monkeypatch):
+    text = prose(1, 400).replace(" ", "")
+    for left, right in [(text[:1_000], text[100:1_100]), (text[:950], text[75:1_075])]:
+        assert edit_distance.similar(left, right, 0.8) and edit_distance.similar(right, left, 0.8)
+    assert not edit_distance.similar(text[:1_000], text[101:1_101], 0.8)
+    monkeypatch.setattr(edit_distance, "levenshtein", lambda *_: pytest.fail("compared in full"))
+    assert not edit_distance.similar(text[:1_000], text[180:1_180], 0.8)
+
+
 def test_odd_texts_null_ids_and_repeated_rows(corpus, collected):
     lines = [prose(number, 6) for number in range(9_000)]
     many = "\n".join(lines + lines[:1_000])
