auc_difference_test: rank trips by one model after the other

Symptom: auc_difference_test wrote 123 MB of shuffle and read 140 MB for an 11 MB prediction log.
Evidence: each shared trip was doubled for the sort, both copies carried both margins, and a last shuffle of 1.3 million rows (19 MB) only matched the copies up again; the sort's sampling fetched the tie counts twice.
Fix: rank by the first model, swap its margin for the wins, and carry those through the second ranking; the few rows that bracket ties are stored before each sort. Large ties still spread over tasks and nothing is broadcast.
Effect: at 1 GB of input CPU 393 -> 383 s, shuffle 1.27 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1510 -> 1193 s, shuffle 7.78 -> 5.31 GB, spill 0.98 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1376 -> 872 MB; with hot keys, at 1 GB of input CPU 420 -> 376 s, shuffle 1.27 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -16,7 +16,7 @@ from farelens.operators.confusion import BY_MODEL
 from farelens.operators.curves import curve_stretch, threshold_sweep
 from farelens.operators.features import merge_repeats
 from farelens.operators.predictions import is_classified, is_ranked
-from farelens.operators.running import in_order, with_running
+from farelens.operators.running import POSITION, in_order, with_running
 from farelens.runtime import checkpoint, union_all
 
 PAIR = ("model_a", "model_b")
@@ -148,40 +148,48 @@ def _side_by_side(scored: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _with_wins(shared: DataFrame) -> DataFrame:
-    """Add ``wins_a`` and ``wins_b``, for the two models of a pair.
+    """Replace the margins by ``wins_a`` and ``wins_b``, for the two models of a pair.
 
-    They are the trips of the other label that a trip is rightly ordered against, ties half.
+    They are the trips of the other label that a trip is rightly ordered against, ties half. A trip
+    carries its first wins through the second ranking, so no shuffle has to match the two up.
     """
-    ranking = [*PAIR, "side"]
     trips = shared.selectExpr(
         *PAIR,
         "label",
         "double(label * weight) AS positives",
         "double((1 - label) * weight) AS negatives",
-        "stack(2, 0, margin_a, margin_b, 1, margin_b, margin_a) AS (side, margin, other_margin)",
+        "margin_a",
+        "margin_b",
     )
+    by_a = _rank_side(trips, "a", then="margin_b")
+    by_both = _rank_side(checkpoint(by_a), "b", then="place_a")
+    return by_both.selectExpr(
+        *PAIR, "label", "bigint(positives + negatives) AS weight", "wins_a", "wins_b"
+    )
+
+
+def _rank_side(trips: DataFrame, side: str, then: str) -> DataFrame:
+    """Replace ``margin_<side>`` by ``wins_<side>`` and by the row's unique ``place_<side>``.
+
+    ``trips`` is read several times. Its column ``then`` tells rows of one margin and label apart.
+    """
+    margin = f"margin_{side}"
     # A tie can hold most of a model's trips, so joining its size to them would flood one task.
     # Instead its negatives are sorted ahead of its positives, between two extra rows. The first
     # shifts the running totals so that each label sees half of the other; the second shifts back.
-    ties = trips.groupBy(*ranking, "margin").agg(
+    ties = trips.groupBy(*PAIR, margin).agg(
         F.expr("sum(positives) / 2 AS high"), F.expr("sum(negatives) / 2 AS normal")
     )
     brackets = ties.where("high > 0 AND normal > 0").selectExpr(
-        *ranking,
-        "margin",
+        *PAIR,
+        margin,
         "stack(2, -1, high, -normal, 2, -high, normal) AS (label, positives, negatives)",
     )
-    ordered = in_order(union_all([trips, brackets]), ranking, "margin", "label", "other_margin")
-    running = with_running(ordered, ranking, {"positives": F.sum, "negatives": F.sum})
-    placed = running.where(is_binary("label")).selectExpr(
-        *ranking,
-        "label",
-        "bigint(positives + negatives) AS weight",
-        "if(side = 0, margin, other_margin) AS margin_a",
-        "if(side = 1, margin, other_margin) AS margin_b",
-        "if(label = 1, negatives_before, positives_total - positives_before) AS wins",
-    )
-    return placed.groupBy(*PAIR, "label", "margin_a", "margin_b", "weight").agg(
-        F.expr("sum(if(side = 0, wins, 0)) AS wins_a"),
-        F.expr("sum(if(side = 1, wins, 0)) AS wins_b"),
+    # The sort reads its input twice, and without the checkpoint would fetch all ties each time.
+    ordered = in_order(union_all([trips, checkpoint(brackets)]), PAIR, margin, "label", then)
+    running = with_running(ordered.drop(margin), PAIR, {"positives": F.sum, "negatives": F.sum})
+    return running.where(is_binary("label")).selectExpr(
+        *trips.drop(margin).columns,
+        f"if(label = 1, negatives_before, positives_total - positives_before) AS wins_{side}",
+        f"{POSITION} AS place_{side}",
     )

@@ -2,9 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 from unittest import mock
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from farelens.operators import running
 
@@ -66,3 +68,34 @@ def with_lost_shuffle_output(frame):
         for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
             tracker.unregisterMapOutput(shuffle, task, executor)
     return undisturbed, rows.collect(), len(own)
+
+
+class Shuffle(NamedTuple):
+    """The type of each column that an exchange wrote, and its number of rows."""
+
+    columns: dict[str, str]
+    rows: int
+
+
+def shuffles_of(build):
+    """Run the frame that ``build`` returns; list its shuffles, with those behind checkpoints."""
+    store = DataFrame.checkpoint
+    with mock.patch.object(DataFrame, "checkpoint", autospec=True, side_effect=store) as stored:
+        result = build()
+    result.collect()
+    frames = [*(call.args[0] for call in stored.call_args_list), result]
+    plans = (frame._jdf.queryExecution().executedPlan() for frame in frames)
+    return [shuffle for plan in plans for shuffle in _shuffles_in(plan)]
+
+
+def _shuffles_in(plan):
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        yield from _shuffles_in(plan.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles_in(plan.plan())
+    elif name == "Exchange":
+        columns = {field.name(): field.dataType().typeName() for field in plan.schema().fields()}
+        yield Shuffle(columns, plan.metrics().apply("shuffleRecordsWritten").value())
+    for index in range(children.size()):
+        yield from _shuffles_in(children.apply(index))
