@@ -6,7 +6,7 @@ ties counting half. The pairs are counted from running totals and never formed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.numeric import total_where
@@ -18,6 +18,8 @@ from farelens.operators.running import CHUNK, POSITION, in_order, preceding
 SKETCH_BINS = 1000
 SKETCH_SHARDS = 64
 
+SLICE = ("slice_kind", "slice_value")
+
 
 def score_counts(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """``positives`` and ``negatives`` per group and distinct ``score``, over rankable rows."""
@@ -25,13 +27,21 @@ def score_counts(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     return ranked.groupBy(*by, F.col(score).alias("score")).agg(*label_counts(scored))
 
 
-def auc_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def auc_of_counts(
+    counts: DataFrame, by: Sequence[str], slice_by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Reduce ``score_counts`` to each group's ``auc``, which is null without both labels.
 
-    ``positives``, ``negatives`` and any further count columns come back summed.
+    ``positives``, ``negatives`` and any further count columns come back summed. See ``evaluate``
+    for ``slice_by`` and ``tasks``.
     """
-    ordered = in_order(_with_tied_pairs(counts), by, "score").drop("score")
-    chunks = _merge_neighbours(ordered, [CHUNK, *by], POSITION)
+    ordered = in_order(_with_tied_pairs(counts), by, "score", *slice_by)
+    if tasks:
+        ordered = ordered.repartition(tasks, CHUNK, *by)
+    if slice_by:
+        runs = _runs_per_slice(ordered, by, slice_by)
+        return _with_auc(_merge_neighbours(runs, [*by, *SLICE], "place"))
+    chunks = _merge_neighbours(ordered.drop("score"), [CHUNK, *by], POSITION)
     return _with_auc(_merge_neighbours(chunks, by, CHUNK))
 
 
@@ -40,26 +50,37 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = BY_MODEL, score: str = "margi
     return auc_of_counts(score_counts(scored, by, score), by)
 
 
-def evaluate(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def evaluate(
+    scored: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    slice_by: Sequence[str] = (),
+    tasks: int | None = None,
+) -> DataFrame:
     """All headline metrics of each group from one scan.
 
     They are ``n``, ``positives``, ``negatives``, the four confusion cells, ``accuracy`` and the
     exact ``auc`` of the margins. Rows that lack a label, margin or prediction are ``skipped``.
+
+    ``slice_by`` breaks a group down by each of these columns in turn, all from one sort. They share
+    a type; ``slice_kind`` names the column and ``slice_value`` holds its value.
+
+    ``tasks`` is the number of tasks that count the pairs. Left to itself, Spark sizes them by
+    compressed bytes, and sorted counts compress so well that a task gets very many rows.
     """
     usable, weight = F.col("score").isNotNull(), row_weight(scored)
+    keys = [*by, *slice_by, "score"]
     counts = (
         scored.withColumn("score", F.when(is_usable(), F.col("margin")))
-        .groupBy(*by, "score")
+        .groupBy(*keys)
         .agg(*cell_counts(F.when(usable, weight)), total_where(~usable, weight).alias("skipped"))
-        .selectExpr(
-            *by, "score", "fn + tp AS positives", "tn + fp AS negatives", "tp", "fp", "skipped"
-        )
+        .selectExpr(*keys, "fn + tp AS positives", "tn + fp AS negatives", "tp", "fp", "skipped")
     )
-    totals = auc_of_counts(counts, by).selectExpr(
+    totals = auc_of_counts(counts, by, slice_by, tasks).selectExpr(
         "*", "positives + negatives AS n", "negatives - fp AS tn", "positives - tp AS fn"
     )
     accuracy = accuracy_of_cells().alias("accuracy")
-    return totals.select(*by, "n", "skipped", "positives", "negatives", *CELLS, "auc", accuracy)
+    group = [*by, *SLICE] if slice_by else by
+    return totals.select(*group, "n", "skipped", "positives", "negatives", *CELLS, "auc", accuracy)
 
 
 def margin_sketches(
@@ -117,6 +138,39 @@ def _with_tied_pairs(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "0.5D * positives * negatives AS won_pairs")
 
 
+def _runs_per_slice(ordered: DataFrame, by: Sequence[str], slice_by: Sequence[str]) -> DataFrame:
+    """Reduce sorted counts to runs of each slice's scores, which ``place`` puts in order.
+
+    A slice can have several rows with one score, and they can lie in different chunks. So its
+    lowest and highest score in a chunk are runs of their own, and the scores between form a third.
+    """
+    kinds = [column for name in slice_by for column in (F.lit(name), F.col(name))]
+    sliced = ordered.select("*", F.stack(F.lit(len(slice_by)), *kinds).alias(*SLICE))
+
+    rising = Window.partitionBy(CHUNK, *by, *SLICE).orderBy("score")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounded = sliced.withColumns(
+        {"lowest": F.min("score").over(whole), "highest": F.max("score").over(whole)}
+    ).withColumn("inside", F.expr("score > lowest AND score < highest"))
+
+    negatives = F.sum(F.expr("if(inside, negatives, 0)"))
+    tied = rising.rangeBetween(Window.currentRow, Window.currentRow)
+    won = F.col("positives") * (negatives.over(rising) - negatives.over(tied) / 2)
+    counts = ordered.drop(*by, *slice_by, "score", "won_pairs", CHUNK, POSITION).columns
+    runs = (
+        bounded.withColumn("won_inside", won)
+        .groupBy(*by, *SLICE, F.expr("if(inside, lowest, score) AS start"), "inside")
+        .agg(*(F.sum(name).alias(name) for name in (*counts, "won_inside")))
+    )
+    return _with_tied_pairs(runs).select(
+        *by,
+        *SLICE,
+        *counts,
+        F.expr("if(inside, won_inside, won_pairs) AS won_pairs"),
+        F.struct("start", "inside").alias("place"),
+    )
+
+
 def _merge_neighbours(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge runs of neighbouring scores: a run's positives beat the negatives of all lower runs."""
     lower = F.coalesce(F.sum("negatives").over(preceding(by, order)), F.lit(0))

@@ -16,13 +16,14 @@ def metrics_by_pickup_time(scored: DataFrame, trips: DataFrame) -> DataFrame:
 
     A prediction whose trip is missing or has no readable time falls into the slices -1.
     """
-    sliced = _with_trip_column(scored, trips, pickup_time().alias("pickup")).selectExpr(
+    parsed = trips.withColumn("pickup", pickup_time())
+    hour_of_week = ((F.dayofweek("pickup") - 1) * 24 + F.hour("pickup")).alias("hour_of_week")
+    timed = _with_trip_column(scored, parsed, hour_of_week).selectExpr(
         "*",
-        f"""stack(2, 'hour', nvl(hour(pickup), {UNKNOWN_TIME}),
-                     'dayofweek', nvl(dayofweek(pickup), {UNKNOWN_TIME}))
-            AS (slice_kind, slice_value)""",
+        f"nvl(hour_of_week % 24, {UNKNOWN_TIME}) AS hour",
+        f"nvl(int(hour_of_week div 24) + 1, {UNKNOWN_TIME}) AS dayofweek",
     )
-    return evaluate(sliced, ["model", "slice_kind", "slice_value"])
+    return evaluate(timed, slice_by=["hour", "dayofweek"], tasks=_shuffle_partitions(scored))
 
 
 def metrics_by_taxi(scored: DataFrame, trips: DataFrame) -> DataFrame:
@@ -34,3 +35,10 @@ def _with_trip_column(scored: DataFrame, trips: DataFrame, column: Column) -> Da
     """Copies of a prediction are merged first, so that no trip is a hot key of the join."""
     usable = scored.where(is_usable()).select("model", "trip_id", "label", "margin", "prediction")
     return merge_repeats(usable).join(trips.select("trip_id", column), "trip_id", "left")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has in this session before Spark merges any."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
