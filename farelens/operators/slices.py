metrics_by_taxi: shuffle a taxi's hash, not its medallion

Symptom: metrics_by_taxi wrote 107 MB of shuffle and read 132 MB for 55 MB of input.
Evidence: the 32-character medallion travelled with every row of the three largest shuffles: the trips (32 MB), the counts per margin (25 MB, fetched twice) and their sort.
Fix: join, count and sort on a 64-bit hash and attach the medallion to the finished rows. One more scan of that column lists the distinct medallions; should two share a hash, the medallions are shuffled as before, so results stay exact. No broadcast is requested.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 239 -> 258 s, shuffle 1.11 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 662 -> 610 s, shuffle 6.92 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.89 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 542 -> 671 MB; with hot keys, at 1 GB of input CPU 224 -> 245 s, shuffle 1.02 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -7,6 +7,7 @@ from farelens.functions.trips import pickup_time
 from farelens.operators.auc import evaluate
 from farelens.operators.features import merge_repeats
 from farelens.operators.predictions import is_usable
+from farelens.runtime import checkpoint
 
 UNKNOWN_TIME = -1
 
@@ -27,8 +28,21 @@ def metrics_by_pickup_time(scored: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def metrics_by_taxi(scored: DataFrame, trips: DataFrame) -> DataFrame:
-    """``evaluate`` per model and medallion; missing trips and medallions form one null group."""
-    return evaluate(_with_trip_column(scored, trips, F.col("medallion")), ["model", "medallion"])
+    """``evaluate`` per model and medallion; missing trips and medallions form one null group.
+
+    Medallions are long, so a taxi goes through the shuffles as a hash and is named at the end.
+    Should two medallions share a hash, the medallions themselves are shuffled.
+    """
+    medallion = F.col("medallion")
+    taxi = F.when(medallion.isNotNull(), F.xxhash64(medallion)).alias("taxi")
+    names = checkpoint(trips.select(medallion).distinct().select(taxi, medallion))
+    if not names.groupBy("taxi").count().where("count > 1").isEmpty():
+        return evaluate(_with_trip_column(scored, trips, medallion), ["model", "medallion"])
+
+    hashed = _with_trip_column(scored, trips, taxi)
+    metrics = evaluate(hashed, ["model", "taxi"], tasks=_shuffle_partitions(scored))
+    columns = metrics.withColumnRenamed("taxi", "medallion").columns
+    return metrics.join(names, "taxi", "left").select(columns)
 
 
 def _with_trip_column(scored: DataFrame, trips: DataFrame, column: Column) -> DataFrame:

@@ -80,7 +80,17 @@ def test_hours_and_weekdays_of_odd_rows(spark, odd_rows, many_chunks):
     assert_same_rows(slices.metrics_by_pickup_time(*tables).collect(), expected)
 
 
-@pytest.mark.parametrize("metrics", [slices.metrics_by_pickup_time])
+@pytest.mark.parametrize("digest", [F.xxhash64, F.length], ids=["own hashes", "shared hashes"])
+def test_taxis_of_odd_rows(spark, odd_rows, many_chunks, monkeypatch, digest):
+    monkeypatch.setattr(F, "xxhash64", digest)
+    log, unusable, trips = odd_rows
+    tables = spark.createDataFrame(log + unusable, SCORED), spark.createDataFrame(trips, TRIPS)
+    metrics = slices.metrics_by_taxi(*tables)
+    assert metrics.columns[:3] == ["model", "medallion", "n"]
+    assert_same_rows(metrics.collect(), metrics_by(log, trips, lambda medallion, _: [[medallion]]))
+
+
+@pytest.mark.parametrize("metrics", [slices.metrics_by_pickup_time, slices.metrics_by_taxi])
 def test_empty_tables(spark, plain_tables, metrics):
     scored, trips = plain_tables
     assert metrics(spark.createDataFrame([], SCORED), trips).collect() == []
@@ -106,3 +116,9 @@ def test_hours_and_weekdays_share_their_shuffles(plain_tables):
     shuffles = shuffles_of(lambda: slices.metrics_by_pickup_time(*plain_tables))
     assert max(shuffle.rows for shuffle in shuffles) == 1000
     assert not any("timestamp_ntz" in shuffle.columns.values() for shuffle in shuffles)
+
+
+def test_medallions_are_shuffled_per_taxi_and_not_per_trip(plain_tables):
+    scored, trips = plain_tables
+    shuffles = shuffles_of(lambda: slices.metrics_by_taxi(scored, trips.coalesce(2)))
+    assert max(shuffle.rows for shuffle in shuffles if "medallion" in shuffle.columns) <= 2 * 5
